@@ -79,8 +79,8 @@ def two_layout_date(c: ColumnOrName) -> Column:
     """Trimmed text in yyyy-MM-dd or MM/dd/yyyy layout as a date, else NULL
     (impossible dates such as 02/30/2024 give NULL)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd"))).when(
-        t.rlike(US_DATE), F.try_to_date(t, F.lit("MM/dd/yyyy"))
+    return F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")).when(
+        t.rlike(US_DATE), F.try_to_date(t, "MM/dd/yyyy")
     )
 
 

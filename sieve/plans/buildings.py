@@ -23,11 +23,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.functions import concat_key, is_blank, not_blank
-from sieve.operators.clean import trim_strings
+from sieve.functions import concat_key
+from sieve.operators.clean import fill_for_report, trim_strings
 from sieve.operators.siblings import buildings_with_room_totals
 from sieve.sources.catalog import catalog_by_code
 from sieve.sources.lookups import active_institution_ids, checked_broadcast, code_domain
@@ -60,28 +60,43 @@ LOOKUP_FLAGS = {
 }
 
 
-def _known(lookup: str) -> Column:
-    return F.coalesce(F.col(LOOKUP_FLAGS[lookup][1]), F.lit(False))
+def _known(lookup: str) -> str:
+    return f"coalesce({LOOKUP_FLAGS[lookup][1]}, false)"
 
 
-def _owned() -> Column:
-    return (F.col("B_OWNERSHIP") == "O") & (F.col("B_AUX") == "N")
+def _blank(col: str) -> str:
+    return f"({col} IS NULL OR trim({col}) = '')"
 
 
-def _major(p: RuleParams) -> Column:
-    return F.col("B_REPLACE_COST") > F.lit(p.cost_threshold)
+def _present(col: str) -> str:
+    return f"NOT {_blank(col)}"
 
 
-def _minor(p: RuleParams) -> Column:
-    return F.col("B_REPLACE_COST") <= F.lit(p.cost_threshold)
+_OWNED = "(B_OWNERSHIP = 'O' AND B_AUX = 'N')"
+
+
+def _major(p: RuleParams) -> str:
+    return f"B_REPLACE_COST > {float(p.cost_threshold)!r}D"
+
+
+def _minor(p: RuleParams) -> str:
+    return f"B_REPLACE_COST <= {float(p.cost_threshold)!r}D"
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
 class RowRule:
+    """A check of one building row.  ``predicate`` gives a Spark SQL boolean
+    expression over the trimmed row (and its lookup flags) for the run's
+    parameters."""
+
     code: str
     severity: str
     columns: tuple[str, ...]
-    predicate: Callable[[RuleParams], Column]
+    predicate: Callable[[RuleParams], str]
     lookups: tuple[str, ...] = ()
 
 
@@ -95,50 +110,51 @@ _AUX = ("B_INST", "B_LOCATION", "B_OWNERSHIP", "B_NUMBER", "B_NAME", "B_AUX")
 
 ROW_RULES: tuple[RowRule, ...] = (
     RowRule("b01a", "fatal", _LOC4,
-            lambda p: is_blank("B_INST") | ~_known("institution"), ("institution",)),
-    RowRule("b02a", "fatal", _LOC4, lambda p: is_blank("B_LOCATION")),
+            lambda p: f"{_blank('B_INST')} OR NOT {_known('institution')}", ("institution",)),
+    RowRule("b02a", "fatal", _LOC4, lambda p: _blank("B_LOCATION")),
     RowRule("b02b", "fatal", _LOC4,
-            lambda p: not_blank("B_LOCATION") & ~_known("building_location"),
+            lambda p: f"{_present('B_LOCATION')} AND NOT {_known('building_location')}",
             ("building_location",)),
-    RowRule("b03a", "fatal", _OWN4, lambda p: is_blank("B_OWNERSHIP")),
+    RowRule("b03a", "fatal", _OWN4, lambda p: _blank("B_OWNERSHIP")),
     RowRule("b03b", "fatal", _OWN4,
-            lambda p: not_blank("B_OWNERSHIP") & ~_known("building_ownership"),
+            lambda p: f"{_present('B_OWNERSHIP')} AND NOT {_known('building_ownership')}",
             ("building_ownership",)),
     RowRule("b03d", "notice", ("B_INST", "B_OWNERSHIP", "B_LOCATION", "B_NUMBER"),
-            lambda p: F.col("B_OWNERSHIP") == "L"),
-    RowRule("b04a", "fatal", _LOC4, lambda p: is_blank("B_YEAR")),
+            lambda p: "B_OWNERSHIP = 'L'"),
+    RowRule("b04a", "fatal", _LOC4, lambda p: _blank("B_YEAR")),
     RowRule("b04b", "fatal", _LOC4,
-            lambda p: not_blank("B_YEAR") & (F.col("B_YEAR") != F.lit(p.year))),
+            lambda p: f"{_present('B_YEAR')} AND B_YEAR <> {_quote(p.year)}"),
     RowRule("b05a", "fatal", ("B_INST", "B_LOCATION", "B_NUMBER", "B_NAME"),
-            lambda p: is_blank("B_NAME")),
+            lambda p: _blank("B_NAME")),
     RowRule("b06a", "fatal", ("B_INST", "B_LOCATION", "B_NAME", "B_NUMBER"),
-            lambda p: is_blank("B_NUMBER")),
+            lambda p: _blank("B_NUMBER")),
     RowRule("b07a", "fatal", ("B_INST", "B_LOCATION", "B_NUMBER", "B_NAME", "B_SNAME"),
-            lambda p: is_blank("B_SNAME")),
+            lambda p: _blank("B_SNAME")),
     RowRule("b08a", "fatal", _COST_YEAR,
-            lambda p: _owned() & _major(p) & is_blank("B_YEAR_CONS")),
+            lambda p: f"{_OWNED} AND {_major(p)} AND {_blank('B_YEAR_CONS')}"),
     RowRule("b08b", "explanation", _COST_YEAR,
-            lambda p: _owned() & _minor(p) & is_blank("B_YEAR_CONS")),
+            lambda p: f"{_OWNED} AND {_minor(p)} AND {_blank('B_YEAR_CONS')}"),
     RowRule("b10a", "explanation",
             ("B_INST", "B_LOCATION", "B_NUMBER", "B_YEAR_CONS", "B_AUX", "B_REPLACE_COST"),
-            lambda p: _owned() & F.col("B_REPLACE_COST").isNull()),
+            lambda p: f"{_OWNED} AND B_REPLACE_COST IS NULL"),
     RowRule("b11a", "fatal", _COST_COND,
-            lambda p: _owned() & _major(p) & is_blank("B_CONDITION")),
+            lambda p: f"{_OWNED} AND {_major(p)} AND {_blank('B_CONDITION')}"),
     RowRule("b11b", "fatal", ("B_INST", "B_NUMBER", "B_NAME", "B_REPLACE_COST", "B_CONDITION"),
-            lambda p: not_blank("B_CONDITION") & ~_known("building_condition"),
+            lambda p: f"{_present('B_CONDITION')} AND NOT {_known('building_condition')}",
             ("building_condition",)),
     RowRule("b11c", "explanation",
             ("B_INST", "B_LOCATION", "B_NUMBER", "B_NAME", "B_REPLACE_COST", "B_CONDITION"),
-            lambda p: _owned() & _minor(p) & is_blank("B_CONDITION")),
-    RowRule("b12a", "fatal", _GROSS, lambda p: _owned() & F.col("B_GROSS").isNull()),
-    RowRule("b12b", "fatal", _GROSS, lambda p: _owned() & (F.col("B_GROSS") == 0)),
-    RowRule("b14a", "fatal", _RISK, lambda p: _owned() & _major(p) & is_blank("B_RSKNBR")),
+            lambda p: f"{_OWNED} AND {_minor(p)} AND {_blank('B_CONDITION')}"),
+    RowRule("b12a", "fatal", _GROSS, lambda p: f"{_OWNED} AND B_GROSS IS NULL"),
+    RowRule("b12b", "fatal", _GROSS, lambda p: f"{_OWNED} AND B_GROSS = 0"),
+    RowRule("b14a", "fatal", _RISK,
+            lambda p: f"{_OWNED} AND {_major(p)} AND {_blank('B_RSKNBR')}"),
     RowRule("b14b", "explanation", _RISK,
-            lambda p: _owned() & _minor(p) & is_blank("B_RSKNBR")),
-    RowRule("b15a", "fatal", _AUX, lambda p: is_blank("B_AUX")),
+            lambda p: f"{_OWNED} AND {_minor(p)} AND {_blank('B_RSKNBR')}"),
+    RowRule("b15a", "fatal", _AUX, lambda p: _blank("B_AUX")),
     RowRule("b15b", "fatal", _AUX,
-            lambda p: not_blank("B_AUX") & ~F.col("B_AUX").isin("A", "N")),
-    RowRule("b15c", "notice", _AUX, lambda p: F.col("B_AUX") == "A"),
+            lambda p: f"{_present('B_AUX')} AND B_AUX NOT IN ('A', 'N')"),
+    RowRule("b15c", "notice", _AUX, lambda p: "B_AUX = 'A'"),
 )
 
 # Rules answered from the per-key pre-aggregation, and from the sibling rooms.
@@ -171,6 +187,10 @@ def rule_columns(code: str) -> tuple[str, ...]:
     return SIBLING_RULES[code][1]
 
 
+LOOKUP_TABLE = {lookup: "code_lists" for lookup in LOOKUP_FLAGS}
+LOOKUP_TABLE["institution"] = "institutions"
+
+
 def lookup_domain(tables: Tables, lookup: str) -> DataFrame:
     if lookup == "institution":
         return active_institution_ids(tables.institutions)
@@ -191,8 +211,10 @@ def with_lookup_flags(buildings: DataFrame, tables: Tables, lookups) -> DataFram
         domain = lookup_domain(tables, lookup).select(
             F.col("value").alias(f"_{flag}_value"), F.lit(True).alias(flag)
         )
+        bound = tables.row_count(LOOKUP_TABLE[lookup])
         out = out.join(
-            checked_broadcast(domain), F.col(col) == F.col(f"_{flag}_value"), "left"
+            checked_broadcast(domain, known_rows=bound),
+            F.col(col) == F.col(f"_{flag}_value"), "left"
         ).drop(f"_{flag}_value")
     return out
 
@@ -261,7 +283,7 @@ def rule_frame(tables: Tables, code: str, params: RuleParams = RuleParams()) ->
     if code in ROW_RULES_BY_CODE:
         rule = ROW_RULES_BY_CODE[code]
         flagged = with_lookup_flags(b, tables, rule.lookups)
-        return flagged.where(rule.predicate(params)).select("pk", *rule.columns)
+        return flagged.where(F.expr(rule.predicate(params))).select("pk", *rule.columns)
     if code in GROUP_RULES:
         return _group_rule(code, _key_counts(b))
     if code in SIBLING_RULES:
@@ -269,31 +291,50 @@ def rule_frame(tables: Tables, code: str, params: RuleParams = RuleParams()) ->
     raise KeyError(f"unknown building rule {code!r}")
 
 
-def _as_findings(code: str, frame: DataFrame) -> DataFrame:
+def _field_sql(col: str, filled: bool) -> str:
+    if not filled:
+        return col
+    if col in BUILDING_MEASURES:
+        return f"CASE WHEN {col} IS NULL OR isnan({col}) THEN CAST(0 AS FLOAT) ELSE {col} END"
+    return f"coalesce({col}, '')"
+
+
+def row_findings_sql(rules, params: RuleParams, filled: bool = False) -> str:
+    """One SQL expression giving, per row, the array of ``(code, record)``
+    findings of the given row rules (empty when the row is clean).  With
+    ``filled``, NULL strings become '' and NULL or NaN measures 0 in the
+    record, the form reviewers receive."""
+    cases = []
+    for r in rules:
+        fields = ", ".join(f"'{c}', {_field_sql(c, filled)}" for c in r.columns)
+        cases.append(
+            f"CASE WHEN {r.predicate(params)} THEN named_struct('code', '{r.code}', "
+            f"'record', to_json(named_struct({fields}))) END"
+        )
+    return "array_compact(array(" + ", ".join(cases) + "))"
+
+
+def _as_findings(code: str, frame: DataFrame, filled: bool = False) -> DataFrame:
     cols = rule_columns(code)
+    if filled:
+        frame = fill_for_report(frame)
     return frame.select(
         "pk", F.lit(code).alias("code"), F.to_json(F.struct(*cols)).alias("record")
     )
 
 
 def building_findings(tables: Tables, params: RuleParams = RuleParams(),
-                      codes=None) -> DataFrame:
+                      codes=None, filled: bool = False) -> DataFrame:
     """``(pk, code, record)`` for every finding of the chosen rules (all 29 by
     default); ``record`` is the JSON of the rule's output columns with NULL
-    fields left out."""
+    fields left out (or, with ``filled``, NULLs shown as 0 or '')."""
     codes = set(RULE_CODES if codes is None else codes)
     b = clean_buildings(tables.buildings)
     parts = []
     row_rules = [r for r in ROW_RULES if r.code in codes]
     if row_rules:
         flagged = with_lookup_flags(b, tables, [lk for r in row_rules for lk in r.lookups])
-        found = F.array_compact(F.array(*[
-            F.when(r.predicate(params), F.struct(
-                F.lit(r.code).alias("code"),
-                F.to_json(F.struct(*r.columns)).alias("record"),
-            ))
-            for r in row_rules
-        ]))
+        found = F.expr(row_findings_sql(row_rules, params, filled))
         parts.append(
             flagged.select("pk", F.explode(found).alias("f"))
             .select("pk", "f.code", "f.record")
@@ -301,15 +342,16 @@ def building_findings(tables: Tables, params: RuleParams = RuleParams(),
     group_codes = sorted(codes & set(GROUP_RULES))
     if group_codes:
         counts = _key_counts(b)
-        parts += [_as_findings(c, _group_rule(c, counts)) for c in group_codes]
+        parts += [_as_findings(c, _group_rule(c, counts), filled) for c in group_codes]
     sibling_codes = sorted(codes & set(SIBLING_RULES))
     if sibling_codes:
         joined = _sibling_frame(b, tables)
-        parts += [_as_findings(c, _sibling_rule(c, joined)) for c in sibling_codes]
+        parts += [_as_findings(c, _sibling_rule(c, joined), filled) for c in sibling_codes]
     return reduce(DataFrame.unionByName, parts)
 
 
-def label_findings(findings: DataFrame, rule_catalog: DataFrame) -> DataFrame:
+def label_findings(findings: DataFrame, rule_catalog: DataFrame,
+                   catalog_rows: int | None = None) -> DataFrame:
     """Attach the catalog severity and drop findings of rules the catalog
     marks inactive.  A code missing from the catalog keeps its own severity
     and still counts.  The catalog is tiny and fixed, so it is broadcast."""
@@ -321,7 +363,8 @@ def label_findings(findings: DataFrame, rule_catalog: DataFrame) -> DataFrame:
     default = F.create_map(*[x for c, s in sorted(RULE_SEVERITY.items())
                              for x in (F.lit(c), F.lit(s))])
     joined = findings.join(
-        checked_broadcast(catalog), findings["code"] == F.col("_cat_code"), "left"
+        checked_broadcast(catalog, known_rows=catalog_rows),
+        findings["code"] == F.col("_cat_code"), "left"
     )
     return joined.where(F.coalesce(F.col("_cat_active"), F.lit(True))).select(
         "pk", "code",
@@ -330,10 +373,12 @@ def label_findings(findings: DataFrame, rule_catalog: DataFrame) -> DataFrame:
     )
 
 
-def validate_buildings(tables: Tables, params: RuleParams = RuleParams()) -> DataFrame:
+def validate_buildings(tables: Tables, params: RuleParams = RuleParams(),
+                       filled: bool = False) -> DataFrame:
     """The findings table of a building validation run:
     ``(pk, code, severity, record)``."""
-    return label_findings(building_findings(tables, params), tables.rule_catalog)
+    return label_findings(building_findings(tables, params, filled=filled), tables.rule_catalog,
+                          tables.row_count("rule_catalog"))
 
 
 # Query entry points: each takes a session and the folder holding the tables.

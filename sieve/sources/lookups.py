@@ -21,10 +21,16 @@ from sieve.functions import lookup_text, trim_spaces
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``;
-    larger inputs are returned unmarked and Spark chooses the join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is under ``max_rows``;
+    larger inputs are returned unmarked and Spark chooses the join.
+
+    ``known_rows`` is an upper bound already established (for instance the
+    row count of the lookup table a domain is drawn from); without it the
+    frame is counted, stopping early past the limit."""
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df)
     return df
 

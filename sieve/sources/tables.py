@@ -18,6 +18,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -29,6 +30,13 @@ class Tables:
             self._frames[name] = frame
         return frame
 
+    def row_count(self, name: str) -> int:
+        """Rows of a table, counted once per run (answered from Parquet
+        footers); used to prove a lookup small enough to broadcast."""
+        if name not in self._counts:
+            self._counts[name] = self[name].count()
+        return self._counts[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
