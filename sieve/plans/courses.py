@@ -109,22 +109,24 @@ def conform_courses(courses: DataFrame) -> DataFrame:
 
 def conform_report(courses: DataFrame) -> DataFrame:
     """Per sink column: its type, the values present (non-blank once trimmed)
-    and those whose cast fails.  One aggregate pass over the submission."""
-    aggs = []
+    and those whose cast fails.
+
+    Each row is unpivoted into one ``(column, present, failed)`` triple per
+    column and the triples are counted per column; the partial counts are
+    combined map-side, so each task ships one row per column."""
+    triples = []
     for c in COURSE_COLUMNS:
         present = not_blank(c)
-        aggs.append(F.count(F.when(present, 1)).alias(f"{c}__present"))
-        if sink_type(c) == "string":
-            aggs.append(F.lit(0).cast("bigint").alias(f"{c}__failed"))
-        else:
-            aggs.append(F.count(F.when(present & sink_cast(c).isNull(), 1)).alias(f"{c}__failed"))
-    wide = courses.agg(*aggs)
-    long = F.stack(
-        F.lit(len(COURSE_COLUMNS)),
-        *[x for c in COURSE_COLUMNS for x in (
-            F.lit(c), F.lit(sink_type(c)), F.col(f"{c}__present"), F.col(f"{c}__failed"))],
-    ).alias("column_name", "sink_type", "n_present", "n_failed")
-    return wide.select(long)
+        failed = F.lit(False) if sink_type(c) == "string" else present & sink_cast(c).isNull()
+        triples += [F.lit(c), present.cast("int"), failed.cast("int")]
+    long = courses.select(
+        F.stack(F.lit(len(COURSE_COLUMNS)), *triples).alias("column_name", "_present", "_failed"))
+    types = F.create_map(*[x for c in COURSE_COLUMNS for x in (F.lit(c), F.lit(sink_type(c)))])
+    return long.groupBy("column_name").agg(
+        F.sum("_present").cast("bigint").alias("n_present"),
+        F.sum("_failed").cast("bigint").alias("n_failed"),
+    ).select("column_name", types[F.col("column_name")].alias("sink_type"),
+             "n_present", "n_failed")
 
 
 def course_code_failures(courses: DataFrame, code_lists: DataFrame,
@@ -217,15 +219,16 @@ def conform_to_sink_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-blank trimmed values per course column
-    (HyperLogLog++ sketches merged across partitions; no exact distinct)."""
+    """Approximate distinct non-blank trimmed values per course column.
+
+    Rows are unpivoted to ``(column, value)`` and one HyperLogLog++ sketch is
+    kept per column; sketches merge across partitions, so no exact distinct
+    set is ever built."""
     courses = Tables(spark, root).courses
     cols = [c for c in courses.columns if c != "pk"]
-    wide = courses.agg(*[
-        F.approx_count_distinct(
-            F.when(not_blank(c), trim_spaces(c)), rsd=rsd
-        ).alias(c) for c in cols
-    ])
-    long = F.stack(F.lit(len(cols)), *[x for c in cols for x in (F.lit(c), F.col(f"`{c}`"))]).alias(
-        "column_name", "approx_distinct")
-    return wide.select(long)
+    pairs = []
+    for c in cols:
+        pairs += [F.lit(c), F.when(not_blank(c), trim_spaces(c))]
+    long = courses.select(F.stack(F.lit(len(cols)), *pairs).alias("column_name", "value"))
+    return long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd=rsd).alias("approx_distinct"))

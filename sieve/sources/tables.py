@@ -30,6 +30,15 @@ class Tables:
             self._frames[name] = frame
         return frame
 
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """A copy of this data set in which the named tables are replaced by
+        the given frames (for example, only the submissions that just
+        arrived)."""
+        other = Tables(self.spark, self.root)
+        other._frames = {**self._frames, **frames}
+        other._counts = dict(self._counts)
+        return other
+
     def row_count(self, name: str) -> int:
         """Rows of a table, counted once per run (answered from Parquet
         footers); used to prove a lookup small enough to broadcast."""
