@@ -30,14 +30,14 @@ def approved_pks(submissions: DataFrame, approvals: DataFrame,
     the largest ``(decided_at, not approved)`` pair is 'not approved' exactly
     when some decision at the latest time is not an approval."""
     d = normalised_decisions(approvals)
-    verdict = d.groupBy("pk").agg(
+    latest_ok = d.groupBy("pk").agg(
         F.max(F.struct("decided_at", (F.col("decision") != "approved").alias("blocked")))
         .alias("latest")
     ).where(~F.col("latest.blocked")).select("pk")
     facts = submission_facts(submissions)
     if file_type is not None:
         facts = facts.where(F.col("file_type") == file_type)
-    return facts.join(verdict, "pk").select("pk", "inst_id", "uploaded_at")
+    return facts.join(latest_ok, "pk").select("pk", "inst_id", "uploaded_at")
 
 
 def sink_shape(buildings: DataFrame) -> DataFrame:
