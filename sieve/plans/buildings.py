@@ -21,15 +21,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import concat_key
-from sieve.operators.clean import fill_for_report, trim_strings
+from sieve.operators.clean import trim_strings
 from sieve.operators.siblings import buildings_with_room_totals
-from sieve.sources.catalog import catalog_by_code
+from sieve.plans.building_suite import run_suite
 from sieve.sources.lookups import active_institution_ids, checked_broadcast, code_domain
 from sieve.sources.tables import Tables
 
@@ -314,71 +313,33 @@ def row_findings_sql(rules, params: RuleParams, filled: bool = False) -> str:
     return "array_compact(array(" + ", ".join(cases) + "))"
 
 
-def _as_findings(code: str, frame: DataFrame, filled: bool = False) -> DataFrame:
-    cols = rule_columns(code)
-    if filled:
-        frame = fill_for_report(frame)
-    return frame.select(
-        "pk", F.lit(code).alias("code"), F.to_json(F.struct(*cols)).alias("record")
+def _suite(tables: Tables, params: RuleParams, codes, filled: bool, label: bool) -> DataFrame:
+    codes = set(RULE_CODES if codes is None else codes)
+    return run_suite(
+        tables,
+        [r for r in ROW_RULES if r.code in codes],
+        sorted(codes & set(GROUP_RULES)),
+        sorted(codes & set(SIBLING_RULES)),
+        params, RULE_SEVERITY, filled, row_findings_sql, label,
     )
 
 
 def building_findings(tables: Tables, params: RuleParams = RuleParams(),
                       codes=None, filled: bool = False) -> DataFrame:
     """``(pk, code, record)`` for every finding of the chosen rules (all 29 by
-    default); ``record`` is the JSON of the rule's output columns with NULL
-    fields left out (or, with ``filled``, NULLs shown as 0 or '')."""
-    codes = set(RULE_CODES if codes is None else codes)
-    b = clean_buildings(tables.buildings)
-    parts = []
-    row_rules = [r for r in ROW_RULES if r.code in codes]
-    if row_rules:
-        flagged = with_lookup_flags(b, tables, [lk for r in row_rules for lk in r.lookups])
-        found = F.expr(row_findings_sql(row_rules, params, filled))
-        parts.append(
-            flagged.select("pk", F.explode(found).alias("f"))
-            .select("pk", "f.code", "f.record")
-        )
-    group_codes = sorted(codes & set(GROUP_RULES))
-    if group_codes:
-        counts = _key_counts(b)
-        parts += [_as_findings(c, _group_rule(c, counts), filled) for c in group_codes]
-    sibling_codes = sorted(codes & set(SIBLING_RULES))
-    if sibling_codes:
-        joined = _sibling_frame(b, tables)
-        parts += [_as_findings(c, _sibling_rule(c, joined), filled) for c in sibling_codes]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def label_findings(findings: DataFrame, rule_catalog: DataFrame,
-                   catalog_rows: int | None = None) -> DataFrame:
-    """Attach the catalog severity and drop findings of rules the catalog
-    marks inactive.  A code missing from the catalog keeps its own severity
-    and still counts.  The catalog is tiny and fixed, so it is broadcast."""
-    catalog = catalog_by_code(rule_catalog).select(
-        F.col("code").alias("_cat_code"),
-        F.col("severity").alias("_cat_severity"),
-        F.col("active").alias("_cat_active"),
-    )
-    default = F.create_map(*[x for c, s in sorted(RULE_SEVERITY.items())
-                             for x in (F.lit(c), F.lit(s))])
-    joined = findings.join(
-        checked_broadcast(catalog, known_rows=catalog_rows),
-        findings["code"] == F.col("_cat_code"), "left"
-    )
-    return joined.where(F.coalesce(F.col("_cat_active"), F.lit(True))).select(
-        "pk", "code",
-        F.coalesce(F.col("_cat_severity"), default[F.col("code")]).alias("severity"),
-        "record",
-    )
+    default), without catalog labels; ``record`` is the JSON of the rule's
+    output columns with NULL fields left out (or, with ``filled``, NULLs shown
+    as 0 or '')."""
+    return _suite(tables, params, codes, filled, label=False)
 
 
 def validate_buildings(tables: Tables, params: RuleParams = RuleParams(),
                        filled: bool = False) -> DataFrame:
     """The findings table of a building validation run:
-    ``(pk, code, severity, record)``."""
-    return label_findings(building_findings(tables, params, filled=filled), tables.rule_catalog,
-                          tables.row_count("rule_catalog"))
+    ``(pk, code, severity, record)``.  Severities come from the rule catalog
+    (a code it lacks keeps the rule's own severity); rules the catalog marks
+    inactive are skipped."""
+    return _suite(tables, params, None, filled, label=True)
 
 
 # Query entry points: each takes a session and the folder holding the tables.

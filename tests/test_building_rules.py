@@ -25,17 +25,21 @@ def test_rule_matches_reference_sql(spark, data_dir, folder, code):
     assert_same(got, duck(root), sql)
 
 
+def _norm_record(rec: dict) -> str:
+    out = {k: (float(f"{v:.6g}") if isinstance(v, float) else v) for k, v in rec.items()
+           if v is not None}
+    return json.dumps(out, sort_keys=True)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_fused_suite_equals_union_of_single_rules(spark, data_dir, folder):
     tables = Tables(spark, f"{data_dir}/{folder}")
-    fused = B.building_findings(tables)
-    got = sorted((r.pk, r.code, json.dumps(json.loads(r.record), sort_keys=True))
+    fused = B.validate_buildings(tables)
+    got = sorted((r.pk, r.code, r.severity, _norm_record(json.loads(r.record)))
                  for r in fused.collect())
     want = []
     for code in B.RULE_CODES:
         cols = B.rule_columns(code)
         for r in B.rule_frame(tables, code).collect():
-            rec = {c: r[c] for c in cols if r[c] is not None}
-            want.append((r.pk, code, json.dumps(json.loads(json.dumps(rec)), sort_keys=True)))
-    assert len(got) == len(want)
-    assert [g[:2] for g in got] == [w[:2] for w in sorted(want)]
+            want.append((r.pk, code, B.RULE_SEVERITY[code], _norm_record({c: r[c] for c in cols})))
+    assert got == sorted(want)
