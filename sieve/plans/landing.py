@@ -79,7 +79,7 @@ def schema_differences(files: DataFrame) -> DataFrame:
     a = actual.withColumn("_key", F.lower("column_name"))
     e = expected.withColumn("_key", F.lower("declared_name"))
     both = a.join(e, ["path", "kind", "_key"], "full_outer")
-    name = F.coalesce("column_name", "declared_name")
+    name = F.coalesce("declared_name", "column_name")
     issues = F.filter(F.array(
         F.when(F.col("column_name").isNull(), F.lit("missing")),
         F.when(F.col("declared_name").isNull(), F.lit("extra")),

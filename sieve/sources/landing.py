@@ -114,15 +114,17 @@ def profile_files(files: DataFrame) -> DataFrame:
 
 def _field_pattern(d: str) -> str:
     q = re.escape(d)
-    return f'(?:^|{q})("[^"]*(?:""[^"]*)*"|[^{q}"]*)'
+    return f'{q}("[^"]*(?:""[^"]*)*"|[^{q}"]*)'
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
     """Fields of a delimited line; a field wrapped in double quotes may hold
-    the delimiter ('""' inside stands for one quote)."""
+    the delimiter ('""' inside stands for one quote).  The line is read with
+    a delimiter in front, so every field is matched together with the
+    delimiter before it and no match is ever empty."""
     out = None
     for d in DELIMITERS:
-        fields = F.regexp_extract_all(line, F.lit(_field_pattern(d)), 1)
+        fields = F.regexp_extract_all(F.concat(F.lit(d), line), F.lit(_field_pattern(d)), 1)
         out = F.when(delimiter == d, fields) if out is None else out.when(delimiter == d, fields)
     unquote = F.transform(out, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
@@ -198,9 +200,15 @@ def workbook_rows(data: bytes) -> list[list[str]]:
                 v = c.find(f"{_NS}v")
                 value = v.text if v is not None and v.text is not None else ""
             cells[pos] = value
-        width = max(cells) if cells else 0
-        rows.append([cells.get(i, "") for i in range(1, width + 1)])
-    return rows
+        rows.append(cells)
+    # Rows are as wide as the header (or wider when they hold more cells);
+    # cells missing in between or at the end are empty.
+    header_width = max(rows[0]) if rows and rows[0] else 0
+    out = []
+    for cells in rows:
+        width = max([header_width, *cells]) if cells else header_width
+        out.append([cells.get(i, "") for i in range(1, width + 1)])
+    return out
 
 
 def parquet_rows(data: bytes) -> list[list[str | None]]:
