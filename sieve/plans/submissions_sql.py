@@ -38,3 +38,22 @@ SELECT pk, inst_id, file_type,
   first_uploaded
 FROM p WHERE inst_id NOT IN (SELECT id FROM i WHERE flag = 'N' AND id IS NOT NULL)
 """
+
+PATH_METADATA_SQL = """
+WITH p AS (
+  SELECT event_id, pk, inst_id, file_type, file_path,
+    string_split(regexp_replace(file_path, '^landing/', ''), '/') AS parts
+  FROM submissions
+), q AS (
+  SELECT event_id, pk, inst_id, file_type, file_path,
+    parts[1] AS path_type,
+    CASE WHEN len(parts) >= 2 THEN parts[2] END AS path_inst,
+    CASE WHEN len(parts) >= 6 AND regexp_full_match(parts[6], '[0-9]+')
+      THEN TRY_CAST(parts[6] AS BIGINT) END AS path_pk,
+    regexp_extract(file_path, '^(.*/)', 1) AS prefix
+  FROM p
+)
+SELECT event_id, path_type, path_inst, path_pk, prefix,
+  coalesce(path_pk = pk AND path_inst = inst_id AND path_type = file_type, false) AS agrees
+FROM q
+"""
