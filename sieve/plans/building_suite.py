@@ -166,8 +166,9 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
     hint = "/*+ BROADCAST(catalog) */ " if broadcast_catalog else ""
     return (
         "WITH " + ",\n".join(ctes) + "\n"
-        f"SELECT {hint}f.pk, f.code, coalesce(catalog.e.severity, map({default})[f.code]) "
-        "AS severity, f.record FROM findings f LEFT JOIN catalog ON f.code = catalog.code "
+        f"SELECT {hint}f.pk, f.code, CASE WHEN catalog.code IS NULL THEN map({default})[f.code] "
+        "ELSE catalog.e.severity END AS severity, f.record "
+        "FROM findings f LEFT JOIN catalog ON f.code = catalog.code "
         "WHERE coalesce(catalog.e.active, true)"
     )
 

@@ -336,9 +336,10 @@ def building_findings(tables: Tables, params: RuleParams = RuleParams(),
 def validate_buildings(tables: Tables, params: RuleParams = RuleParams(),
                        filled: bool = False) -> DataFrame:
     """The findings table of a building validation run:
-    ``(pk, code, severity, record)``.  Severities come from the rule catalog
-    (a code it lacks keeps the rule's own severity); rules the catalog marks
-    inactive are skipped."""
+    ``(pk, code, severity, record)``.  Severities come from the rule catalog,
+    normalised (a catalog row without one gives NULL; a code the catalog lacks
+    keeps the rule's own severity); rules the catalog marks inactive are
+    skipped."""
     return _suite(tables, params, None, filled, label=True)
 
 

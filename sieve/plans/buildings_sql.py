@@ -169,3 +169,88 @@ WHERE B_OWNERSHIP = 'O' AND B_GROSS IS NOT NULL AND CAST(B_GROSS AS DOUBLE) < pr
 RULE_B99B_SQL = _TRIMMED + _SIBLING_TOTALS + """
 SELECT pk, B_INST, B_LOCATION, B_OWNERSHIP, B_NUMBER FROM j WHERE numbered = 0
 """
+
+# Every finding of the 29 rules as (pk, code), composed from the queries above.
+_ALL_RULES = {
+    "b01a": RULE_B01A_SQL, "b02a": RULE_B02A_SQL, "b02b": RULE_B02B_SQL,
+    "b03a": RULE_B03A_SQL, "b03b": RULE_B03B_SQL, "b03c": RULE_B03C_SQL,
+    "b03d": RULE_B03D_SQL, "b04a": RULE_B04A_SQL, "b04b": RULE_B04B_SQL,
+    "b05a": RULE_B05A_SQL, "b06a": RULE_B06A_SQL, "b06b": RULE_B06B_SQL,
+    "b07a": RULE_B07A_SQL, "b08a": RULE_B08A_SQL, "b08b": RULE_B08B_SQL,
+    "b10a": RULE_B10A_SQL, "b11a": RULE_B11A_SQL, "b11b": RULE_B11B_SQL,
+    "b11c": RULE_B11C_SQL, "b12a": RULE_B12A_SQL, "b12b": RULE_B12B_SQL,
+    "b12c": RULE_B12C_SQL, "b14a": RULE_B14A_SQL, "b14b": RULE_B14B_SQL,
+    "b15a": RULE_B15A_SQL, "b15b": RULE_B15B_SQL, "b15c": RULE_B15C_SQL,
+    "b99a": RULE_B99A_SQL, "b99b": RULE_B99B_SQL,
+}
+_FINDINGS = "f AS (" + " UNION ALL ".join(
+    f"SELECT pk, '{code}' AS code FROM ({sql})" for code, sql in _ALL_RULES.items()) + ")"
+_CATALOG = """
+c0 AS (
+  SELECT lower(trim(Table_Name, ' ')) AS code, trim(Table_Order, ' ') AS t,
+    CASE WHEN lower(trim(Results, ' ')) IN ('explaination', 'explantion') THEN 'explanation'
+         ELSE lower(trim(Results, ' ')) END AS sev,
+    nullif(trim(Inactive, ' '), 'NULL') AS flag
+  FROM rule_catalog
+), c AS (
+  SELECT code, t, sev, coalesce(flag = 'N' AND coalesce(sev, '') <> 'removed', false) AS active
+  FROM c0
+), cat AS (
+  SELECT code, arg_min(sev, t) AS sev, min(t) AS t, arg_min(active, t) AS active
+  FROM c GROUP BY code
+)
+"""
+
+SEVERITY_REPORT_SQL = "WITH " + _FINDINGS + "," + _CATALOG + """
+SELECT f.pk, f.code, cat.sev AS severity, cat.t AS table_order, count(*) AS n_findings
+FROM f LEFT JOIN cat ON f.code = cat.code
+WHERE coalesce(cat.active, true)
+GROUP BY f.pk, f.code, cat.sev, cat.t
+"""
+
+# Severity of each rule when the catalog does not list its code.
+_DEFAULT_SEVERITY = """,
+dflt(code, sev) AS (VALUES ('b01a', 'fatal'), ('b02a', 'fatal'), ('b02b', 'fatal'),
+  ('b03a', 'fatal'), ('b03b', 'fatal'), ('b03c', 'notice'), ('b03d', 'notice'),
+  ('b04a', 'fatal'), ('b04b', 'fatal'), ('b05a', 'fatal'), ('b06a', 'fatal'),
+  ('b06b', 'fatal'), ('b07a', 'fatal'), ('b08a', 'fatal'), ('b08b', 'explanation'),
+  ('b10a', 'explanation'), ('b11a', 'fatal'), ('b11b', 'fatal'), ('b11c', 'explanation'),
+  ('b12a', 'fatal'), ('b12b', 'fatal'), ('b12c', 'notice'), ('b14a', 'fatal'),
+  ('b14b', 'explanation'), ('b15a', 'fatal'), ('b15b', 'fatal'), ('b15c', 'notice'),
+  ('b99a', 'fatal'), ('b99b', 'fatal')),
+fs AS (
+  SELECT f.pk, f.code, CASE WHEN cat.code IS NULL THEN dflt.sev ELSE cat.sev END AS sev
+  FROM f LEFT JOIN cat ON f.code = cat.code JOIN dflt ON f.code = dflt.code
+  WHERE coalesce(cat.active, true)
+)
+"""
+
+SUBMISSION_SCORECARD_SQL = "WITH " + _FINDINGS + "," + _CATALOG + _DEFAULT_SEVERITY + """,
+s AS (SELECT pk, min(inst_id) AS inst_id FROM submissions WHERE file_type = 'buildings' GROUP BY pk),
+n AS (SELECT pk, count(*) AS n_rows FROM buildings GROUP BY pk),
+k AS (
+  SELECT pk, count(*) FILTER (WHERE sev = 'fatal') AS n_fatal,
+    count(*) FILTER (WHERE sev = 'notice') AS n_notice,
+    count(*) FILTER (WHERE sev = 'explanation') AS n_explanation
+  FROM fs GROUP BY pk
+)
+SELECT s.pk, s.inst_id, coalesce(n.n_rows, 0) AS n_rows, coalesce(k.n_fatal, 0) AS n_fatal,
+  coalesce(k.n_notice, 0) AS n_notice, coalesce(k.n_explanation, 0) AS n_explanation,
+  coalesce(k.n_fatal, 0) = 0 AS passed
+FROM s LEFT JOIN n ON s.pk = n.pk LEFT JOIN k ON s.pk = k.pk
+"""
+
+FINDINGS_BY_INSTITUTION_SQL = "WITH " + _FINDINGS + "," + _CATALOG + """,
+s AS (SELECT pk, min(inst_id) AS inst_id FROM submissions GROUP BY pk),
+names AS (
+  SELECT nullif(trim(I_ID, ' '), 'NULL') AS id, min(I_NAME) AS I_NAME FROM institutions
+  WHERE nullif(trim(Inactive, ' '), 'NULL') = 'N' GROUP BY 1
+),
+g AS (
+  SELECT s.inst_id, f.code, count(*) AS n_findings, count(DISTINCT f.pk) AS n_submissions
+  FROM f JOIN s ON f.pk = s.pk LEFT JOIN cat ON f.code = cat.code
+  WHERE coalesce(cat.active, true) GROUP BY s.inst_id, f.code
+)
+SELECT g.inst_id, names.I_NAME, g.code, g.n_findings, g.n_submissions
+FROM g LEFT JOIN names ON g.inst_id = names.id
+"""

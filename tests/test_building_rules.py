@@ -10,6 +10,7 @@ from _compare import assert_same, duck
 
 from sieve.plans import buildings as B
 from sieve.plans import buildings_sql
+from sieve.sources.catalog import catalog_by_code
 from sieve.sources.tables import Tables
 
 FOLDERS = ["sf0.001", "odd"]
@@ -37,9 +38,14 @@ def test_fused_suite_equals_union_of_single_rules(spark, data_dir, folder):
     fused = B.validate_buildings(tables)
     got = sorted((r.pk, r.code, r.severity, _norm_record(json.loads(r.record)))
                  for r in fused.collect())
+    catalog = {r.code: (r.severity, r.active)
+               for r in catalog_by_code(tables.rule_catalog).collect()}
     want = []
     for code in B.RULE_CODES:
+        severity, active = catalog.get(code, (B.RULE_SEVERITY[code], True))
+        if not active:
+            continue
         cols = B.rule_columns(code)
         for r in B.rule_frame(tables, code).collect():
-            want.append((r.pk, code, B.RULE_SEVERITY[code], _norm_record({c: r[c] for c in cols})))
+            want.append((r.pk, code, severity, _norm_record({c: r[c] for c in cols})))
     assert got == sorted(want)
