@@ -10,10 +10,11 @@ rules.  Its pieces:
   table's row count proves them small;
 * ``row_found``: every row rule evaluated in one projection, each row giving
   an array of its findings (exploded);
-* ``key_counts``: one pre-aggregation on ``(pk, B_INST, B_YEAR, B_NUMBER)``
-  that answers the three group rules;
+* ``key_counts``: one aggregation with grouping sets at the three grains of
+  the group rules, so they share a single shuffle;
 * ``room_totals``: rooms aggregated per building key and batch *before* the
-  join to the buildings of the same batch (the two sibling rules);
+  one join to the buildings of the same batch, which yields both sibling
+  rules from a single pass;
 * ``catalog``: one row per rule code with its severity and active flag.
 """
 
@@ -91,28 +92,35 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
             f"LATERAL VIEW explode({row_findings_sql(row_rules, params, filled)}) t AS f)")
         parts.append("SELECT pk, code, record FROM row_found")
     if group_codes:
+        # One aggregation at three grains (grouping_id 0: institution, year
+        # and number; 2: institution and number; 3: institution), so the
+        # three group rules share a single shuffle of the building keys.
         ctes.append(
-            "key_counts AS (SELECT pk, B_INST, B_YEAR, B_NUMBER, count(1) AS count, "
-            "count(CASE WHEN B_OWNERSHIP = 'L' THEN 1 END) AS leased "
-            "FROM b GROUP BY pk, B_INST, B_YEAR, B_NUMBER)")
+            "key_counts AS (SELECT pk, B_INST, B_YEAR, B_NUMBER, grouping_id() AS g, "
+            "count(1) AS n, count(CASE WHEN B_OWNERSHIP = 'L' THEN 1 END) AS leased FROM b "
+            "GROUP BY pk, B_INST, B_YEAR, B_NUMBER GROUPING SETS ("
+            "(pk, B_INST, B_YEAR, B_NUMBER), (pk, B_INST, B_NUMBER), (pk, B_INST)))")
+        cases = []
         if "b99a" in group_codes:
             rec = _record([("B_INST", "B_INST"), ("B_YEAR", "B_YEAR"), ("B_NUMBER", "B_NUMBER"),
-                           ("B_KEY", "concat(B_INST, B_YEAR, B_NUMBER)"), ("count", "count")],
+                           ("B_KEY", "concat(B_INST, B_YEAR, B_NUMBER)"), ("count", "n")],
                           filled, numeric=("count",))
-            parts.append(f"SELECT pk, 'b99a' AS code, {rec} AS record FROM key_counts WHERE count > 1")
+            cases.append(f"CASE WHEN g = 0 AND n > 1 THEN named_struct('code', 'b99a', "
+                         f"'record', {rec}) END")
         if "b06b" in group_codes:
             rec = _record([("B_INST", "B_INST"), ("B_NUMBER", "B_NUMBER"), ("count", "n")],
                           filled, numeric=("count",))
-            parts.append(
-                f"SELECT pk, 'b06b' AS code, {rec} AS record FROM (SELECT pk, B_INST, B_NUMBER, "
-                "CAST(sum(count) AS BIGINT) AS n FROM key_counts GROUP BY pk, B_INST, B_NUMBER) "
-                "WHERE n > 1")
+            cases.append(f"CASE WHEN g = 2 AND n > 1 THEN named_struct('code', 'b06b', "
+                         f"'record', {rec}) END")
         if "b03c" in group_codes:
-            rec = _record([("B_INST", "B_INST"), ("LEASE_SPACE", "n")], filled,
+            rec = _record([("B_INST", "B_INST"), ("LEASE_SPACE", "leased")], filled,
                           numeric=("LEASE_SPACE",))
-            parts.append(
-                f"SELECT pk, 'b03c' AS code, {rec} AS record FROM (SELECT pk, B_INST, "
-                "CAST(sum(leased) AS BIGINT) AS n FROM key_counts GROUP BY pk, B_INST) WHERE n > 0")
+            cases.append(f"CASE WHEN g = 3 AND leased > 0 THEN named_struct('code', 'b03c', "
+                         f"'record', {rec}) END")
+        ctes.append(
+            "group_found AS (SELECT pk, f.code AS code, f.record AS record FROM key_counts "
+            f"LATERAL VIEW explode(array_compact(array({', '.join(cases)}))) t AS f)")
+        parts.append("SELECT pk, code, record FROM group_found")
     if sibling_codes:
         ctes.append("batches AS (SELECT DISTINCT pk, batch_id FROM {submissions})")
         ctes.append(
@@ -136,6 +144,7 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
             "s.batch_id FROM b LEFT JOIN batches s ON b.pk = s.pk) bb "
             "LEFT JOIN room_totals t ON bb.batch_id = t.batch_id AND bb.B_INST = t.ri "
             "AND bb.B_YEAR = t.ry AND bb.B_NUMBER = t.rn)")
+        cases = []
         if "b12c" in sibling_codes:
             rec = _record([("B_INST", "B_INST"), ("B_NUMBER", "B_NUMBER"), ("B_NAME", "B_NAME"),
                            ("B_Gross_Area", "CAST(B_GROSS AS DOUBLE)"),
@@ -143,13 +152,17 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
                            ("Sum_NonPro_Area", "nonpro")], filled,
                           numeric=("B_Gross_Area", "Sum_Rooms_Area", "Sum_Prorated_Area",
                                    "Sum_NonPro_Area"))
-            parts.append(
-                f"SELECT pk, 'b12c' AS code, {rec} AS record FROM sib WHERE B_OWNERSHIP = 'O' "
-                "AND B_GROSS IS NOT NULL AND B_GROSS < pro + nonpro")
+            cases.append(
+                "CASE WHEN B_OWNERSHIP = 'O' AND B_GROSS IS NOT NULL AND B_GROSS < pro + nonpro "
+                f"THEN named_struct('code', 'b12c', 'record', {rec}) END")
         if "b99b" in sibling_codes:
             rec = _record([("B_INST", "B_INST"), ("B_LOCATION", "B_LOCATION"),
                            ("B_OWNERSHIP", "B_OWNERSHIP"), ("B_NUMBER", "B_NUMBER")], filled)
-            parts.append(f"SELECT pk, 'b99b' AS code, {rec} AS record FROM sib WHERE numbered = 0")
+            cases.append(f"CASE WHEN numbered = 0 THEN named_struct('code', 'b99b', 'record', {rec}) END")
+        ctes.append(
+            "sib_found AS (SELECT pk, f.code AS code, f.record AS record FROM sib "
+            f"LATERAL VIEW explode(array_compact(array({', '.join(cases)}))) t AS f)")
+        parts.append("SELECT pk, code, record FROM sib_found")
     ctes.append("findings AS (" + " UNION ALL ".join(parts) + ")")
     if not label:
         return "WITH " + ",\n".join(ctes) + "\nSELECT pk, code, record FROM findings"
