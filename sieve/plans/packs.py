@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sieve.functions import concat_key, grouped_integer, two_layout_date
+from sieve.functions import grouped_integer, two_layout_date
 from sieve.operators import checks
 from sieve.operators.clean import trim_strings
 from sieve.plans.courses import SECTION, course_code_failures, plain_decimal
-from sieve.plans.rooms import orphans
-from sieve.sources.lookups import active_institution_ids, checked_broadcast, code_domain
+from sieve.sources.lookups import (
+    BROADCAST_MAX_ROWS,
+    active_institution_ids,
+    checked_broadcast,
+)
 from sieve.sources.tables import Tables
 
 
@@ -63,32 +66,28 @@ def _with_flag(df: DataFrame, col: str, domain: DataFrame, flag: str, bound: int
 ROOM_KEY_COLS = ("R_INST", "R_YEAR", "R_BUILD_NUMBER", "R_NUMBER")
 
 
-def room_findings(tables: Tables, year: str = "2024") -> DataFrame:
-    """Findings of the room pack over every rooms submission."""
-    r = trim_strings(tables.rooms)
-    n_codes = tables.row_count("code_lists")
-    r = _with_flag(r, "R_INST", active_institution_ids(tables.institutions), "_inst_ok",
-                   tables.row_count("institutions"))
-    r = _with_flag(r, "R_GROUP1", code_domain(tables.code_lists, "room_group"), "_group_ok", n_codes)
-    r = _with_flag(r, "R_USE_CATEGORY", code_domain(tables.code_lists, "room_use_category"),
-                   "_cat_ok", n_codes)
-    r = _with_flag(r, "R_USE_CODE", code_domain(tables.code_lists, "room_use_code"), "_use_ok",
-                   n_codes)
-    date_ok = ("(R_UPDATE_DATE RLIKE '^[0-9]{8}$' AND (try_to_date(R_UPDATE_DATE, 'yyyyMMdd') "
-               "IS NOT NULL OR try_to_date(R_UPDATE_DATE, 'MMddyyyy') IS NOT NULL))")
-    rules = (
+ROOM_TEXT_COLS = ("R_INST", "R_YEAR", "R_BUILD_NUMBER", "R_NUMBER", "R_SUFFIX", "R_GROUP1",
+                  "R_USE_CATEGORY", "R_USE_CODE", "R_NAME", "R_DISAB_ACC", "R_PRORATION",
+                  "R_UPDATE_DATE")
+ROOM_MEASURE_COLS = ("R_STATIONS", "R_AREA", "R_PRORATED_AREA")
+
+
+def room_rules(year: str) -> tuple:
+    """The room pack's row checks as ``(code, severity, SQL predicate)`` over
+    the trimmed room row and its lookup flags."""
+    date_ok = ("(length(R_UPDATE_DATE) = 8 AND R_UPDATE_DATE RLIKE '^[0-9]+$' AND "
+               "(try_to_date(R_UPDATE_DATE, 'yyyyMMdd') IS NOT NULL "
+               "OR try_to_date(R_UPDATE_DATE, 'MMddyyyy') IS NOT NULL))")
+    return (
         ("room_blank_institution", "fatal", _blank("R_INST")),
-        ("room_unknown_institution", "fatal",
-         f"{_present('R_INST')} AND NOT coalesce(_inst_ok, false)"),
+        ("room_unknown_institution", "fatal", f"{_present('R_INST')} AND NOT _inst_ok"),
         ("room_blank_year", "fatal", _blank("R_YEAR")),
         ("room_other_year", "fatal", f"{_present('R_YEAR')} AND R_YEAR <> '{year}'"),
         ("room_blank_building", "fatal", _blank("R_BUILD_NUMBER")),
         ("room_blank_number", "fatal", _blank("R_NUMBER")),
-        ("room_invalid_group", "fatal", f"{_present('R_GROUP1')} AND NOT coalesce(_group_ok, false)"),
-        ("room_invalid_use_category", "fatal",
-         f"{_present('R_USE_CATEGORY')} AND NOT coalesce(_cat_ok, false)"),
-        ("room_invalid_use_code", "fatal",
-         f"{_present('R_USE_CODE')} AND NOT coalesce(_use_ok, false)"),
+        ("room_invalid_group", "fatal", f"{_present('R_GROUP1')} AND NOT _group_ok"),
+        ("room_invalid_use_category", "fatal", f"{_present('R_USE_CATEGORY')} AND NOT _cat_ok"),
+        ("room_invalid_use_code", "fatal", f"{_present('R_USE_CODE')} AND NOT _use_ok"),
         ("room_missing_area", "fatal", "R_AREA IS NULL"),
         ("room_nonpositive_area", "explanation", "R_AREA <= 0"),
         ("room_invalid_proration", "fatal",
@@ -97,14 +96,68 @@ def room_findings(tables: Tables, year: str = "2024") -> DataFrame:
          "R_PRORATION = 'Y' AND coalesce(R_PRORATED_AREA, 0) <= 0"),
         ("room_bad_update_date", "notice", f"{_present('R_UPDATE_DATE')} AND NOT {date_ok}"),
     )
-    row = _row_findings(r, rules, (*ROOM_KEY_COLS, "R_USE_CODE", "R_AREA"))
-    parts = ROOM_KEY_COLS
-    dup = checks.check_duplicate_keys(r, ["pk", *parts], "ROOM_KEY", concat_key(*parts))
-    orphan = orphans(tables.rooms, tables.buildings, tables.submissions)
-    return reduce(DataFrame.unionByName, [
-        row, _as_findings(dup, "room_duplicate_key", "fatal"),
-        _as_findings(orphan, "room_orphan", "fatal"),
-    ])
+
+
+def _code_domain_sql(list_name: str) -> str:
+    return ("SELECT DISTINCT nullif(trim(code), 'NULL') AS v FROM {code_lists} "
+            f"WHERE nullif(trim(list_name), 'NULL') = '{list_name}' "
+            "AND nullif(trim(inactive), 'NULL') = 'N' AND nullif(trim(code), 'NULL') IS NOT NULL")
+
+
+def room_pack_sql(year: str, broadcast: bool) -> str:
+    """The room pack as one statement: row checks in one projection with
+    broadcast lookup flags, duplicate keys from one aggregate, and orphans
+    from one anti join against the distinct building keys of each batch."""
+    cols = ", ".join([*(f"trim({c}) AS {c}" for c in ROOM_TEXT_COLS), *ROOM_MEASURE_COLS])
+    record = ", ".join(f"'{c}', {c}" for c in (*ROOM_KEY_COLS, "R_USE_CODE", "R_AREA"))
+    cases = ", ".join(
+        f"CASE WHEN {pred} THEN named_struct('code', '{code}', 'severity', '{sev}', "
+        f"'record', to_json(named_struct({record}))) END"
+        for code, sev, pred in room_rules(year))
+    lookups = {"inst": ("R_INST", "SELECT DISTINCT nullif(trim(I_ID), 'NULL') AS v FROM "
+                        "{institutions} WHERE nullif(trim(Inactive), 'NULL') <> 'Y' "
+                        "AND nullif(trim(I_ID), 'NULL') IS NOT NULL"),
+               "group": ("R_GROUP1", _code_domain_sql("room_group")),
+               "cat": ("R_USE_CATEGORY", _code_domain_sql("room_use_category")),
+               "use": ("R_USE_CODE", _code_domain_sql("room_use_code"))}
+    hint = ("/*+ BROADCAST(" + ", ".join(f"dom_{k}" for k in lookups) + ") */ "
+            if broadcast else "")
+    doms = ",\n".join(f"dom_{k} AS ({q})" for k, (_, q) in lookups.items())
+    flags = ", ".join(f"dom_{k}.v IS NOT NULL AS _{k}_ok" for k in lookups)
+    joins = " ".join(f"LEFT JOIN dom_{k} ON r.{c} = dom_{k}.v" for k, (c, _) in lookups.items())
+    key = ", ".join(ROOM_KEY_COLS)
+    return f"""WITH r AS (SELECT pk, {cols} FROM {{rooms}}),
+{doms},
+flagged AS (SELECT {hint}r.*, {flags} FROM r {joins}),
+row_found AS (SELECT pk, f.code AS code, f.severity AS severity, f.record AS record
+  FROM flagged LATERAL VIEW explode(array_compact(array({cases}))) t AS f),
+dups AS (SELECT pk, {key}, count(1) AS n FROM r GROUP BY pk, {key} HAVING count(1) > 1),
+batches AS (SELECT DISTINCT pk, batch_id FROM {{submissions}}),
+bkeys AS (SELECT DISTINCT s.batch_id, trim(B_INST) AS bi, trim(B_YEAR) AS byr,
+    trim(B_NUMBER) AS bn
+  FROM {{buildings}} b JOIN batches s ON b.pk = s.pk),
+orph AS (SELECT rr.pk, rr.R_INST, rr.R_YEAR, rr.R_BUILD_NUMBER, rr.R_NUMBER
+  FROM (SELECT r.pk, {key}, s.batch_id FROM r LEFT JOIN batches s ON r.pk = s.pk) rr
+  LEFT ANTI JOIN bkeys k ON rr.batch_id = k.batch_id AND rr.R_INST = k.bi
+    AND rr.R_YEAR = k.byr AND rr.R_BUILD_NUMBER = k.bn)
+SELECT pk, code, severity, record FROM row_found
+UNION ALL
+SELECT pk, 'room_duplicate_key', 'fatal', to_json(named_struct('R_INST', R_INST, 'R_YEAR', R_YEAR,
+  'R_BUILD_NUMBER', R_BUILD_NUMBER, 'R_NUMBER', R_NUMBER,
+  'ROOM_KEY', concat(R_INST, R_YEAR, R_BUILD_NUMBER, R_NUMBER), 'count', n)) FROM dups
+UNION ALL
+SELECT pk, 'room_orphan', 'fatal', to_json(named_struct('R_INST', R_INST, 'R_YEAR', R_YEAR,
+  'R_BUILD_NUMBER', R_BUILD_NUMBER, 'R_NUMBER', R_NUMBER)) FROM orph"""
+
+
+def room_findings(tables: Tables, year: str = "2024") -> DataFrame:
+    """Findings ``(pk, code, severity, record)`` of the room pack over every
+    rooms submission, planned as one statement."""
+    small = all(tables.row_count(t) <= BROADCAST_MAX_ROWS for t in ("code_lists", "institutions"))
+    return tables.spark.sql(
+        room_pack_sql(year, small), rooms=tables.rooms, institutions=tables.institutions,
+        code_lists=tables.code_lists, buildings=tables.buildings,
+        submissions=tables.submissions)
 
 
 def course_findings(tables: Tables, year: str | None = None) -> DataFrame:
