@@ -254,3 +254,17 @@ g AS (
 SELECT g.inst_id, names.I_NAME, g.code, g.n_findings, g.n_submissions
 FROM g LEFT JOIN names ON g.inst_id = names.id
 """
+
+# Finding counts per buildings submission and rule, over submissions whose
+# batch has a rooms file (the ones an arrival stream can validate).
+ARRIVAL_FINDINGS_SQL = "WITH " + _FINDINGS + "," + _CATALOG + """,
+s AS (SELECT DISTINCT pk, batch_id, file_type FROM submissions),
+ready AS (
+  SELECT pk FROM s WHERE file_type = 'buildings'
+    AND batch_id IN (SELECT batch_id FROM s WHERE file_type = 'rooms')
+)
+SELECT f.pk, f.code, count(*) AS n_findings
+FROM f LEFT JOIN cat ON f.code = cat.code
+WHERE coalesce(cat.active, true) AND f.pk IN (SELECT pk FROM ready)
+GROUP BY f.pk, f.code
+"""

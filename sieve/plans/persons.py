@@ -35,18 +35,24 @@ def manifest_routes(manifest: DataFrame, source_table: str, columns) -> tuple[li
         manifest.where(F.trim("source_table") == source_table)
         .select("position", "column_name", lookup_text("mpi_output").alias("mpi"),
                 lookup_text("di_output").alias("di"))
+        .distinct()
         .orderBy("position")
         .collect()
     )
-    seen: dict[str, str] = {}
+    seen: dict[str, tuple] = {}
     mpi, di = [], []
     present = set(columns)
     for r in rows:
         name = data_column_name(r["column_name"])
-        if name in seen and seen[name] != r["column_name"]:
-            raise ValueError(f"manifest labels {seen[name]!r} and {r['column_name']!r} "
+        route_of = (r["column_name"], r["mpi"], r["di"])
+        if name in seen:
+            # A repeated manifest row adds nothing; two different rows for
+            # one data column are a conflict.
+            if seen[name] == route_of:
+                continue
+            raise ValueError(f"manifest labels {seen[name][0]!r} and {r['column_name']!r} "
                              f"both name column {name!r}")
-        seen[name] = r["column_name"]
+        seen[name] = route_of
         if name not in present:
             continue
         if r["mpi"]:

@@ -56,9 +56,12 @@ class ArrivalValidator:
         sibling_pks = so_far.join(
             so_far.join(ready, "pk").select("batch_id"), "batch_id", "left_semi"
         ).select("pk")
-        subset = self.tables.with_frames(
-            buildings=self.tables.buildings.join(ready, "pk", "left_semi"),
-            rooms=self.tables.rooms.join(sibling_pks, "pk", "left_semi"),
+        # The micro-batch runs in its own session: read the tables there too,
+        # so the suite's single statement sees every frame it joins.
+        tables = Tables(spark, self.tables.root)
+        subset = tables.with_frames(
+            buildings=tables.buildings.join(ready, "pk", "left_semi"),
+            rooms=tables.rooms.join(sibling_pks, "pk", "left_semi"),
             submissions=so_far.select("pk", "batch_id", "file_type", "inst_id"),
         )
         findings = validate_buildings(subset, self.params)
