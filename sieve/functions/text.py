@@ -93,3 +93,31 @@ def path_segment(path: ColumnOrName, position: int) -> Column:
     """1-based '/'-separated segment of a path; NULL when the path is shorter."""
     parts = F.split(_col(path), "/")
     return F.when(F.size(parts) >= position, F.element_at(parts, position))
+
+
+# The same tests as SQL text, for jobs that build one statement or one
+# projection from many columns (a single call to Spark instead of many).
+
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_blank(col: str) -> str:
+    return f"({col} IS NULL OR trim({col}) = '')"
+
+
+def sql_plain_integer(col: str) -> str:
+    t = f"trim({col})"
+    return f"CASE WHEN {t} RLIKE {sql_string(PLAIN_INTEGER)} THEN try_cast({t} AS BIGINT) END"
+
+
+def sql_plain_double(col: str) -> str:
+    t = f"trim({col})"
+    return f"CASE WHEN {t} RLIKE {sql_string(PLAIN_DECIMAL)} THEN try_cast({t} AS DOUBLE) END"
+
+
+def sql_two_layout_date(col: str) -> str:
+    t = f"trim({col})"
+    return (f"CASE WHEN {t} RLIKE {sql_string(ISO_DATE)} THEN try_to_date({t}, 'yyyy-MM-dd') "
+            f"WHEN {t} RLIKE {sql_string(US_DATE)} THEN try_to_date({t}, 'MM/dd/yyyy') END")

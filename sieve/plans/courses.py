@@ -22,6 +22,12 @@ from sieve.functions import (
     trim_spaces,
     two_layout_date,
 )
+from sieve.functions.text import (
+    sql_blank,
+    sql_plain_double,
+    sql_plain_integer,
+    sql_two_layout_date,
+)
 from sieve.operators import checks
 from sieve.operators.clean import trim_strings
 from sieve.sources.lookups import checked_broadcast, code_domain
@@ -107,26 +113,36 @@ def conform_courses(courses: DataFrame) -> DataFrame:
     return courses.select("pk", *cols)
 
 
+def sink_cast_sql(column: str) -> str:
+    """:func:`sink_cast` as SQL text."""
+    kind = sink_type(column)
+    if kind == "bigint":
+        return sql_plain_integer(column)
+    if kind == "double":
+        return sql_plain_double(column)
+    if kind == "date":
+        return sql_two_layout_date(column)
+    return f"trim({column})"
+
+
 def conform_report(courses: DataFrame) -> DataFrame:
     """Per sink column: its type, the values present (non-blank once trimmed)
     and those whose cast fails.
 
-    Each row is unpivoted into one ``(column, present, failed)`` triple per
-    column and the triples are counted per column; the partial counts are
-    combined map-side, so each task ships one row per column."""
-    triples = []
+    One global aggregate computes both counts for every column (each task
+    ships a single partial row), and the one result row is then unpivoted to
+    one row per column."""
+    aggs = []
     for c in COURSE_COLUMNS:
-        present = not_blank(c)
-        failed = F.lit(False) if sink_type(c) == "string" else present & sink_cast(c).isNull()
-        triples += [F.lit(c), present.cast("int"), failed.cast("int")]
-    long = courses.select(
-        F.stack(F.lit(len(COURSE_COLUMNS)), *triples).alias("column_name", "_present", "_failed"))
-    types = F.create_map(*[x for c in COURSE_COLUMNS for x in (F.lit(c), F.lit(sink_type(c)))])
-    return long.groupBy("column_name").agg(
-        F.sum("_present").cast("bigint").alias("n_present"),
-        F.sum("_failed").cast("bigint").alias("n_failed"),
-    ).select("column_name", types[F.col("column_name")].alias("sink_type"),
-             "n_present", "n_failed")
+        present = f"NOT {sql_blank(c)}"
+        failed = ("0L" if sink_type(c) == "string"
+                  else f"count_if({present} AND ({sink_cast_sql(c)}) IS NULL)")
+        aggs += [f"count_if({present}) AS `{c}__present`", f"{failed} AS `{c}__failed`"]
+    wide = courses.selectExpr(*aggs)
+    rows = ", ".join(f"'{c}', '{sink_type(c)}', `{c}__present`, `{c}__failed`"
+                     for c in COURSE_COLUMNS)
+    return wide.selectExpr(
+        f"stack({len(COURSE_COLUMNS)}, {rows}) AS (column_name, sink_type, n_present, n_failed)")
 
 
 def course_code_failures(courses: DataFrame, code_lists: DataFrame,
@@ -221,14 +237,12 @@ def conform_to_sink_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-blank trimmed values per course column.
 
-    Rows are unpivoted to ``(column, value)`` and one HyperLogLog++ sketch is
-    kept per column; sketches merge across partitions, so no exact distinct
-    set is ever built."""
+    Rows are unpivoted to ``(column, value)`` in one projection and one
+    HyperLogLog++ sketch is kept per column; partial sketches merge across
+    partitions, so no exact distinct set is ever built."""
     courses = Tables(spark, root).courses
     cols = [c for c in courses.columns if c != "pk"]
-    pairs = []
-    for c in cols:
-        pairs += [F.lit(c), F.when(not_blank(c), trim_spaces(c))]
-    long = courses.select(F.stack(F.lit(len(cols)), *pairs).alias("column_name", "value"))
+    pairs = ", ".join(f"'{c}', CASE WHEN NOT {sql_blank(c)} THEN trim({c}) END" for c in cols)
+    long = courses.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
     return long.groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd=rsd).alias("approx_distinct"))

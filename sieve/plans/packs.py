@@ -207,21 +207,20 @@ def course_findings(tables: Tables, year: str | None = None) -> DataFrame:
 
 def completeness(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs, blank strings and exact distinct non-NULL
-    values.  Rows are unpivoted to ``(column, value)``; nulls and blanks are
-    counted map-side and the distinct values are de-duplicated per column by
-    the shuffle, never collected."""
-    cols = df.columns
+    values.  Rows are unpivoted to ``(column, value)`` in one projection;
+    NULLs and blanks are counted map-side and distinct values are
+    de-duplicated per column by the shuffle, never collected."""
     items = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        blank = (F.trim(c) == "") if isinstance(f.dataType, T.StringType) else F.lit(False)
-        items += [F.lit(f.name), c.cast("string"), c.isNull().cast("int"),
-                  F.coalesce(blank, F.lit(False)).cast("int")]
-    long = df.select(F.stack(F.lit(len(cols)), *items).alias("column_name", "value", "_null", "_blank"))
+        c = f"`{f.name}`"
+        blank = f"coalesce(trim({c}) = '', false)" if isinstance(f.dataType, T.StringType) else "false"
+        items.append(f"'{f.name}', CAST({c} AS STRING), {c} IS NULL, {blank}")
+    long = df.selectExpr(
+        f"stack({len(df.columns)}, {', '.join(items)}) AS (column_name, value, is_null, is_blank)")
     return long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum("_null").cast("bigint").alias("n_null"),
-        F.sum("_blank").cast("bigint").alias("n_blank"),
+        F.count_if("is_null").alias("n_null"),
+        F.count_if("is_blank").alias("n_blank"),
         F.count_distinct("value").alias("n_distinct"),
     ).select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_null",
              "n_blank", "n_distinct")
