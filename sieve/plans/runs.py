@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from sieve.plans.buildings import RuleParams, validate_buildings
 from sieve.plans.courses import conform_courses, conform_report
-from sieve.plans.landing import check_files_strict, schema_differences
+from sieve.operators.schema import frame_schema_report
+from sieve.plans.landing import DECLARED_TYPES, check_files_strict, schema_differences
+from sieve.sources.landing import DECLARED
 from sieve.plans.production import (
     approved_buildings,
     approved_pks,
@@ -41,6 +43,19 @@ class ValidationOutputs:
     schema_report: str | None = None
 
 
+def declared_columns(kind: str) -> list[tuple[str, str]]:
+    """``(name, type)`` of the declared columns of a submission kind."""
+    return [(c, DECLARED_TYPES[kind].get(c, "string")) for c in DECLARED[kind]]
+
+
+def input_schema_report(tables: Tables) -> DataFrame:
+    """Differences between the buildings and rooms tables and their declared
+    submission schemas."""
+    return frame_schema_report(
+        tables.spark, {"buildings": tables.buildings, "rooms": tables.rooms},
+        {"buildings": declared_columns("buildings"), "rooms": declared_columns("rooms")})
+
+
 def run_building_validation(spark: SparkSession, root: str, out: ValidationOutputs,
                             params: RuleParams = RuleParams(), pks: DataFrame | None = None,
                             strict_schema: bool = False) -> None:
@@ -56,10 +71,15 @@ def run_building_validation(spark: SparkSession, root: str, out: ValidationOutpu
             rooms=tables.rooms,
         )
     files = tables.landing_files
+    schema_report = input_schema_report(tables)
     if strict_schema:
+        issues = schema_report.collect()
+        if issues:
+            raise ValueError(f"submission schemas differ from the declared ones: {issues[:5]}")
         check_files_strict(files)
     if out.schema_report:
-        schema_differences(files).write.mode("overwrite").parquet(out.schema_report)
+        schema_report.write.mode("overwrite").parquet(f"{out.schema_report}/tables")
+        schema_differences(files).write.mode("overwrite").parquet(f"{out.schema_report}/files")
     findings = validate_buildings(tables, params)
     write_partitioned(findings, out.findings, ["pk"])
     filled = validate_buildings(tables, params, filled=True)

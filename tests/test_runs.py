@@ -43,3 +43,34 @@ def test_upsert_versions_and_rerun(spark, data_dir, scratch_dir):
                            ["B_INST", "B_YEAR", "B_NUMBER"]).groupBy(
         "B_INST", "B_YEAR", "B_NUMBER").count()
     assert per_key.where(F.col("count") != 1).count() == 0
+
+
+def test_validation_run_writes_once(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    out = runs.ValidationOutputs(
+        findings=f"{scratch_dir}/findings", outbox="outbox_test", status_table="status_test",
+        schema_report=f"{scratch_dir}/schema")
+    for table in (out.outbox, out.status_table):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    runs.run_building_validation(spark, root, out)
+    first = (spark.table(out.outbox).count(), spark.table(out.status_table).count())
+    runs.run_building_validation(spark, root, out)
+    assert (spark.table(out.outbox).count(), spark.table(out.status_table).count()) == first
+    findings = spark.read.parquet(out.findings)
+    from sieve.plans.buildings import validate_buildings
+    assert findings.count() == validate_buildings(Tables(spark, root)).count()
+    keys = spark.table(out.outbox).select("pk", "code", "chunk")
+    assert keys.count() == keys.distinct().count()
+    assert spark.read.parquet(f"{scratch_dir}/schema/tables").count() == 0
+    for table in (out.outbox, out.status_table):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_schema_issues_kinds():
+    from sieve.operators.schema import schema_issues
+    declared = [("A", "string"), ("B", "float"), ("C", "string")]
+    actual = [("a", "string"), ("C", "string"), ("b", "double"), ("D", "int")]
+    got = {(c.upper(), issue) for c, issue, *_ in schema_issues(actual, declared)}
+    assert got == {("B", "retyped"), ("B", "moved"), ("C", "moved"), ("D", "extra")}
+    assert {(c, i) for c, i, *_ in schema_issues([("A", "string")], declared)} == {
+        ("B", "missing"), ("C", "missing")}
