@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from sieve.plans.buildings import RuleParams, validate_buildings
 from sieve.plans.courses import conform_courses, conform_report
 from sieve.operators.schema import frame_schema_report
-from sieve.plans.landing import DECLARED_TYPES, check_files_strict, schema_differences
+from sieve.plans.landing import (
+    DECLARED_TYPES,
+    archive_files,
+    check_files_strict,
+    load_kind,
+    schema_differences,
+)
+from sieve.plans.persons import route
 from sieve.sources.landing import DECLARED
 from sieve.plans.production import (
     approved_buildings,
@@ -131,3 +138,32 @@ def run_production_upsert(spark: SparkSession, root: str, registry_root: str) ->
         return write_version(merged, registry_root, (current[0] + 1) if current else 1)
     finally:
         merged.unpersist()
+
+
+def run_person_routing(spark: SparkSession, root: str, mpi_path: str, di_path: str,
+                       row_key: str = "row_key") -> None:
+    """Write the MPI and DI outputs of person records.  Each input row gets a
+    key once (the frame is checkpointed to the shared folder, so the keys
+    are fixed) and both outputs carry it, so they rejoin to the input; a
+    sanitised name collision in the manifest fails the run."""
+    checkpoint_root(spark)
+    tables = Tables(spark, root)
+    keyed = tables.person_records.withColumn(row_key, F.monotonically_increasing_id())
+    keyed = keyed.checkpoint(eager=True)
+    mpi, di = route(keyed, tables.column_manifest, row_key=row_key)
+    mpi = mpi.join(keyed.select(row_key, "pk"), row_key)
+    di = di.join(keyed.select(row_key, "pk"), row_key)
+    mpi.write.mode("overwrite").parquet(mpi_path)
+    di.write.mode("overwrite").parquet(di_path)
+
+
+def run_landing_load(spark: SparkSession, files: DataFrame, kind: str, out: str,
+                     review: str, archive_root: str, error_root: str) -> None:
+    """Load every file of one kind: typed rows staged by pk, malformed rows
+    with their raw text kept for review, and every file kept byte for byte
+    in the archive zone, or in the error zone when empty or unreadable."""
+    rows = load_kind(files, kind)
+    write_partitioned(rows.drop("raw"), out, ["pk"])
+    rows.where("malformed").select("path", "row_no", "pk", "raw").write.mode(
+        "overwrite").parquet(review)
+    archive_files(files, archive_root, error_root).count()

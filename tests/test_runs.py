@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sieve.plans import production, runs
+from sieve.plans.landing import archive_files, archive_manifest
 from sieve.sinks.writers import latest_version
 from sieve.sources.tables import Tables
 
@@ -74,3 +75,56 @@ def test_schema_issues_kinds():
     assert got == {("B", "retyped"), ("B", "moved"), ("C", "moved"), ("D", "extra")}
     assert {(c, i) for c, i, *_ in schema_issues([("A", "string")], declared)} == {
         ("B", "missing"), ("C", "missing")}
+
+
+def test_person_outputs_rejoin_to_input(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    runs.run_person_routing(spark, root, f"{scratch_dir}/mpi", f"{scratch_dir}/di")
+    mpi = spark.read.parquet(f"{scratch_dir}/mpi")
+    di = spark.read.parquet(f"{scratch_dir}/di")
+    both = mpi.join(di.drop("pk"), "row_key")
+    records = spark.read.parquet(f"{root}/person_records.parquet")
+    assert mpi.count() == di.count() == both.count() == records.count()
+    rebuilt = both.select("pk", F.col("first_name"), F.col("last_name").alias("last_name_surname"),
+                          F.col("ssn"), F.col("email_address"))
+    original = records.select("pk", "first_name", "last_name_surname", "ssn", "email_address")
+    assert rebuilt.exceptAll(original).count() == 0 and original.exceptAll(rebuilt).count() == 0
+
+
+def test_landing_load_keeps_bytes_and_review_rows(spark, data_dir, scratch_dir):
+    import hashlib
+    import os
+
+    root = f"{data_dir}/sf0.01"
+    files = spark.read.parquet(f"{root}/landing_files.parquet")
+    args = (f"{scratch_dir}/rooms", f"{scratch_dir}/review", f"{scratch_dir}/archive",
+            f"{scratch_dir}/error")
+    runs.run_landing_load(spark, files, "rooms", *args)
+    for r in files.collect():
+        zones = [z for z in ("archive", "error") if os.path.exists(f"{scratch_dir}/{z}/{r.path}")]
+        assert len(zones) == 1
+        with open(f"{scratch_dir}/{zones[0]}/{r.path}", "rb") as fh:
+            assert hashlib.sha256(fh.read()).hexdigest() == hashlib.sha256(r.content).hexdigest()
+    manifest = {r.path: r.zone for r in archive_manifest(files).collect()}
+    for path, zone in manifest.items():
+        assert os.path.exists(f"{scratch_dir}/{zone}/{path}")
+    # A second run writes nothing new.
+    assert archive_files(files, f"{scratch_dir}/archive", f"{scratch_dir}/error").where(
+        "written").count() == 0
+    loaded = spark.read.parquet(f"{scratch_dir}/rooms")
+    assert loaded.count() > 0
+
+
+def test_outbox_publishes_each_message_once(spark, scratch_dir):
+    from sieve.sinks.writers import publish_outbox
+
+    # Made-up messages standing in for findings.
+    outbox = spark.createDataFrame(
+        [(1, "b01a", 0, '{"code":"b01a"}'), (1, "b01a", 1, '{"code":"b01a"}'),
+         (2, "b02a", 0, '{"code":"b02a"}')], "pk bigint, code string, chunk int, message string")
+    acks = f"{scratch_dir}/acks"
+    publish_outbox(outbox, lambda key, message: f"ack-{key}", acks)
+    publish_outbox(outbox, lambda key, message: f"again-{key}", acks)
+    got = sorted((r.message_key, r.ack) for r in spark.read.parquet(acks).collect())
+    assert got == [("1:b01a:0", "ack-1:b01a:0"), ("1:b01a:1", "ack-1:b01a:1"),
+                   ("2:b02a:0", "ack-2:b02a:0")]
