@@ -17,15 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sieve.functions import grouped_integer, two_layout_date
-from sieve.operators import checks
-from sieve.operators.clean import trim_strings
-from sieve.plans.courses import SECTION, course_code_failures, plain_decimal
-from sieve.sources.lookups import (
-    BROADCAST_MAX_ROWS,
-    active_institution_ids,
-    checked_broadcast,
-)
+from sieve.functions.text import PLAIN_DECIMAL, sql_plain_integer, sql_string, sql_two_layout_date
+from sieve.plans.courses import CODE_FIELDS, COURSE_COLUMNS, SECTION
+from sieve.sources.lookups import BROADCAST_MAX_ROWS
 from sieve.sources.tables import Tables
 
 
@@ -37,32 +31,6 @@ def _present(c: str) -> str:
     return f"NOT {_blank(c)}"
 
 
-def _row_findings(df: DataFrame, rules, key_cols) -> DataFrame:
-    """``(pk, code, severity, record)`` of row checks given as
-    ``(code, severity, SQL predicate)``; the record holds ``key_cols``."""
-    fields = ", ".join(f"'{c}', {c}" for c in key_cols)
-    cases = ", ".join(
-        f"CASE WHEN {pred} THEN named_struct('code', '{code}', 'severity', '{sev}', "
-        f"'record', to_json(named_struct({fields}))) END"
-        for code, sev, pred in rules
-    )
-    found = F.expr(f"array_compact(array({cases}))")
-    return df.select("pk", F.explode(found).alias("f")).select(
-        "pk", "f.code", "f.severity", "f.record")
-
-
-def _as_findings(frame: DataFrame, code: str, severity: str) -> DataFrame:
-    cols = [c for c in frame.columns if c != "pk"]
-    return frame.select("pk", F.lit(code).alias("code"), F.lit(severity).alias("severity"),
-                        F.to_json(F.struct(*cols)).alias("record"))
-
-
-def _with_flag(df: DataFrame, col: str, domain: DataFrame, flag: str, bound: int) -> DataFrame:
-    d = domain.select(F.col("value").alias(f"_{flag}_v"), F.lit(True).alias(flag))
-    return df.join(checked_broadcast(d, known_rows=bound), F.col(col) == F.col(f"_{flag}_v"),
-                   "left").drop(f"_{flag}_v")
-
-
 ROOM_KEY_COLS = ("R_INST", "R_YEAR", "R_BUILD_NUMBER", "R_NUMBER")
 
 
@@ -160,22 +128,13 @@ def room_findings(tables: Tables, year: str = "2024") -> DataFrame:
         submissions=tables.submissions)
 
 
-def course_findings(tables: Tables, year: str | None = None) -> DataFrame:
-    """Findings of the course pack over every course submission."""
-    c = trim_strings(tables.courses)
-    c = c.withColumns({
-        "_min": plain_decimal("C_MIN_CREDIT", 9, 2),
-        "_max": plain_decimal("C_MAX_CREDIT", 9, 2),
-        "_start": two_layout_date("C_START_DATE"),
-        "_end": two_layout_date("C_END_DATE"),
-        "_size": grouped_integer("C_CLASS_SIZE"),
-    })
-    c = _with_flag(c, "C_INST", active_institution_ids(tables.institutions), "_inst_ok",
-                   tables.row_count("institutions"))
+def course_rules(year: str | None) -> list:
+    """The course pack's row checks as ``(code, severity, SQL predicate)``
+    over the trimmed course row, its parsed credits, dates and class size,
+    and the institution flag."""
     rules = [
         ("course_blank_institution", "fatal", _blank("C_INST")),
-        ("course_unknown_institution", "fatal",
-         f"{_present('C_INST')} AND NOT coalesce(_inst_ok, false)"),
+        ("course_unknown_institution", "fatal", f"{_present('C_INST')} AND NOT _inst_ok"),
         ("course_blank_term", "fatal", _blank("C_TERM")),
         ("course_blank_section", "fatal",
          f"{_blank('C_CRS_SBJ')} OR {_blank('C_CRS_NUM')} OR {_blank('C_CRS_SEC')}"),
@@ -193,16 +152,73 @@ def course_findings(tables: Tables, year: str | None = None) -> DataFrame:
     ]
     if year is not None:
         rules.append(("course_other_year", "fatal", f"{_present('C_YEAR')} AND C_YEAR <> '{year}'"))
-    row = _row_findings(c, rules, (*SECTION, "C_TERM"))
-    dup = checks.check_duplicates(c, ["pk", "C_TERM", *SECTION])
-    codes = course_code_failures(tables.courses, tables.code_lists, tables.row_count("code_lists"))
-    code_findings = codes.select(
-        "pk", F.concat(F.lit("course_invalid_"), F.lower("field")).alias("code"),
-        F.lit("fatal").alias("severity"),
-        F.to_json(F.struct(*SECTION, "value")).alias("record"))
-    return reduce(DataFrame.unionByName, [
-        row, _as_findings(dup, "course_duplicate_section", "fatal"), code_findings,
-    ])
+    return rules
+
+
+def _braces(text: str) -> str:
+    """Escape braces in SQL text that goes through the DataFrame-parameter
+    formatter of ``spark.sql``."""
+    return text.replace("{", "{{").replace("}", "}}")
+
+
+def course_pack_sql(year: str | None, broadcast: bool) -> str:
+    """The course pack as one statement: row checks in one projection, code
+    fields checked with one anti join against all code lists at once, and
+    duplicate sections from one aggregate."""
+    cols = ", ".join(f"trim({c}) AS {c}" for c in COURSE_COLUMNS)
+    decimal = sql_string(PLAIN_DECIMAL)
+    section = ", ".join(SECTION)
+    record = ", ".join(f"'{c}', {c}" for c in (*SECTION, "C_TERM"))
+    cases = ", ".join(
+        f"CASE WHEN {pred} THEN named_struct('code', '{code}', 'severity', '{sev}', "
+        f"'record', to_json(named_struct({record}))) END"
+        for code, sev, pred in course_rules(year))
+    pairs = ", ".join(f"named_struct('field', '{f}', 'list_name', '{lst}', 'value', {f})"
+                      for f, lst in CODE_FIELDS)
+    lists = ", ".join(f"'{lst}'" for lst in sorted({lst for _, lst in CODE_FIELDS}))
+    hint = "/*+ BROADCAST(dom_inst) */ " if broadcast else ""
+    code_hint = "/*+ BROADCAST(codes) */ " if broadcast else ""
+    return f"""WITH c AS (SELECT pk, {cols} FROM {{courses}}),
+parsed AS (SELECT c.*,
+    CASE WHEN C_MIN_CREDIT RLIKE {decimal} THEN try_cast(C_MIN_CREDIT AS DECIMAL(9, 2)) END AS _min,
+    CASE WHEN C_MAX_CREDIT RLIKE {decimal} THEN try_cast(C_MAX_CREDIT AS DECIMAL(9, 2)) END AS _max,
+    {_braces(sql_two_layout_date('C_START_DATE'))} AS _start,
+    {_braces(sql_two_layout_date('C_END_DATE'))} AS _end,
+    {sql_plain_integer('C_CLASS_SIZE')} AS _size
+  FROM c),
+dom_inst AS (SELECT DISTINCT nullif(trim(I_ID), 'NULL') AS v FROM {{institutions}}
+  WHERE nullif(trim(Inactive), 'NULL') <> 'Y' AND nullif(trim(I_ID), 'NULL') IS NOT NULL),
+flagged AS (SELECT {hint}parsed.*, dom_inst.v IS NOT NULL AS _inst_ok
+  FROM parsed LEFT JOIN dom_inst ON parsed.C_INST = dom_inst.v),
+row_found AS (SELECT pk, f.code AS code, f.severity AS severity, f.record AS record
+  FROM flagged LATERAL VIEW explode(array_compact(array({cases}))) t AS f),
+codes AS (SELECT DISTINCT nullif(trim(list_name), 'NULL') AS list_name,
+    nullif(trim(code), 'NULL') AS code
+  FROM {{code_lists}} WHERE nullif(trim(inactive), 'NULL') = 'N'
+    AND nullif(trim(list_name), 'NULL') IN ({lists}) AND nullif(trim(code), 'NULL') IS NOT NULL),
+fields AS (SELECT pk, {section}, p.field, p.list_name, p.value
+  FROM c LATERAL VIEW explode(array({pairs})) t AS p
+  WHERE p.value IS NOT NULL AND p.value <> ''),
+bad_codes AS (SELECT {code_hint}fields.* FROM fields LEFT ANTI JOIN codes
+  ON fields.list_name = codes.list_name AND fields.value = codes.code),
+dups AS (SELECT pk, C_TERM, {section}, count(1) AS n FROM c
+  GROUP BY pk, C_TERM, {section} HAVING count(1) > 1)
+SELECT pk, code, severity, record FROM row_found
+UNION ALL
+SELECT pk, concat('course_invalid_', lower(field)), 'fatal',
+  to_json(named_struct('C_CRS_SBJ', C_CRS_SBJ, 'C_CRS_NUM', C_CRS_NUM, 'C_CRS_SEC', C_CRS_SEC,
+    'value', value)) FROM bad_codes
+UNION ALL
+SELECT pk, 'course_duplicate_section', 'fatal', to_json(named_struct('C_TERM', C_TERM,
+  'C_CRS_SBJ', C_CRS_SBJ, 'C_CRS_NUM', C_CRS_NUM, 'C_CRS_SEC', C_CRS_SEC, 'count', n)) FROM dups"""
+
+
+def course_findings(tables: Tables, year: str | None = None) -> DataFrame:
+    """Findings ``(pk, code, severity, record)`` of the course pack over every
+    course submission, planned as one statement."""
+    small = all(tables.row_count(t) <= BROADCAST_MAX_ROWS for t in ("code_lists", "institutions"))
+    return tables.spark.sql(course_pack_sql(year, small), courses=tables.courses,
+                            institutions=tables.institutions, code_lists=tables.code_lists)
 
 
 def completeness(df: DataFrame, table_name: str) -> DataFrame:
