@@ -138,3 +138,41 @@ def findings_messages(spark: SparkSession, root: str) -> DataFrame:
     """Findings as bounded JSON messages per submission, rule and chunk."""
     t = Tables(spark, root)
     return message_chunks(validate_buildings(t, filled=True), checkpoint_root(spark))
+
+
+def status_board(findings: DataFrame, submissions: DataFrame, approvals: DataFrame) -> DataFrame:
+    """One row per submission of any type: when it was uploaded, how many
+    events delivered it, its fatal and total building findings (buildings
+    files only), its current review decision ('conflict' when decisions at
+    the latest time disagree, NULL when undecided) and whether it can be
+    promoted (approved with no fatal finding).  Everything is aggregated per
+    pk before the joins."""
+    facts = submission_facts(submissions).select(
+        "pk", "inst_id", "file_type", "uploaded_at", "n_events")
+    counts = findings.groupBy("pk").agg(
+        F.count(F.lit(1)).alias("n_findings"),
+        F.count(F.when(F.col("severity") == "fatal", 1)).alias("n_fatal"))
+    d = approvals.select("pk", F.lower(F.trim("decision")).alias("d"),
+                         F.unix_micros("decided_at").alias("t"))
+    latest = d.groupBy("pk").agg(
+        F.max(F.struct("t", "d")).alias("hi"), F.min(F.struct((-F.col("t")).alias("t"), "d")).alias("lo"))
+    decision = F.when(F.col("hi.d") == F.col("lo.d"), F.col("hi.d")).otherwise(F.lit("conflict"))
+    latest = latest.select("pk", decision.alias("decision"),
+                           F.timestamp_micros(F.col("hi.t")).alias("decided_at"))
+    zero = F.lit(0).cast("bigint")
+    out = facts.join(counts, "pk", "left").join(latest, "pk", "left")
+    is_buildings = F.col("file_type") == "buildings"
+    return out.select(
+        "pk", "inst_id", "file_type", "uploaded_at", "n_events",
+        F.when(is_buildings, F.coalesce("n_findings", zero)).alias("n_findings"),
+        F.when(is_buildings, F.coalesce("n_fatal", zero)).alias("n_fatal"),
+        "decision", "decided_at",
+        (is_buildings & F.coalesce(F.col("decision") == "approved", F.lit(False))
+         & (F.coalesce("n_fatal", zero) == 0)).alias("promotable"),
+    )
+
+
+def submission_status_board(spark: SparkSession, root: str) -> DataFrame:
+    """Where every submission stands: upload, findings, review, promotable."""
+    t = Tables(spark, root)
+    return status_board(validate_buildings(t), t.submissions, t.approvals)

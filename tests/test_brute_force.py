@@ -202,3 +202,29 @@ def test_messages_hold_every_finding(spark, data_dir, folder):
     assert seen == findings
     for key, n in findings.items():
         assert chunks[key] == set(range(math.ceil(n / 1000)))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_status_board(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    t = Tables(spark, root)
+    fatal = Counter(r.pk for r in validate_buildings(t).collect() if r.severity == "fatal")
+    decisions = defaultdict(list)
+    for r in spark.read.parquet(f"{root}/approvals.parquet").collect():
+        decisions[r.pk].append((r.decided_at, r.decision.strip(" ").lower()))
+    board = {r.pk: r for r in reports.submission_status_board(spark, root).collect()}
+    pks = {r.pk for r in spark.read.parquet(f"{root}/submissions.parquet").collect()}
+    assert set(board) == pks
+    for pk, row in board.items():
+        ds = decisions.get(pk)
+        if ds:
+            top = max(ts for ts, _ in ds)
+            at_top = {d for ts, d in ds if ts == top}
+            assert row.decision == (at_top.pop() if len(at_top) == 1 else "conflict")
+        else:
+            assert row.decision is None
+        if row.file_type == "buildings":
+            assert row.n_fatal == fatal.get(pk, 0)
+            assert row.promotable == (row.decision == "approved" and row.n_fatal == 0)
+        else:
+            assert row.n_fatal is None and not row.promotable
