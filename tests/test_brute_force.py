@@ -228,3 +228,30 @@ def test_status_board(spark, data_dir, folder):
             assert row.promotable == (row.decision == "approved" and row.n_fatal == 0)
         else:
             assert row.n_fatal is None and not row.promotable
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_check_schema(spark, data_dir, folder):
+    import io
+
+    import pyarrow.parquet as pq
+
+    from sieve.operators.schema import schema_issues
+
+    names = {"string": "string", "float": "float", "double": "double", "int64": "bigint",
+             "int32": "int"}
+    root = f"{data_dir}/{folder}"
+    want = set()
+    for r in spark.read.parquet(f"{root}/landing_files.parquet").collect():
+        data = bytes(r.content)
+        kind = r.path.split("/")[1]
+        if data[:4] != b"PAR1" or kind not in landing.DECLARED:
+            continue
+        schema = pq.read_schema(io.BytesIO(data))
+        actual = [(f.name, names.get(str(f.type), str(f.type))) for f in schema]
+        declared = [(c, landing.declared_type(kind, c)) for c in landing.DECLARED[kind]]
+        for issue in schema_issues(actual, declared):
+            want.add((r.path, *issue))
+    got = {(r.path, r.column_name, r.issue, r.expected_type, r.actual_type, r.expected_pos,
+            r.actual_pos) for r in landing.check_schema(spark, root).collect()}
+    assert got == want
