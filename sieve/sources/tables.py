@@ -11,6 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Row counts of table files already counted, by path and file version.
+_COUNTS: dict[tuple, int] = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple | None:
+    """Size, file count and latest modification time of a file or folder,
+    read from the file system's metadata; None when it cannot be read."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        fs_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = fs_path.getFileSystem(conf)
+        status = fs.getFileStatus(fs_path)
+        if not status.isDirectory():
+            return (status.getLen(), 1, status.getModificationTime())
+        files = fs.listFiles(fs_path, True)
+        size = count = latest = 0
+        while files.hasNext():
+            f = files.next()
+            size, count = size + f.getLen(), count + 1
+            latest = max(latest, f.getModificationTime())
+        return (size, count, latest)
+    except Exception:  # unreadable metadata: count every time
+        return None
+
+
 class Tables:
     """Lazy, memoised access to ``<root>/<name>.parquet`` tables."""
 
@@ -40,10 +66,20 @@ class Tables:
         return other
 
     def row_count(self, name: str) -> int:
-        """Rows of a table, counted once per run (answered from Parquet
-        footers); used to prove a lookup small enough to broadcast."""
+        """Rows of a table (answered from Parquet footers); used to prove a
+        lookup small enough to broadcast.  Counted once per version of the
+        files: the count is remembered against the table's size and
+        modification time, so later jobs on unchanged files run no job."""
         if name not in self._counts:
-            self._counts[name] = self[name].count()
+            version = _file_version(self.spark, self.path(name))
+            key = (self.path(name), version)
+            if version is None or key not in _COUNTS:
+                count = self[name].count()
+                if version is None:
+                    self._counts[name] = count
+                    return count
+                _COUNTS[key] = count
+            self._counts[name] = _COUNTS[key]
         return self._counts[name]
 
     def __getattr__(self, name: str) -> DataFrame:
