@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.functions import lookup_text
 from sieve.plans.buildings import validate_buildings
-from sieve.plans.submissions import submission_facts
 from sieve.session import checkpoint_root
-from sieve.sources.catalog import catalog_by_code, clean_rule_catalog
-from sieve.sources.lookups import checked_broadcast
+from sieve.sources.catalog import clean_rule_catalog
+from sieve.sources.lookups import BROADCAST_MAX_ROWS
 from sieve.sources.tables import Tables
 
 MESSAGE_ROWS = 1000
@@ -25,50 +23,60 @@ MESSAGE_ROWS = 1000
 NUMBERING_SPREAD = 64
 
 
+_CATALOG_SQL = (
+    "SELECT code, min_by(named_struct('severity', severity, 'table_order', table_order), "
+    "table_order) AS e FROM {catalog} GROUP BY code")
+
+
 def severity_counts(findings: DataFrame, rule_catalog: DataFrame,
                     catalog_rows: int | None = None) -> DataFrame:
-    counts = findings.groupBy("pk", "code").agg(F.count(F.lit(1)).alias("n_findings"))
-    cat = checked_broadcast(catalog_by_code(rule_catalog), known_rows=catalog_rows)
-    return counts.join(cat.select("code", "severity", "table_order"), "code", "left").select(
-        "pk", "code", "severity", "table_order", "n_findings")
+    """Findings per submission and rule with the catalog's severity and
+    display order (the row with the smallest order when a code repeats;
+    NULL when the catalog lacks the code)."""
+    hint = "/*+ BROADCAST(cat) */ " if (catalog_rows or 0) <= BROADCAST_MAX_ROWS else ""
+    return findings.sparkSession.sql(
+        f"WITH cat AS ({_CATALOG_SQL}), "
+        "counts AS (SELECT pk, code, count(1) AS n_findings FROM {findings} GROUP BY pk, code) "
+        f"SELECT {hint}counts.pk, counts.code, cat.e.severity AS severity, "
+        "cat.e.table_order AS table_order, counts.n_findings "
+        "FROM counts LEFT JOIN cat ON counts.code = cat.code",
+        findings=findings, catalog=clean_rule_catalog(rule_catalog))
 
 
 def scorecard(findings: DataFrame, submissions: DataFrame, buildings: DataFrame) -> DataFrame:
     """One row per buildings submission: rows, findings by severity, pass."""
-    facts = submission_facts(submissions).where(F.col("file_type") == "buildings").select(
-        "pk", "inst_id")
-    by_sev = findings.groupBy("pk").agg(
-        F.count(F.when(F.col("severity") == "fatal", 1)).alias("n_fatal"),
-        F.count(F.when(F.col("severity") == "notice", 1)).alias("n_notice"),
-        F.count(F.when(F.col("severity") == "explanation", 1)).alias("n_explanation"),
-    )
-    rows = buildings.groupBy("pk").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = facts.join(rows, "pk", "left").join(by_sev, "pk", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "pk", "inst_id",
-        F.coalesce("n_rows", zero).alias("n_rows"),
-        F.coalesce("n_fatal", zero).alias("n_fatal"),
-        F.coalesce("n_notice", zero).alias("n_notice"),
-        F.coalesce("n_explanation", zero).alias("n_explanation"),
-        (F.coalesce("n_fatal", zero) == 0).alias("passed"),
-    )
+    return findings.sparkSession.sql(
+        "WITH s AS (SELECT pk, min(inst_id) AS inst_id FROM {submissions} "
+        "  WHERE file_type = 'buildings' GROUP BY pk), "
+        "n AS (SELECT pk, count(1) AS n_rows FROM {buildings} GROUP BY pk), "
+        "k AS (SELECT pk, count_if(severity = 'fatal') AS n_fatal, "
+        "  count_if(severity = 'notice') AS n_notice, "
+        "  count_if(severity = 'explanation') AS n_explanation FROM {findings} GROUP BY pk) "
+        "SELECT s.pk, s.inst_id, coalesce(n.n_rows, 0L) AS n_rows, "
+        "coalesce(k.n_fatal, 0L) AS n_fatal, coalesce(k.n_notice, 0L) AS n_notice, "
+        "coalesce(k.n_explanation, 0L) AS n_explanation, coalesce(k.n_fatal, 0L) = 0 AS passed "
+        "FROM s LEFT JOIN n ON s.pk = n.pk LEFT JOIN k ON s.pk = k.pk",
+        findings=findings, submissions=submissions, buildings=buildings.select("pk"))
 
 
 def by_institution(findings: DataFrame, submissions: DataFrame, institutions: DataFrame,
                    institution_rows: int | None = None) -> DataFrame:
-    """Finding counts per institution and rule over the whole cycle."""
-    inst_of = submission_facts(submissions).select("pk", "inst_id")
-    counts = findings.groupBy("pk", "code").agg(F.count(F.lit(1)).alias("n"))
-    per_inst = counts.join(inst_of, "pk").groupBy("inst_id", "code").agg(
-        F.sum("n").cast("bigint").alias("n_findings"),
-        F.count(F.lit(1)).alias("n_submissions"),
-    )
-    names = institutions.where(lookup_text("Inactive") == "N").groupBy(
-        lookup_text("I_ID").alias("_iid")).agg(F.min("I_NAME").alias("I_NAME"))
-    names = checked_broadcast(names, known_rows=institution_rows)
-    return per_inst.join(names, per_inst["inst_id"] == names["_iid"], "left").select(
-        "inst_id", "I_NAME", "code", "n_findings", "n_submissions")
+    """Finding counts per institution and rule over the whole cycle; the
+    institution's name from its active register rows (the smallest if
+    several)."""
+    hint = "/*+ BROADCAST(names) */ " if (institution_rows or 0) <= BROADCAST_MAX_ROWS else ""
+    return findings.sparkSession.sql(
+        "WITH s AS (SELECT pk, min(inst_id) AS inst_id FROM {submissions} GROUP BY pk), "
+        "counts AS (SELECT pk, code, count(1) AS n FROM {findings} GROUP BY pk, code), "
+        "per_inst AS (SELECT s.inst_id, counts.code, CAST(sum(counts.n) AS BIGINT) AS n_findings, "
+        "  count(1) AS n_submissions FROM counts JOIN s ON counts.pk = s.pk "
+        "  GROUP BY s.inst_id, counts.code), "
+        "names AS (SELECT nullif(trim(I_ID), 'NULL') AS id, min(I_NAME) AS I_NAME "
+        "  FROM {institutions} WHERE nullif(trim(Inactive), 'NULL') = 'N' "
+        "  GROUP BY nullif(trim(I_ID), 'NULL')) "
+        f"SELECT {hint}per_inst.inst_id, names.I_NAME, per_inst.code, per_inst.n_findings, "
+        "per_inst.n_submissions FROM per_inst LEFT JOIN names ON per_inst.inst_id = names.id",
+        findings=findings, submissions=submissions, institutions=institutions)
 
 
 def message_chunks(findings: DataFrame, checkpoint_dir: str | None = None,
@@ -147,29 +155,24 @@ def status_board(findings: DataFrame, submissions: DataFrame, approvals: DataFra
     the latest time disagree, NULL when undecided) and whether it can be
     promoted (approved with no fatal finding).  Everything is aggregated per
     pk before the joins."""
-    facts = submission_facts(submissions).select(
-        "pk", "inst_id", "file_type", "uploaded_at", "n_events")
-    counts = findings.groupBy("pk").agg(
-        F.count(F.lit(1)).alias("n_findings"),
-        F.count(F.when(F.col("severity") == "fatal", 1)).alias("n_fatal"))
-    d = approvals.select("pk", F.lower(F.trim("decision")).alias("d"),
-                         F.unix_micros("decided_at").alias("t"))
-    latest = d.groupBy("pk").agg(
-        F.max(F.struct("t", "d")).alias("hi"), F.min(F.struct((-F.col("t")).alias("t"), "d")).alias("lo"))
-    decision = F.when(F.col("hi.d") == F.col("lo.d"), F.col("hi.d")).otherwise(F.lit("conflict"))
-    latest = latest.select("pk", decision.alias("decision"),
-                           F.timestamp_micros(F.col("hi.t")).alias("decided_at"))
-    zero = F.lit(0).cast("bigint")
-    out = facts.join(counts, "pk", "left").join(latest, "pk", "left")
-    is_buildings = F.col("file_type") == "buildings"
-    return out.select(
-        "pk", "inst_id", "file_type", "uploaded_at", "n_events",
-        F.when(is_buildings, F.coalesce("n_findings", zero)).alias("n_findings"),
-        F.when(is_buildings, F.coalesce("n_fatal", zero)).alias("n_fatal"),
-        "decision", "decided_at",
-        (is_buildings & F.coalesce(F.col("decision") == "approved", F.lit(False))
-         & (F.coalesce("n_fatal", zero) == 0)).alias("promotable"),
-    )
+    return findings.sparkSession.sql(
+        "WITH s AS (SELECT pk, min(inst_id) AS inst_id, min(file_type) AS file_type, "
+        "  min(uploaded_at) AS uploaded_at, count(1) AS n_events FROM {submissions} GROUP BY pk), "
+        "k AS (SELECT pk, count(1) AS n_findings, count_if(severity = 'fatal') AS n_fatal "
+        "  FROM {findings} GROUP BY pk), "
+        "d AS (SELECT pk, lower(trim(decision)) AS d, unix_micros(decided_at) AS t "
+        "  FROM {approvals}), "
+        "latest AS (SELECT pk, max(named_struct('t', t, 'd', d)) AS hi, "
+        "  min(named_struct('t', -t, 'd', d)) AS lo FROM d GROUP BY pk) "
+        "SELECT s.pk, s.inst_id, s.file_type, s.uploaded_at, s.n_events, "
+        "CASE WHEN s.file_type = 'buildings' THEN coalesce(k.n_findings, 0L) END AS n_findings, "
+        "CASE WHEN s.file_type = 'buildings' THEN coalesce(k.n_fatal, 0L) END AS n_fatal, "
+        "CASE WHEN latest.pk IS NULL THEN NULL WHEN latest.hi.d = latest.lo.d THEN latest.hi.d "
+        "  ELSE 'conflict' END AS decision, timestamp_micros(latest.hi.t) AS decided_at, "
+        "s.file_type = 'buildings' AND coalesce(latest.hi.d = latest.lo.d "
+        "  AND latest.hi.d = 'approved', false) AND coalesce(k.n_fatal, 0) = 0 AS promotable "
+        "FROM s LEFT JOIN k ON s.pk = k.pk LEFT JOIN latest ON s.pk = latest.pk",
+        findings=findings, submissions=submissions, approvals=approvals)
 
 
 def submission_status_board(spark: SparkSession, root: str) -> DataFrame:
