@@ -45,6 +45,17 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+def read_delimited(spark: SparkSession, paths, columns, sep: str = "|", header: bool = False,
+                   encoding: str = "UTF-8") -> DataFrame:
+    """Delimited files from storage, columns taken by position under the
+    declared names (all text); header names in the file are ignored.  Rows
+    that do not parse keep their raw text in ``_corrupt_record``."""
+    schema = ", ".join(f"`{c}` string" for c in columns) + ", _corrupt_record string"
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .csv(paths, sep=sep, header=header, encoding=encoding, quote='"', escape='"'))
+
+
 def file_format(content: Column, length: Column) -> Column:
     """'empty', 'parquet', 'xlsx', 'text' or 'unknown', from the bytes only."""
     head = F.hex(F.substring(content, 1, 4))

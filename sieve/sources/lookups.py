@@ -35,6 +35,21 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return df
 
 
+def read_lookup(spark, path: str) -> DataFrame:
+    """A pipe-separated lookup file with a header line; every column is text
+    and the literal 'NULL' is read as NULL."""
+    return spark.read.csv(path, sep="|", header=True, inferSchema=False, nullValue="NULL")
+
+
+def lookup_values(lookup: DataFrame, column: str, where: str | None = None) -> DataFrame:
+    """Distinct non-NULL values of one lookup column (trimmed, 'NULL' read as
+    NULL) under an optional Spark SQL filter -- the general form behind every
+    named domain."""
+    rows = lookup.where(where) if where else lookup
+    return (rows.select(lookup_text(column).alias("value"))
+            .where(F.col("value").isNotNull()).distinct())
+
+
 def code_domain(code_lists: DataFrame, list_name: str, active_only: bool = True) -> DataFrame:
     """Distinct codes of one list.  Active means the trimmed flag is exactly
     'N'; a code listed both active and retired is active."""

@@ -91,3 +91,15 @@ class Tables:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder with its own schema."""
     return spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, name: str, fmt: str | None = None,
+               options: dict | None = None) -> DataFrame:
+    """A whole warehouse table: a catalog table by name, or, with ``fmt``,
+    any source Spark has a connector for (``options`` are passed through)."""
+    if fmt is None:
+        return spark.table(name)
+    reader = spark.read.format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load(name) if name else reader.load()
