@@ -105,7 +105,10 @@ def profile_files(files: DataFrame) -> DataFrame:
     brk = F.regexp_extract("text", f"({LINE_BREAK})", 1)
     line_end = (F.when(brk == "\r\n", "CRLF").when(brk == "\r", "CR")
                 .when(brk == "\n", "LF"))
-    sample = F.array_join(F.slice(F.split("text", LINE_BREAK), 1, SAMPLE_LINES), "\n")
+    # Only the first lines are split off (the rest of the file stays in one
+    # trailing element), so profiling never splits a whole large file.
+    sample = F.array_join(
+        F.slice(F.split("text", LINE_BREAK, SAMPLE_LINES + 1), 1, SAMPLE_LINES), "\n")
     counts = F.array(*[
         F.struct(_count(sample, d).alias("n"), F.lit(-i).alias("rank"), F.lit(d).alias("d"))
         for i, d in enumerate(DELIMITERS)
@@ -114,7 +117,7 @@ def profile_files(files: DataFrame) -> DataFrame:
     profiled = with_text.select(
         "*", F.when(is_text, line_end).alias("line_end"),
         F.when(is_text, delimiter).alias("delimiter"))
-    first = F.split("text", LINE_BREAK)[0]
+    first = F.split("text", LINE_BREAK, 2)[0]
     cells = F.transform(F.split(first, F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E"))),
                         lambda x: F.lower(F.trim(x)))
     declared = F.when(F.col("kind") == "buildings", F.array(*[F.lit(c.lower()) for c in DECLARED["buildings"]])) \
