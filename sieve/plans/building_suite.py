@@ -9,7 +9,8 @@ rules.  Its pieces:
 * ``dom_*``: distinct active codes of each lookup, broadcast when the lookup
   table's row count proves them small;
 * ``row_found``: every row rule evaluated in one projection, each row giving
-  an array of its findings (exploded);
+  an array with one entry per rule (exploded, NULL entries dropped after the
+  explode so the projection stays in generated code);
 * ``key_counts``: one aggregation with grouping sets at the three grains of
   the group rules, so they share a single shuffle;
 * ``room_totals``: rooms aggregated per building key and batch *before* the
@@ -89,7 +90,8 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
             f"FROM b {' '.join(joins)})")
         ctes.append(
             "row_found AS (SELECT pk, f.code AS code, f.record AS record FROM flagged "
-            f"LATERAL VIEW explode({row_findings_sql(row_rules, params, filled)}) t AS f)")
+            f"LATERAL VIEW explode({row_findings_sql(row_rules, params, filled)}) t AS f "
+            "WHERE f IS NOT NULL)")
         parts.append("SELECT pk, code, record FROM row_found")
     if group_codes:
         # One aggregation at three grains (grouping_id 0: institution, year
@@ -119,7 +121,7 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
                          f"'record', {rec}) END")
         ctes.append(
             "group_found AS (SELECT pk, f.code AS code, f.record AS record FROM key_counts "
-            f"LATERAL VIEW explode(array_compact(array({', '.join(cases)}))) t AS f)")
+            f"LATERAL VIEW explode(array({', '.join(cases)})) t AS f WHERE f IS NOT NULL)")
         parts.append("SELECT pk, code, record FROM group_found")
     if sibling_codes:
         ctes.append("batches AS (SELECT DISTINCT pk, batch_id FROM {submissions})")
@@ -161,7 +163,7 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
             cases.append(f"CASE WHEN numbered = 0 THEN named_struct('code', 'b99b', 'record', {rec}) END")
         ctes.append(
             "sib_found AS (SELECT pk, f.code AS code, f.record AS record FROM sib "
-            f"LATERAL VIEW explode(array_compact(array({', '.join(cases)}))) t AS f)")
+            f"LATERAL VIEW explode(array({', '.join(cases)})) t AS f WHERE f IS NOT NULL)")
         parts.append("SELECT pk, code, record FROM sib_found")
     ctes.append("findings AS (" + " UNION ALL ".join(parts) + ")")
     if not label:

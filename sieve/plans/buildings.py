@@ -299,8 +299,10 @@ def _field_sql(col: str, filled: bool) -> str:
 
 
 def row_findings_sql(rules, params: RuleParams, filled: bool = False) -> str:
-    """One SQL expression giving, per row, the array of ``(code, record)``
-    findings of the given row rules (empty when the row is clean).  With
+    """One SQL expression giving, per row, an array with one ``(code,
+    record)`` entry per rule, NULL where the rule does not fire (callers drop
+    the NULLs after exploding, which keeps the projection in generated
+    code).  With
     ``filled``, NULL strings become '' and NULL or NaN measures 0 in the
     record, the form reviewers receive."""
     cases = []
@@ -310,7 +312,7 @@ def row_findings_sql(rules, params: RuleParams, filled: bool = False) -> str:
             f"CASE WHEN {r.predicate(params)} THEN named_struct('code', '{r.code}', "
             f"'record', to_json(named_struct({fields}))) END"
         )
-    return "array_compact(array(" + ", ".join(cases) + "))"
+    return "array(" + ", ".join(cases) + ")"
 
 
 def _suite(tables: Tables, params: RuleParams, codes, filled: bool, label: bool) -> DataFrame:

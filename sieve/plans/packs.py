@@ -98,7 +98,7 @@ def room_pack_sql(year: str, broadcast: bool) -> str:
 {doms},
 flagged AS (SELECT {hint}r.*, {flags} FROM r {joins}),
 row_found AS (SELECT pk, f.code AS code, f.severity AS severity, f.record AS record
-  FROM flagged LATERAL VIEW explode(array_compact(array({cases}))) t AS f),
+  FROM flagged LATERAL VIEW explode(array({cases})) t AS f WHERE f IS NOT NULL),
 dups AS (SELECT pk, {key}, count(1) AS n FROM r GROUP BY pk, {key} HAVING count(1) > 1),
 batches AS (SELECT DISTINCT pk, batch_id FROM {{submissions}}),
 bkeys AS (SELECT DISTINCT s.batch_id, trim(B_INST) AS bi, trim(B_YEAR) AS byr,
@@ -191,7 +191,7 @@ dom_inst AS (SELECT DISTINCT nullif(trim(I_ID), 'NULL') AS v FROM {{institutions
 flagged AS (SELECT {hint}parsed.*, dom_inst.v IS NOT NULL AS _inst_ok
   FROM parsed LEFT JOIN dom_inst ON parsed.C_INST = dom_inst.v),
 row_found AS (SELECT pk, f.code AS code, f.severity AS severity, f.record AS record
-  FROM flagged LATERAL VIEW explode(array_compact(array({cases}))) t AS f),
+  FROM flagged LATERAL VIEW explode(array({cases})) t AS f WHERE f IS NOT NULL),
 codes AS (SELECT DISTINCT nullif(trim(list_name), 'NULL') AS list_name,
     nullif(trim(code), 'NULL') AS code
   FROM {{code_lists}} WHERE nullif(trim(inactive), 'NULL') = 'N'
