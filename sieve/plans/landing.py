@@ -18,6 +18,7 @@ from sieve.sources.landing import (
     parquet_columns,
     profile_files,
     text_rows,
+    unquote,
 )
 from sieve.sources.tables import Tables
 
@@ -48,7 +49,8 @@ def load_kind(files: DataFrame, kind: str) -> DataFrame:
     rows = landing_rows(files, kind)
     typed = []
     for i, c in enumerate(cols, start=1):
-        cell = F.try_element_at(F.col("fields"), F.lit(i))
+        raw = F.try_element_at(F.col("fields"), F.lit(i))
+        cell = F.when(F.col("is_text"), unquote(raw)).otherwise(raw)
         kind_type = declared_type(kind, c)
         if kind_type == "float":
             cell = plain_double(cell).cast("float")

@@ -132,19 +132,23 @@ def _field_pattern(d: str) -> str:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """Fields of a delimited line; a field wrapped in double quotes may hold
-    the delimiter ('""' inside stands for one quote).  The line is read with
-    a delimiter in front, so every field is matched together with the
-    delimiter before it and no match is ever empty."""
+    """Raw fields of a delimited line, quotes still on: a field wrapped in
+    double quotes may hold the delimiter.  The line is read with a delimiter
+    in front, so every field is matched together with the delimiter before
+    it and no match is ever empty.  Use :func:`unquote` on each field."""
     out = None
     for d in DELIMITERS:
         fields = F.regexp_extract_all(F.concat(F.lit(d), line), F.lit(_field_pattern(d)), 1)
         out = F.when(delimiter == d, fields) if out is None else out.when(delimiter == d, fields)
-    unquote = F.transform(out, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(f))
-    return unquote
+    return out
+
+
+def unquote(field: Column) -> Column:
+    """A field's text: surrounding double quotes removed and '""' inside
+    read as one quote (a scalar expression, so it stays in generated code)."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(field)
 
 
 def text_rows(profiled: DataFrame) -> DataFrame:
