@@ -124,6 +124,8 @@ def connected_records(people: DataFrame, checkpoint: bool = True,
         labels = updated.select("rid", "label")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
     return recs.join(labels, "rid")
 
 

@@ -76,6 +76,13 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return best
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs_path = jvm.org.apache.hadoop.fs.Path(path)
+    return fs_path.getFileSystem(conf).exists(fs_path)
+
+
 def publish_outbox(outbox: DataFrame, publisher: Callable[[str, str], str],
                    acks_path: str) -> None:
     """Hand each message to ``publisher(key, message)`` from the executors
@@ -85,12 +92,9 @@ def publish_outbox(outbox: DataFrame, publisher: Callable[[str, str], str],
     spark = outbox.sparkSession
     keyed = outbox.withColumn(
         "message_key", F.concat_ws(":", "pk", "code", "chunk"))
-    try:
+    if _path_exists(spark, acks_path):
         done = spark.read.parquet(acks_path).select("message_key")
         keyed = keyed.join(done, "message_key", "left_anti")
-    except Exception as exc:  # no acknowledgements recorded yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
 
     def send(batches):
         import pandas as pd
