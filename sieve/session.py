@@ -31,8 +31,9 @@ def build_session(master: str | None = None, app_name: str = "sieve",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Stream state (one row per submission) lives in RocksDB on local
-        # disk rather than on the executor heap, so it can grow with the log.
+        # Stream state (one row per submission) lives in RocksDB rather than
+        # on the executor heap, so it can grow with the log; each micro-batch
+        # commits it to the stream's checkpoint folder.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
