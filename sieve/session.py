@@ -7,6 +7,7 @@ gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Checkpoint folders made for local sessions without the setting, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, app_name: str = "sieve",
                   shuffle_partitions: int | None = None,
@@ -47,21 +51,21 @@ def build_session(master: str | None = None, app_name: str = "sieve",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``.  A local-mode session without the
-    setting gets a new temporary folder (and the setting is recorded so every
-    job in the session uses the same one); any other session must set it.
+    Taken from ``spark.checkpoint.dir``.  A session on one machine without the
+    setting gets a new temporary folder, the same one for every job of its
+    Spark context; any other session must set it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(context.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", context.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster"
             )
         root = tempfile.mkdtemp(prefix="sieve-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[context.applicationId] = root
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
