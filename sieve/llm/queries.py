@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from sieve.llm.mixing import mix_sources
 from sieve.llm.packing import pack_pieces
+from sieve.llm.token_store import read_token_store, write_token_store
 from sieve.llm.tokens import token_pieces, tokenizer_path
 from sieve.llm.url_rules import judge_urls
+from sieve.session import scratch_path
 from sieve.sources.tables import Tables
 
 # Tokens of a training sequence, and the id that ends a document in it.
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END = 0
 
+# The id that ends a document in the token store.
+STORE_END = 2
+
 # Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -44,6 +49,15 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return pack_pieces(digests, SEQUENCE_TOKENS)
 
 
+def store_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents to a token store, and read back where each lies
+    and a checksum of its ids."""
+    path = scratch_path(spark, "tokens")
+    write_token_store(Tables(spark, root).documents, path, tokenizer_path(), STORE_END)
+    return read_token_store(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def source_weights(docs: DataFrame) -> DataFrame:
     """Weights 5, 2, 1, repeating, for the sources by code point, NULL last."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
