@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sieve.llm.mixing import mix_sources
 from sieve.llm.packing import pack_pieces
+from sieve.llm.text_join import join_similar_texts
 from sieve.llm.token_store import read_token_store, write_token_store
 from sieve.llm.tokens import token_pieces, tokenizer_path
 from sieve.llm.url_rules import judge_urls
@@ -72,3 +73,9 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     mixed = mix_sources(docs.select("doc_id", "text", "source"), source_weights(docs), MAX_EPOCHS)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies among all documents: how many each is linked with, and the
+    class it belongs to."""
+    return join_similar_texts(Tables(spark, root).documents).drop("text_key")
