@@ -32,9 +32,11 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 class WordEncoder(dict):
     """Ids of words, computed once each.
 
-    For vocabularies that never join characters across white space (the
-    pre-tokenizer drops it), the ids of a text are those of its words one
-    after the other, so a text costs one dictionary look-up a word.
+    For vocabularies of lower-case words that never join letters with other
+    characters or across white space, the ids of a text are those of its
+    words one after the other, and those of a word are the ids of its letters
+    and of the punctuation after them.  So a text costs one dictionary look-up
+    a word, and only new runs of letters are tokenised.
     """
 
     def __init__(self, path: str):
@@ -42,7 +44,16 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
+        letters = word.rstrip(".,;:!?")
+        lower = letters.lower()
+        if letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
+        elif lower != word and lower.isalpha() and "\u03a3" not in word:  # capital sigma has two lower forms
+            ids = self[lower]
+        elif word.isascii() and word.isalpha():  # nothing left to normalise
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], ID).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
