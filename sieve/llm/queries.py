@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sieve.llm.mixing import mix_sources
 from sieve.llm.packing import pack_pieces
+from sieve.llm.passages import shared_passages
 from sieve.llm.text_join import join_similar_texts
 from sieve.llm.token_store import read_token_store, write_token_store
 from sieve.llm.tokens import token_pieces, tokenizer_path
@@ -79,3 +80,8 @@ def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near copies among all documents: how many each is linked with, and the
     class it belongs to."""
     return join_similar_texts(Tables(spark, root).documents).drop("text_key")
+
+
+def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold passages of others, and which copy stays."""
+    return shared_passages(Tables(spark, root).documents).drop("text_key")
