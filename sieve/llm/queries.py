@@ -3,10 +3,12 @@ folder that holds the tables, and returns one row per record it judged."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sieve.llm import toxicity
 from sieve.llm.mixing import mix_sources
+from sieve.llm.neighbours import near_duplicate_vectors
 from sieve.llm.packing import pack_pieces
 from sieve.llm.passages import shared_passages
 from sieve.llm.text_join import join_similar_texts
@@ -27,6 +29,9 @@ STORE_END = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
+# Of so many documents, one is kept from learning, by a checksum of its key.
+TOXICITY_FOLDS = 5
+
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -85,3 +90,23 @@ def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold passages of others, and which copy stays."""
     return shared_passages(Tables(spark, root).documents).drop("text_key")
+
+
+def link_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies among all embeddings."""
+    return near_duplicate_vectors(Tables(spark, root).embeddings)
+
+
+def fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its key as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, by what the labels of the folds
+    other than 0 teach."""
+    t = Tables(spark, root)
+    model = toxicity.train(t.documents, t.labels.where(fold(TOXICITY_FOLDS) != 0))
+    return toxicity.score(t.documents.select("doc_id", "text"), model).select(
+        "doc_id", (fold(TOXICITY_FOLDS) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
