@@ -11,6 +11,7 @@ from sieve.llm.mixing import mix_sources
 from sieve.llm.neighbours import near_duplicate_vectors
 from sieve.llm.packing import pack_pieces
 from sieve.llm.passages import shared_passages
+from sieve.llm.quality import learn_rules, text_statistics, verdict
 from sieve.llm.text_join import join_similar_texts
 from sieve.llm.token_store import read_token_store, write_token_store
 from sieve.llm.tokens import token_pieces, tokenizer_path
@@ -110,3 +111,16 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(t.documents.select("doc_id", "text"), model).select(
         "doc_id", (fold(TOXICITY_FOLDS) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counted statistics of every text, whether fixed limits reject it, and
+    whether it stays by rules learnt from the quality labels."""
+    t = Tables(spark, root)
+    found = text_statistics(t.documents.select("doc_id", "text")).withColumn("base_failed", (
+        F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    labelled = found.where(~F.col("base_failed")).join(t.labels.select("doc_id", "quality"), "doc_id")
+    rules = learn_rules(labelled, "quality")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed",
+                        (~F.col("base_failed") & verdict(rules)).alias("kept"))
