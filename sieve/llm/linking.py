@@ -13,6 +13,25 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1000
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes as the given ones, one a node at most:
+    each node but the smallest of its component with that smallest."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        least = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], least)
+        np.minimum.at(new, label[b], least)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    others = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[label[others]], nodes[others]
+
+
 def _smallest_linked(linked: np.ndarray) -> np.ndarray:
     """Per row of a symmetric matrix, the first row of its component."""
     label = np.arange(len(linked))

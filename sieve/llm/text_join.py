@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sieve.llm.linking import link_within_groups
+from sieve.llm.linking import link_within_groups, stars
 from sieve.llm.words import WORDS, mix, shingles
 from sieve.operators.components import connected_components
 from sieve.session import scratch_path
@@ -121,10 +121,8 @@ def _near(batches: Iterable[pa.RecordBatch], least: float,
                 a.append(np.full(len(linked), rows[left[0]]))
                 b.append(linked)
                 left = left[1:][own[left[1:] - begin] < around]
-        links = np.stack([np.concatenate(a), np.concatenate(b)], 1)
-        links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])],
-                                         names=["a", "b"])
+        a, b = stars(np.concatenate(a), np.concatenate(b))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
