@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.llm import toxicity
+from sieve.llm import language_model, toxicity
 from sieve.llm.mixing import mix_sources
 from sieve.llm.neighbours import near_duplicate_vectors
 from sieve.llm.packing import pack_pieces
@@ -32,6 +32,7 @@ MAX_EPOCHS = 3
 
 # Of so many documents, one is kept from learning, by a checksum of its key.
 TOXICITY_FOLDS = 5
+LANGUAGE_FOLDS = 10
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -124,3 +125,13 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                         "n_repeat_words", "base_failed",
                         (~F.col("base_failed") & verdict(rules)).alias("kept"))
+
+
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every text is, by a model of the folds other than 0."""
+    docs = Tables(spark, root).documents.select("doc_id", "text")
+    held_out = fold(LANGUAGE_FOLDS) == 0
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

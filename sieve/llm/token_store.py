@@ -32,7 +32,7 @@ BLOCK_TOKENS = 1 << 20
 
 # A pair is replaced if it occurs this often, and a pass takes this many pairs.
 MIN_COUNT = 8
-PAIRS_A_PASS = 2048
+PAIRS_A_PASS = 8192
 MAX_RULES = 16_000
 
 _HASH = np.uint64(0x9E3779B97F4A7C15)
@@ -152,7 +152,6 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part = encoder(vocabulary), TaskContext.get().partitionId()
-        end = np.array([end_id], ID).tobytes()
         number = start = held = 0
         keys, texts = [], []
 
@@ -174,8 +173,7 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int,
                 ("doc_symbols", pa.binary()), ("rules", pa.binary()),
                 ("rule_tokens", pa.binary()), ("first_rule", pa.int64()),
                 ("wide", pa.bool_()), ("symbols", pa.binary())])
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = words.encode(value) + end
+            for name, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1), end_id)):
                 keys.append(name)
                 texts.append(ids)
                 held += len(ids) // ID.itemsize

@@ -8,17 +8,29 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-# Words a worker remembers the ids of before it starts afresh (about 200 MB).
-MEMO_WORDS = 600_000
+# A worker remembers the ids of this many new words, and of as many before them
+# (about 200 MB in all).
+MEMO_WORDS = 500_000
+
+# Bytes of text encoded together.
+STEP_BYTES = 4_000_000
+
+# How byte-level vocabularies write bytes: printable Latin-1 characters stand for
+# themselves, all others for the characters from 256 on, in order.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -30,40 +42,90 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 
 class WordEncoder(dict):
-    """Ids of words, computed once each.
+    """Ids of runs of lower-case letters and of other parts of words, computed
+    once each.
 
     For vocabularies of lower-case words that never join letters with other
     characters or across white space, the ids of a text are those of its
     words one after the other, and those of a word are the ids of its letters
-    and of the punctuation after them.  So a text costs one dictionary look-up
-    a word, and only new runs of letters are tokenised.
+    and of the punctuation after them.  So only new runs of letters are
+    tokenised.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(".,;:!?")
-        lower = letters.lower()
-        if letters != word and letters.isalpha():
-            ids = self[letters] + self[word[len(letters):]]
-        elif lower != word and lower.isalpha() and "\u03a3" not in word:  # capital sigma has two lower forms
-            ids = self[lower]
-        elif word.isascii() and word.isalpha():  # nothing left to normalise
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], ID).tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
-        if len(word) <= 64:
-            self[word] = ids
+        self.by_letters = all(self._letters(w) == self._whole(w) for w in ("word", "größe", "été"))
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of lower-case letters, straight from the merge rules."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        ids = [t.id for t in self.tokenizer.model.tokenize(word)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            plain = self.by_letters and part.isalpha() and part == part.lower()
+            ids = self._letters(part) if plain and is_normalized("NFC", part) else self._whole(part)
+        if len(part) <= 64:
+            self[part] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
+    def _ids_of_words(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct words, each looked up as letters and a tail."""
+        letters = pc.utf8_rtrim(words, ".,;:!?#*$%&()-")
+        lower = pc.utf8_lower(letters)
+        # Capital sigma has two lower forms, and the dotted capital I a long one.
+        plain = pc.and_not(pc.and_(pc.utf8_is_alpha(letters), pc.utf8_is_alpha(lower)),
+                           pc.match_substring_regex(words, "[\u03a3\u0130]"))
+        heads = pc.if_else(plain, lower, words).to_pylist()
+        found = [self[w] for w in heads]
+        tailed = np.flatnonzero(pc.and_(plain, pc.not_equal(letters, words)).to_numpy(
+            zero_copy_only=False))
+        sizes = pc.utf8_length(letters).to_numpy()
+        for i, word in zip(tailed.tolist(), words.take(pa.array(tailed)).to_pylist()):
+            found[i] += self[word[sizes[i]:]]
+        return found
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
+        """The ids of each text, with ``end_id`` after them.
+
+        Arrow splits the texts and finds their distinct words, a few thousand
+        texts at a time; only those are looked up one by one.
+        """
+        texts = pc.fill_null(texts, "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype="int64")
+        first = 0
+        while first < len(texts):
+            reach = (ends[first - 1] if first else 0) + STEP_BYTES
+            last = max(first + 1, int(np.searchsorted(ends, reach)))
+            yield from self._encode(texts.slice(first, last - first), end_id)
+            first = last
+
+    def _encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         if len(self) > MEMO_WORDS:
+            self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        found = self._ids_of_words(words.dictionary)
+        sizes = np.fromiter(map(len, found), "int64", len(found)) // ID.itemsize
+        begins = np.cumsum(sizes) - sizes
+        word = words.indices.to_numpy()
+        held = sizes[word]
+        upto = np.concatenate(([0], np.cumsum(held)))
+        ids = np.frombuffer(b"".join(found), ID)[
+            np.repeat(begins[word] - upto[:-1], held) + np.arange(upto[-1])]
+        ends = upto[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
+        whole = np.insert(ids, ends, end_id).astype(ID, copy=False).tobytes()
+        cuts = [0, *((ends + np.arange(1, len(ends) + 1)) * ID.itemsize).tolist()]
+        return (whole[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 def encoder(path: str) -> WordEncoder:
@@ -85,14 +147,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     """
     key_type = docs.schema[key].dataType.simpleString()
     step = capacity * ID.itemsize
-    end = np.array([end_id], ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
         for batch in batches:
             rows, piece, ids = [], [], []
-            for row, value in enumerate(batch.column(1).to_pylist()):
-                whole = words.encode(value) + end
+            for row, whole in enumerate(words.encode(batch.column(1), end_id)):
                 for k, at in enumerate(range(0, len(whole), step)):
                     rows.append(row)
                     piece.append(k)
