@@ -133,12 +133,13 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
     Returns per row of ``docs``: the key, ``text_key`` (a hash of key and
     text), ``n_links`` (other documents it is linked with, copies counted),
     ``class_id`` (the smallest key that a chain of links reaches, its own
-    included) and ``kept`` (whether its key is the class's).
+    included) and ``kept`` (true for one document of each class, the one that
+    names it).
 
     Texts of fewer words than ``length`` are one shingle, so they link with
     equal ones only.  NULL and empty texts link with nothing and are their own
     class.  Rows equal in key and text are one document.  Rows with a NULL key
-    take part; their class has a NULL name if all its keys are NULL.
+    take part; their class has a NULL name only if all its keys are NULL.
 
     How it works: documents with the same shingles are one set.  In every run
     a set follows paths of sampled shingles (see :func:`descend`); sets that
@@ -175,7 +176,8 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
                      "sketch binary, paths array<bigint>").write.parquet(path)
     seen = spark.read.parquet(path)
     sets = seen.where("size > 0").groupBy("size", "content").agg(
-        F.min("row").alias("first"), F.min("name").alias("least"),
+        F.min("row").alias("first"),
+        F.min(F.struct(F.col("name").isNull(), "name", "row")).alias("least"),
         F.count_distinct("row").alias("copies")).checkpoint()
 
     paths = seen.join(sets.select(F.col("first").alias("row")).distinct(), "row").select(
@@ -239,12 +241,22 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
         counted, F.col("first") == F.col("row"), "left").select(
         "size", "content", "least", "copies", F.coalesce("component", "first").alias("class"),
         F.coalesce("links", F.lit(0)).alias("links"))
-    names = result.groupBy("class").agg(F.min("least").alias("class_id"))
-    result = result.join(names, "class").select("size", "content", "class_id", (
+    heads = result.groupBy("class").agg(F.min("least").alias("head"))
+    result = result.join(heads, "class").select("size", "content", "head", (
         F.col("links") + F.col("copies") - 1).alias("n_links"))
     return seen.select("name", "row", "size", "content").join(
         result, ["size", "content"], "left").select(
         F.col("name").alias(key), F.col("row").alias("text_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("name")).alias("class_id")
-    ).withColumn("kept", F.col(key).eqNullSafe(F.col("class_id")))
+        F.when(F.col("size") > 0, F.col("head.name")).otherwise(F.col("name")).alias("class_id"),
+        ((F.col("size") == 0) | (F.col("head.row") == F.col("row"))).alias("kept"))
+
+
+def drop_similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                       **options) -> DataFrame:
+    """The rows of ``docs``, with one document of each class of
+    :func:`join_similar_texts`; rows equal in key and text are one document."""
+    kept = join_similar_texts(docs, key=key, text=text, **options).where("kept").select(
+        F.col("text_key").alias("__row")).distinct()
+    rows = docs.withColumn("__row", F.xxhash64(F.col(key), F.col(text)))
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
