@@ -21,9 +21,11 @@ NETWORK_WORDS = 4096
 COMMON_WORDS = 1 << 18
 
 # Words of each text that one pass of training reads, from a place chosen by a
-# hash, and texts that one task trains on before the weights are averaged.
+# hash, texts that one task trains on before the weights are averaged, and how
+# often the first shard is read before the others follow.
 TEXT_WORDS = 2 * recurrent.WINDOW
 SHARD_TEXTS = 20_000
+FIRST_PASSES = 4
 
 # Every word, seen or not, counts as seen this much more often.
 PRIOR = 0.1
@@ -61,11 +63,16 @@ class LanguageModel:
         at[at == len(self.words)] = 0
         return at, self.words[at] == seen if len(self.words) else np.zeros(len(seen), bool)
 
+    @property
+    def outside(self) -> int:
+        """The number that stands for all words without one."""
+        return len(self.weights["words"]) - 2
+
     def numbers(self, seen: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.full(len(seen), NETWORK_WORDS, "int32")
+            return np.full(len(seen), self.outside, "int32")
         at, known = self.common(seen)
-        return np.where(known, self.number[at], NETWORK_WORDS).astype("int32")
+        return np.where(known, self.number[at], self.outside).astype("int32")
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
@@ -92,28 +99,29 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
+def train(docs: DataFrame, text: str = "text", network_words: int = NETWORK_WORDS,
+          common_words: int = COMMON_WORDS, seed: int = 0) -> LanguageModel:
     """Learn from all rows of ``docs``; a NULL text is an empty one.
 
     All words of all texts are counted.  The network starts from these counts,
-    learns from one shard of texts, and then from all shards at once, whose
-    weights are averaged; every text gives a run of words.  Only sums, the most
+    learns from one shard of texts in a few passes, and then from all shards at
+    once, whose weights are averaged; every text gives a run of words.  Only sums, the most
     common words and the averaged weights come to the driver.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "words")
     count_words(docs, text).write.parquet(path)
     counted = spark.read.schema("word bigint, n bigint").parquet(path)
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = counted.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
     words, counts = top["word"].to_numpy("int64").view("uint64"), top["n"].to_numpy("int64")
-    own = np.zeros(NETWORK_WORDS)
-    own[:len(counts)] = counts[:NETWORK_WORDS]
+    own = np.zeros(network_words)
+    own[:len(counts)] = counts[:network_words]
     rest = n_tokens - int(own.sum())
     order = np.argsort(words)
     model = LanguageModel(
         recurrent.start_weights(own, rest, seed), words[order], counts[order],
-        np.minimum(order, NETWORK_WORDS).astype("int32"), n_tokens, n_words, rest,
-        max(0, n_words - NETWORK_WORDS), path)
+        np.minimum(order, network_words).astype("int32"), n_tokens, n_words, rest,
+        max(0, n_words - network_words), path)
     shared = spark.sparkContext.broadcast(model)
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,16 +139,16 @@ def train(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
     sampled = docs.select(F.col(text).cast("string")).mapInArrow(runs, "run binary").checkpoint()
     shards = max(1, round(sampled.count() / SHARD_TEXTS))
     dealt = sampled.withColumn("shard", F.pmod(F.xxhash64("run", F.lit(seed)), F.lit(shards)))
-    for texts in (dealt.where("shard = 0"), dealt):
-        weights = _average(texts, model.weights, shards if texts is dealt else 1)
-        if weights is not None:
-            model.weights = weights
+    model.weights = _average(dealt.where("shard = 0"), model.weights, 1, FIRST_PASSES)
+    model.weights = _average(dealt, model.weights, shards, 1)
     return model
 
 
-def _average(dealt: DataFrame, start: recurrent.Weights, shards: int) -> recurrent.Weights | None:
+def _average(dealt: DataFrame, start: recurrent.Weights, shards: int,
+             passes: int) -> recurrent.Weights:
     """The mean of the weights that the shards arrive at, added up in groups
-    first, so that the driver gets about the square root of their number."""
+    first, so that the driver gets about the square root of their number.
+    Without texts, the weights stay."""
     shared = dealt.sparkSession.sparkContext.broadcast(start)
     groups = int(np.ceil(np.sqrt(shards)))
 
@@ -151,7 +159,8 @@ def _average(dealt: DataFrame, start: recurrent.Weights, shards: int) -> recurre
         texts = np.frombuffer(b"".join(sorted(rows["run"])), "int32").reshape(len(rows), -1)
         texts = texts[np.random.default_rng(0).permutation(len(texts))]
         return pd.DataFrame({"part": [int(rows["shard"].iat[0]) % groups], "n": [len(rows)],
-                             "sum": [(flat(recurrent.fit(shared.value, texts)) * len(rows)).tobytes()]})
+                             "sum": [(flat(recurrent.fit(shared.value, texts, passes))
+                                      * len(rows)).tobytes()]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, "float64") for x in rows["sum"])
@@ -160,7 +169,7 @@ def _average(dealt: DataFrame, start: recurrent.Weights, shards: int) -> recurre
     found = dealt.groupBy("shard").applyInPandas(fit, "part int, n bigint, sum binary").groupBy(
         "part").applyInPandas(add, "n bigint, sum binary").collect()
     if not found:
-        return None
+        return start
     mean = sum(np.frombuffer(r["sum"], "float64") for r in found) / sum(r["n"] for r in found)
     out, at = {}, 0
     for name, x in start.items():
@@ -205,7 +214,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
                 logs = log_counts[at[common]] if len(m.words) else np.zeros(0)
                 known.append(int(common.sum()))
                 sums.append(float(logs.sum()) - len(one) * base)
-                outside = number == NETWORK_WORDS
+                outside = number == m.outside
                 rest_sums.append(float(logs[outside[common]].sum()) - int(outside.sum()) * rest)
                 rare.append(one[~common].view("int64"))
                 group.append(number)

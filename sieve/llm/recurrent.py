@@ -134,15 +134,16 @@ def gradients(w: Weights, seen: np.ndarray, target: np.ndarray,
     return g, h, float(loss) / n
 
 
-def fit(w: Weights, texts: np.ndarray, batch: int = 64, rate: float = 0.01) -> Weights:
-    """Go once over ``texts`` (rows of word numbers, -1 after the end) by
-    truncated backpropagation: windows follow each other with their state."""
+def fit(w: Weights, texts: np.ndarray, passes: int = 1, batch: int = 64,
+        rate: float = 0.01) -> Weights:
+    """Go over ``texts`` (rows of word numbers, -1 after the end) by truncated
+    backpropagation: windows follow each other with their state."""
     w = {k: v.copy() for k, v in w.items()}
-    mean, square, turn = ({k: np.zeros_like(v) for k, v in w.items()} for _ in (0, 1)), None, 0
-    mean, square = mean
+    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    turn = 0
     first = np.full((len(texts), 1), len(w["words"]) - 1, texts.dtype)
     seen = np.concatenate([first, np.maximum(texts[:, :-1], 0)], 1)
-    for at in range(0, len(texts), batch):
+    for at in [*range(0, len(texts), batch)] * passes:
         h = np.zeros((len(texts[at:at + batch]), HIDDEN), "float32")
         for t in range(0, texts.shape[1], WINDOW):
             target = texts[at:at + batch, t:t + WINDOW].T
