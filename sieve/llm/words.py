@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh64_intdigest
 
-# Words a worker remembers the hash of before it starts afresh (about 120 MB).
-MEMO_WORDS = 600_000
+# Words a worker remembers the hash of before it starts afresh (about 60 MB).
+MEMO_WORDS = 300_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xD6E8FEB86659FD93)

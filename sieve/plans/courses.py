@@ -204,12 +204,12 @@ def courses_invalid_delivery_method(spark: SparkSession, root: str) -> DataFrame
 def courses_credit_range_inverted(spark: SparkSession, root: str) -> DataFrame:
     """Course rows whose minimum credit exceeds their maximum credit."""
     c = clean_courses(Tables(spark, root).courses).select(
-        "pk", *SECTION,
-        plain_decimal("C_MIN_CREDIT", 9, 2).alias("min_credit"),
-        plain_decimal("C_MAX_CREDIT", 9, 2).alias("max_credit"),
-    )
-    return checks.check_where(c, ["pk", *SECTION, "min_credit", "max_credit"],
-                              "min_credit > max_credit")
+        "pk", *SECTION, plain_decimal("C_MIN_CREDIT").alias("low"),
+        plain_decimal("C_MAX_CREDIT").alias("high"))
+    # Compared as written; two decimals are enough to show.
+    found = checks.check_where(c, ["pk", *SECTION, "low", "high"], "low > high")
+    return found.select("pk", *SECTION, F.col("low").try_cast("decimal(9,2)").alias("min_credit"),
+                        F.col("high").try_cast("decimal(9,2)").alias("max_credit"))
 
 
 def duplicate_course_sections(spark: SparkSession, root: str) -> DataFrame:
@@ -244,5 +244,8 @@ def approx_distinct_profile(spark: SparkSession, root: str, rsd: float = 0.01) -
     cols = [c for c in courses.columns if c != "pk"]
     pairs = ", ".join(f"'{c}', CASE WHEN NOT {sql_blank(c)} THEN trim({c}) END" for c in cols)
     long = courses.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd=rsd).alias("approx_distinct"))
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).alias("approx_distinct"))

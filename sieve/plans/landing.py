@@ -5,12 +5,15 @@ uploaded Parquet files."""
 from __future__ import annotations
 
 import hashlib
-import os
+import posixpath
 
+import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import grouped_integer, path_segment, plain_double
+from sieve.session import checkpoint_root
 from sieve.sources.landing import (
     DECLARED,
     binary_rows,
@@ -37,10 +40,17 @@ def landing_rows(files: DataFrame, kind: str) -> DataFrame:
     kind (path segment 2)."""
     mine = files.where(path_segment(F.col("path"), 2) == kind)
     text = text_rows(profile_files(mine)).withColumn("is_text", F.lit(True))
-    binary = binary_rows(mine).withColumn("is_text", F.lit(False))
+    binary = binary_rows(mine).where("error IS NULL").drop("error").withColumn(
+        "is_text", F.lit(False))
     return text.unionByName(binary)
 
 
+def damaged_files(files: DataFrame) -> DataFrame:
+    """``(path, error)`` of workbooks and Parquet files that can't be decoded;
+    the loads leave them out."""
+    return binary_rows(files).where("error IS NOT NULL").select("path", "error")
+
+
 def load_kind(files: DataFrame, kind: str) -> DataFrame:
     """One typed row per data row of every file of a kind, taking columns by
     position; ``malformed`` marks text rows without exactly the declared
@@ -71,11 +81,14 @@ def schema_differences(files: DataFrame) -> DataFrame:
     declared schema of its kind: 'missing', 'extra', 'retyped', 'moved'.
     Names match case-insensitively; nullability and metadata are ignored."""
     spark = files.sparkSession
+    checkpoint_root(spark)
     declared = spark.createDataFrame(
         [(kind, i + 1, c, declared_type(kind, c)) for kind, cols in DECLARED.items()
          for i, c in enumerate(cols)],
         "kind string, expected_pos int, declared_name string, expected_type string")
-    actual = parquet_columns(files).withColumn("kind", path_segment(F.col("path"), 2))
+    # Read once: the footers are decoded from whole files.
+    actual = parquet_columns(files).where("error IS NULL").drop("error").withColumn(
+        "kind", path_segment(F.col("path"), 2)).checkpoint()
     kinds = actual.select("path", "kind").distinct()
     expected = kinds.join(F.broadcast(declared), "kind")
     a = actual.withColumn("_key", F.lower("column_name"))
@@ -114,24 +127,24 @@ def archive_manifest(files: DataFrame) -> DataFrame:
 
 def _write_files(archive_root: str, error_root: str):
     def write(batches):
-        import pandas as pd
-
         for pdf in batches:
             written = []
             for path, zone, content in zip(pdf["path"], pdf["zone"], pdf["content"]):
                 data = bytes(content)
-                target = os.path.join(archive_root if zone == "archive" else error_root, path)
-                digest = hashlib.sha256(data).hexdigest()
-                if os.path.exists(target):
-                    with open(target, "rb") as fh:
-                        if hashlib.sha256(fh.read()).hexdigest() == digest:
+                root = archive_root if zone == "archive" else error_root
+                store, folder = FileSystem.from_uri(root)
+                target = f"{folder.rstrip('/')}/{path}"
+                there = store.get_file_info(target)
+                if there.type == FileType.File and there.size == len(data):
+                    with store.open_input_stream(target) as stream:
+                        if stream.read() == data:
                             written.append((path, False))
                             continue
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                partial = f"{target}.partial-{digest[:12]}"
-                with open(partial, "wb") as fh:
-                    fh.write(data)
-                os.replace(partial, target)
+                store.create_dir(posixpath.dirname(target), recursive=True)
+                partial = f"{target}.partial-{hashlib.sha256(data).hexdigest()[:12]}"
+                with store.open_output_stream(partial) as stream:
+                    stream.write(data)
+                store.move(partial, target)
                 written.append((path, True))
             yield pd.DataFrame(written, columns=["path", "written"])
     return write
@@ -140,7 +153,8 @@ def _write_files(archive_root: str, error_root: str):
 def archive_files(files: DataFrame, archive_root: str, error_root: str) -> DataFrame:
     """Copy every file byte for byte under its zone root with the same
     relative path; a file already there with the same content is not written
-    again.  Runs on the executors (the roots must be a shared mount)."""
+    again.  Runs on the executors; the roots are absolute paths of a shared mount
+    or addresses of a store (``s3://``, ``gs://``, ``hdfs://``)."""
     fmt = file_format(F.col("content"), F.col("length"))
     zone = F.when(fmt.isin("empty", "unknown"), "error").otherwise("archive")
     return files.select("path", zone.alias("zone"), "content").mapInPandas(

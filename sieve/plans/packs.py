@@ -180,8 +180,8 @@ def course_pack_sql(year: str | None, broadcast: bool) -> str:
     code_hint = "/*+ BROADCAST(codes) */ " if broadcast else ""
     return f"""WITH c AS (SELECT pk, {cols} FROM {{courses}}),
 parsed AS (SELECT c.*,
-    CASE WHEN C_MIN_CREDIT RLIKE {decimal} THEN try_cast(C_MIN_CREDIT AS DECIMAL(9, 2)) END AS _min,
-    CASE WHEN C_MAX_CREDIT RLIKE {decimal} THEN try_cast(C_MAX_CREDIT AS DECIMAL(9, 2)) END AS _max,
+    CASE WHEN C_MIN_CREDIT RLIKE {decimal} THEN try_cast(C_MIN_CREDIT AS DECIMAL(38, 10)) END AS _min,
+    CASE WHEN C_MAX_CREDIT RLIKE {decimal} THEN try_cast(C_MAX_CREDIT AS DECIMAL(38, 10)) END AS _max,
     {_braces(sql_two_layout_date('C_START_DATE'))} AS _start,
     {_braces(sql_two_layout_date('C_END_DATE'))} AS _end,
     {sql_plain_integer('C_CLASS_SIZE')} AS _size
@@ -223,23 +223,29 @@ def course_findings(tables: Tables, year: str | None = None) -> DataFrame:
 
 def completeness(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULLs, blank strings and exact distinct non-NULL
-    values.  Rows are unpivoted to ``(column, value)`` in one projection;
+    values; zeros for an empty table.  Rows are unpivoted to ``(column, value)`` in one projection;
     NULLs and blanks are counted map-side and distinct values are
     de-duplicated per column by the shuffle, never collected."""
     items = []
     for f in df.schema.fields:
         c = f"`{f.name}`"
         blank = f"coalesce(trim({c}) = '', false)" if isinstance(f.dataType, T.StringType) else "false"
-        items.append(f"'{f.name}', CAST({c} AS STRING), {c} IS NULL, {blank}")
+        # Adding 0 makes -0.0 the same value as 0.0.
+        value = f"{c} + 0" if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c
+        items.append(f"'{f.name}', CAST({value} AS STRING), {c} IS NULL, {blank}")
     long = df.selectExpr(
         f"stack({len(df.columns)}, {', '.join(items)}) AS (column_name, value, is_null, is_blank)")
-    return long.groupBy("column_name").agg(
+    counts = ["n_rows", "n_null", "n_blank", "n_distinct"]
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("is_null").alias("n_null"),
         F.count_if("is_blank").alias("n_blank"),
         F.count_distinct("value").alias("n_distinct"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_null",
-             "n_blank", "n_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
 
 
 # Query entry points: each takes a session and the folder holding the tables.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import lookup_text, two_layout_date
+from sieve.operators.components import connected_components
 from sieve.session import checkpoint_root
 from sieve.sources.tables import Tables
 
@@ -73,66 +74,46 @@ def route(records: DataFrame, manifest: DataFrame, source_table: str = "person_r
 
 
 def normalised_people(records: DataFrame) -> DataFrame:
-    """Per record: trimmed lower-case names, parsed birth date and the SSN's
-    digits when there are exactly nine."""
+    """Per record: the SSN's digits when there are exactly nine, and, when all
+    three are known, trimmed lower-case names with the parsed birth date, as a
+    key of three parts and as text."""
     digits = F.regexp_replace(F.col("ssn"), r"[^0-9]", "")
     first = F.lower(F.trim("first_name"))
     last = F.lower(F.trim("last_name_surname"))
     dob = two_layout_date("date_of_birth")
-    name_key = F.when(
-        (first != "") & (last != "") & dob.isNotNull(),
-        F.concat_ws("|", last, first, F.date_format(dob, "yyyy-MM-dd")),
-    )
+    known = (first != "") & (last != "") & dob.isNotNull()
     return records.select(
         "pk",
         F.when(F.length(digits) == 9, digits).alias("ssn_key"),
-        name_key.alias("name_key"),
+        F.when(known, F.struct(last.alias("last"), first.alias("first"), dob.alias("dob")))
+        .alias("person"),
+        F.when(known, F.concat_ws("|", last, first, F.date_format(dob, "yyyy-MM-dd")))
+        .alias("name_key"),
     )
 
 
-def connected_records(people: DataFrame, checkpoint: bool = True,
-                      max_rounds: int = 100) -> DataFrame:
-    """Cluster label per record by label propagation over the bipartite
-    graph of records and their link keys (a valid SSN, a name key).
-
-    No pairs of records are ever formed: each round takes the smallest
-    record label per key (an aggregate, combined map-side, so a key shared by
-    millions of records is one row) and gives each record the smallest label
-    of its keys.  Rounds stop when no label changes; each round's labels are
-    checkpointed to the session's shared folder to cut the lineage."""
-    recs = people.withColumn("rid", F.monotonically_increasing_id())
-    if checkpoint:
-        recs = recs.checkpoint(eager=True)
-    edges = recs.select("rid", F.concat(F.lit("s:"), "ssn_key").alias("key")).where(
-        F.col("key").isNotNull()).unionByName(
-        recs.select("rid", F.concat(F.lit("n:"), "name_key").alias("key")).where(
-            F.col("key").isNotNull()))
-    if checkpoint:
-        edges = edges.checkpoint(eager=True)
-    labels = recs.select("rid", F.col("rid").alias("label"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "rid").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("rid").agg(F.min("kl").alias("kl"))
-        updated = labels.join(proposed, "rid", "left").select(
-            "rid", F.least("label", F.coalesce("kl", "label")).alias("label"),
-            (F.coalesce(F.col("kl"), F.col("label")) < F.col("label")).alias("changed"))
-        if checkpoint:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.cache()
-        moved = updated.where("changed").limit(1).count()
-        labels = updated.select("rid", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
-    return recs.join(labels, "rid")
-
-
-def clusters(records: DataFrame, checkpoint: bool = True) -> DataFrame:
+def connected_records(people: DataFrame) -> DataFrame:
+    """``people`` with a record number ``rid`` and the ``label`` of its cluster.
+
+    Records with the same SSN, or the same name and birth date, are linked with
+    the first of them, which is one row per record and key however many share
+    it.  Clusters are the connected components of these links."""
+    recs = people.withColumn("rid", F.monotonically_increasing_id()).checkpoint()
+    links = None
+    for key in ("ssn_key", "person"):
+        keyed = recs.where(F.col(key).isNotNull()).select("rid", F.col(key).alias("key"))
+        heads = keyed.groupBy("key").agg(F.min("rid").alias("head"))
+        own = keyed.join(heads, "key").select("rid", "head")
+        links = own if links is None else links.union(own)
+    found = connected_components(links, "rid", "head")
+    return recs.join(found.withColumnRenamed("node", "rid"), "rid", "left").withColumn(
+        "label", F.coalesce("component", "rid")).drop("component")
+
+
+def clusters(records: DataFrame) -> DataFrame:
     """One row per cluster of two or more records."""
-    labelled = connected_records(normalised_people(records), checkpoint)
-    return labelled.groupBy("label").agg(
+    checkpoint_root(records.sparkSession)
+    return connected_records(normalised_people(records)).groupBy("label").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("pk").alias("n_submissions"),
         F.count_distinct("ssn_key").alias("n_ssn"),
@@ -157,5 +138,4 @@ def person_di_split(spark: SparkSession, root: str) -> DataFrame:
 
 def person_match(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of person records that describe the same person."""
-    checkpoint_root(spark)
     return clusters(Tables(spark, root).person_records)

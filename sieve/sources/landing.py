@@ -39,10 +39,16 @@ DECLARED = {
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as one row (``binaryFile`` source)."""
+    """Every file under a folder as one row (``binaryFile`` source).  Paths start
+    with the folder's own name, so the segments that name kind, institution and
+    submission count the same wherever the folder lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = system.makeQualified(path).getParent().toString().rstrip("/") + "/"
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .load(folder).select("path", "modificationTime", "length", "content")
-            .withColumnRenamed("modificationTime", "modification_time"))
+            .load(folder).select(F.replace("path", F.lit(above), F.lit("")).alias("path"),
+                                 F.col("modificationTime").alias("modification_time"),
+                                 "length", "content"))
 
 
 def read_delimited(spark: SparkSession, paths, columns, sep: str = "|", header: bool = False,
@@ -79,8 +85,9 @@ def file_encoding(content: Column) -> Column:
 
 
 def decoded_text(content: Column, encoding: Column) -> Column:
-    """The file as text, byte-order mark removed."""
-    utf8 = F.regexp_replace(F.decode(content, "UTF-8"), "^\\x{FEFF}", "")
+    """The file as text, byte-order mark removed; a byte that is not UTF-8 in a
+    file marked as such reads as U+FFFD."""
+    utf8 = F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^\\x{FEFF}", "")
     return F.when(encoding == "iso-8859-1", F.decode(content, "ISO-8859-1")).otherwise(utf8)
 
 
@@ -126,14 +133,18 @@ def profile_files(files: DataFrame) -> DataFrame:
     return profiled.select("*", F.when(is_text, header).alias("has_header"))
 
 
+# Text in double quotes, with quotes inside doubled.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+
+
 def _field_pattern(d: str) -> str:
     q = re.escape(d)
-    return f'{q}("[^"]*(?:""[^"]*)*"|[^{q}"]*)'
+    return f'{q}({_QUOTED}(?={q}|\\z)|[^{q}]*)'
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
     """Raw fields of a delimited line, quotes still on: a field wrapped in
-    double quotes may hold the delimiter.  The line is read with a delimiter
+    double quotes may hold the delimiter, and any other quote is text.  The line is read with a delimiter
     in front, so every field is matched together with the delimiter before
     it and no match is ever empty.  Use :func:`unquote` on each field."""
     out = None
@@ -145,8 +156,9 @@ def split_fields(line: Column, delimiter: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text: surrounding double quotes removed and '""' inside
-    read as one quote (a scalar expression, so it stays in generated code)."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    read as one quote (a scalar expression, so it stays in generated code).
+    Quotes that don't wrap the whole field stay."""
+    quoted = field.startswith('"') & field.rlike(f"^{_QUOTED}\\z")
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
@@ -245,7 +257,7 @@ def parquet_rows(data: bytes) -> list[list[str | None]]:
     return [list(r) for r in zip(*cols)] if cols else []
 
 
-BINARY_ROWS_SCHEMA = "path string, row_no int, fields array<string>, raw string"
+BINARY_ROWS_SCHEMA = "path string, row_no int, fields array<string>, raw string, error string"
 
 
 def _decode_binary(batches):
@@ -253,14 +265,20 @@ def _decode_binary(batches):
         out = []
         for path, fmt, content in zip(pdf["path"], pdf["format"], pdf["content"]):
             data = bytes(content)
-            rows = workbook_rows(data)[1:] if fmt == "xlsx" else parquet_rows(data)
-            out += [(path, i + 1, r, None) for i, r in enumerate(rows)]
-        yield pd.DataFrame(out, columns=["path", "row_no", "fields", "raw"])
+            try:
+                rows = workbook_rows(data)[1:] if fmt == "xlsx" else parquet_rows(data)
+            except Exception as exc:  # whatever is damaged costs only its own file
+                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
+                continue
+            out += [(path, i + 1, r, None, None) for i, r in enumerate(rows)]
+        yield pd.DataFrame(out, columns=["path", "row_no", "fields", "raw", "error"]).astype(
+            {"row_no": "Int32"})
 
 
 def binary_rows(files: DataFrame) -> DataFrame:
-    """``(path, row_no, fields, raw)`` for workbook and Parquet files, decoded
-    file by file on the executors."""
+    """``(path, row_no, fields, raw, error)`` for workbook and Parquet files,
+    decoded file by file on the executors.  A damaged file is one row with its
+    ``error`` and no row number."""
     fmt = file_format(F.col("content"), F.col("length"))
     return files.select("path", fmt.alias("format"), "content").where(
         F.col("format").isin("xlsx", "parquet")).mapInPandas(_decode_binary, BINARY_ROWS_SCHEMA)
@@ -285,7 +303,8 @@ def _arrow_sql_type(t) -> str:
     return str(t)
 
 
-PARQUET_COLUMNS_SCHEMA = "path string, actual_pos int, column_name string, actual_type string"
+PARQUET_COLUMNS_SCHEMA = ("path string, actual_pos int, column_name string, actual_type string, "
+                          "error string")
 
 
 def _parquet_columns(batches):
@@ -294,14 +313,21 @@ def _parquet_columns(batches):
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            schema = pq.read_schema(io.BytesIO(bytes(content)))
-            out += [(path, i + 1, f.name, _arrow_sql_type(f.type)) for i, f in enumerate(schema)]
-        yield pd.DataFrame(out, columns=["path", "actual_pos", "column_name", "actual_type"])
+            try:
+                schema = pq.read_schema(io.BytesIO(bytes(content)))
+            except Exception as exc:  # whatever is damaged costs only its own file
+                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
+                continue
+            out += [(path, i + 1, f.name, _arrow_sql_type(f.type), None)
+                    for i, f in enumerate(schema)]
+        yield pd.DataFrame(out, columns=["path", "actual_pos", "column_name", "actual_type",
+                                         "error"]).astype({"actual_pos": "Int32"})
 
 
 def parquet_columns(files: DataFrame) -> DataFrame:
-    """``(path, actual_pos, column_name, actual_type)`` of every column of
-    every Parquet file, read from the file footers on the executors."""
+    """``(path, actual_pos, column_name, actual_type, error)`` of every column of
+    every Parquet file, read from the file footers on the executors.  A damaged
+    file is one row with its ``error`` only."""
     fmt = file_format(F.col("content"), F.col("length"))
     return files.where(fmt == "parquet").select("path", "content").mapInPandas(
         _parquet_columns, PARQUET_COLUMNS_SCHEMA)

@@ -84,3 +84,18 @@ def test_sanitised_name_collision_fails(spark):
         "source_table string, position int, column_name string, mpi_output string, di_output string")
     with pytest.raises(ValueError):
         persons.manifest_routes(manifest, "t", ["a_b"])
+
+
+PERSON = "pk bigint, first_name string, last_name_surname string, date_of_birth string, ssn string"
+
+
+def test_long_chain_is_one_cluster(spark):
+    # Record i shares its SSN with one neighbour and its name with the other.
+    rows = [(i, f"f{(i + 1) // 2}", "x", "2000-01-01", f"{900000000 + i // 2}") for i in range(1000)]
+    got = persons.clusters(spark.createDataFrame(rows, PERSON)).collect()
+    assert [(r["n_records"], r["n_ssn"]) for r in got] == [(1000, 500)]
+
+
+def test_names_with_a_bar_stay_apart(spark):
+    rows = [(1, "c", "a|b", "2000-01-01", None), (2, "b|c", "a", "2000-01-01", None)]
+    assert persons.clusters(spark.createDataFrame(rows, PERSON)).count() == 0
