@@ -1,12 +1,11 @@
-"""Room and course rule packs, and the column completeness profile.
-
-The rule catalog lists room ('r') and course ('c', 'sc') codes, but no
-predicates survive for them.  These packs therefore define their own named
-checks over the room and course columns, each with a stated severity, and
-report them in the same findings shape as the building pack:
-``(pk, code, severity, record)``.  Each pack runs its row checks in one
-projection over a single scan (an array of findings per row, exploded), and
-adds its grouped and sibling checks as separate aggregates or joins.
+"""Plausibility checks of rooms and courses, and the column completeness profile.
+
+Besides the coded rules, these checks look for values that can't be right: dates
+that don't exist, areas below zero, courses that end before they start.  Each has
+a name and a severity of its own, and reports findings in the shape of the coded
+rules: ``(pk, code, severity, record)``.  Row checks run in one projection (an
+array of findings per row, exploded); grouped and sibling checks are separate
+aggregates or joins.
 """
 
 from __future__ import annotations
@@ -250,12 +249,12 @@ def completeness(df: DataFrame, table_name: str) -> DataFrame:
 
 # Query entry points: each takes a session and the folder holding the tables.
 
-def validate_room_batch(spark: SparkSession, root: str) -> DataFrame:
+def room_plausibility(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the room pack over all rooms submissions."""
     return room_findings(Tables(spark, root))
 
 
-def validate_course_batch(spark: SparkSession, root: str) -> DataFrame:
+def course_plausibility(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the course pack over all course submissions."""
     return course_findings(Tables(spark, root))
 

@@ -12,6 +12,8 @@ from sieve.plans import (
     production,
     reports,
     rooms,
+    rule_packs,
+    schedule,
     submissions,
 )
 from sieve.streaming import arrival, decisions, uploads
@@ -91,8 +93,14 @@ QUERIES = {
     "load_landing_rooms": landing.load_landing_rooms,
     "archive_raw_files": landing.archive_raw_files,
     "check_schema": landing.check_schema,
-    "validate_room_batch": packs.validate_room_batch,
-    "validate_course_batch": packs.validate_course_batch,
+    "validate_room_batch": rule_packs.validate_room_batch,
+    "validate_course_batch": rule_packs.validate_course_batch,
+    "room_rule_codes": rule_packs.room_rule_codes,
+    "course_rule_codes": rule_packs.course_rule_codes,
+    "room_plausibility": packs.room_plausibility,
+    "course_plausibility": packs.course_plausibility,
+    "rooms_over_capacity": schedule.rooms_over_capacity,
+    "room_utilization": schedule.room_utilization,
     "column_profile": packs.column_profile,
     "ingest_on_arrival": arrival.ingest_on_arrival,
     "daily_uploads_stream": uploads.daily_uploads_stream,
