@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.functions import lookup_text, two_layout_date
@@ -73,8 +73,8 @@ def route(records: DataFrame, manifest: DataFrame, source_table: str = "person_r
     return records.select(row_key, *mpi_cols), records.select(row_key, *di_cols)
 
 
-def normalised_people(records: DataFrame) -> DataFrame:
-    """Per record: the SSN's digits when there are exactly nine, and, when all
+def normalised_people(records: DataFrame, *kept: str) -> DataFrame:
+    """Per record: the columns ``kept`` (default: pk), the SSN's digits when there are exactly nine, and, when all
     three are known, trimmed lower-case names with the parsed birth date, as a
     key of three parts and as text."""
     digits = F.regexp_replace(F.col("ssn"), r"[^0-9]", "")
@@ -83,7 +83,7 @@ def normalised_people(records: DataFrame) -> DataFrame:
     dob = two_layout_date("date_of_birth")
     known = (first != "") & (last != "") & dob.isNotNull()
     return records.select(
-        "pk",
+        *(kept or ("pk",)),
         F.when(F.length(digits) == 9, digits).alias("ssn_key"),
         F.when(known, F.struct(last.alias("last"), first.alias("first"), dob.alias("dob")))
         .alias("person"),
@@ -122,8 +122,46 @@ def clusters(records: DataFrame) -> DataFrame:
     ).where(F.col("n_records") >= 2).drop("label")
 
 
+def created_and_matched(records: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per submission: its records, the persons among them, and how many of
+    these no earlier submission had (created) or had (matched).
+
+    Persons are the clusters over all records, single ones included, so what a
+    later record links is one person from the start.  Submissions go by their
+    first upload, those missing from the log last."""
+    checkpoint_root(records.sparkSession)
+    uploaded = submissions.groupBy("pk").agg(F.min("uploaded_at").alias("at"))
+    found = connected_records(normalised_people(records)).groupBy("pk", "label").agg(
+        F.count(F.lit(1)).alias("n")).join(uploaded, "pk", "left").withColumn(
+        "turn", F.struct(F.col("at").isNull().alias("unknown"), "at", "pk"))
+    first = found.groupBy("label").agg(F.min("turn").alias("first"))
+    created = F.count_if(F.col("first.pk") == F.col("pk"))
+    persons = F.count(F.lit(1))
+    return found.join(first, "label").groupBy("pk").agg(
+        F.sum("n").alias("n_records"), persons.alias("n_persons"), created.alias("n_created"),
+        (persons - created).alias("n_matched"))
+
+
+def person_ids(records: DataFrame) -> DataFrame:
+    """``records`` with ``person_id``.  The id comes from the person's records
+    alone (equal ones are numbered), so a rerun keeps every id."""
+    checkpoint_root(records.sparkSession)
+    text = F.sha2(F.to_json(F.struct(*sorted(records.columns)), {"ignoreNullFields": "false"}), 256)
+    keyed = connected_records(normalised_people(records, *records.columns)).withColumn("text", text)
+    copy = F.row_number().over(Window.partitionBy("text").orderBy("rid"))
+    ids = keyed.withColumn("own", F.sha2(F.concat_ws("#", "text", copy), 256))
+    first = ids.groupBy("label").agg(F.min("own").alias("person_id"))
+    return ids.join(first, "label").select(*records.columns, "person_id")
+
+
 # Query entry points: each takes a session and the folder holding the tables.
 
+def create_and_match_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Persons that each submission created or matched in the master index."""
+    t = Tables(spark, root)
+    return created_and_matched(t.person_records, t.submissions)
+
+
 def route_person_records(spark: SparkSession, root: str) -> DataFrame:
     """The MPI output of the manifest routing of person records."""
     t = Tables(spark, root)

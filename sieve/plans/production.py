@@ -16,7 +16,7 @@ from sieve.functions import concat_key, lookup_text, trim_spaces
 from sieve.operators.clean import trim_strings
 from sieve.plans.buildings import BUILDING_COLUMNS, BUILDING_MEASURES
 from sieve.plans.submissions import normalised_decisions, submission_facts
-from sieve.sources.lookups import lookup_presets, scoped_banners
+from sieve.sources.lookups import lookup_presets, reference_presets, scoped_banners
 from sieve.sources.tables import Tables
 
 KEY = ("B_INST", "B_YEAR", "B_NUMBER")
@@ -171,3 +171,8 @@ def production_upsert(spark: SparkSession, root: str) -> DataFrame:
 def space_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     """Production space inventory per institution and year."""
     return inventory(Tables(spark, root).building_registry)
+
+
+def reference_lookup_presets(spark: SparkSession, root: str) -> DataFrame:
+    """The named student, institution and county lookups as one table."""
+    return reference_presets(Tables(spark, root))

@@ -37,6 +37,7 @@ from sieve.sinks.writers import (
     append_new_keys,
     latest_version,
     write_partitioned,
+    write_run,
     write_version,
 )
 from sieve.sources.tables import Tables
@@ -67,15 +68,18 @@ def run_building_validation(spark: SparkSession, root: str, out: ValidationOutpu
                             params: RuleParams = RuleParams(), pks: DataFrame | None = None,
                             strict_schema: bool = False) -> None:
     """Validate buildings submissions (all, or those in ``pks``) with their
-    sibling rooms, then write the findings table (partitioned by pk), one
+    sibling rooms, then write the findings of this run (read them with
+    :func:`sieve.sinks.writers.current_findings`), one
     outbox message per (pk, code, chunk) and a qa_qc status per submission.
     Findings never stop the run; the status is written even when a
     submission fails its checks."""
     tables = Tables(spark, root)
     if pks is not None:
+        batches = tables.submissions.join(pks, "pk", "left_semi").select("batch_id").distinct()
+        siblings = tables.submissions.join(batches, "batch_id", "left_semi").select("pk").distinct()
         tables = tables.with_frames(
             buildings=tables.buildings.join(pks, "pk", "left_semi"),
-            rooms=tables.rooms,
+            rooms=tables.rooms.join(siblings, "pk", "left_semi"),
         )
     files = tables.landing_files
     schema_report = input_schema_report(tables)
@@ -88,13 +92,13 @@ def run_building_validation(spark: SparkSession, root: str, out: ValidationOutpu
         schema_report.write.mode("overwrite").parquet(f"{out.schema_report}/tables")
         schema_differences(files).write.mode("overwrite").parquet(f"{out.schema_report}/files")
     findings = validate_buildings(tables, params)
-    write_partitioned(findings, out.findings, ["pk"])
-    filled = validate_buildings(tables, params, filled=True)
-    messages = message_chunks(filled, checkpoint_root(spark))
-    append_new_keys(messages, out.outbox, ["pk", "code", "chunk"])
     subs = tables.submissions.where(F.col("file_type") == "buildings").select("pk").distinct()
     if pks is not None:
         subs = subs.join(pks, "pk", "left_semi")
+    write_run(findings, subs, out.findings)
+    filled = validate_buildings(tables, params, filled=True)
+    messages = message_chunks(filled, checkpoint_root(spark))
+    append_new_keys(messages, out.outbox, ["pk", "code", "chunk"])
     status = subs.select("pk", F.lit("qa_qc").alias("status"),
                          F.to_json(F.struct("pk", F.lit("qa_qc").alias("status"))).alias("message"))
     append_new_keys(status, out.status_table, ["pk"])

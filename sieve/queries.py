@@ -73,6 +73,7 @@ QUERIES = {
     "status_events": submissions.status_events,
     "resubmission_diff": submissions.resubmission_diff,
     "lookup_presets": production.lookup_domains,
+    "reference_lookup_presets": production.reference_lookup_presets,
     "scoped_domain": production.scoped_domain,
     "check_against_production_new": production.buildings_new_to_production,
     "check_against_production_existing": production.buildings_already_in_production,
@@ -88,6 +89,7 @@ QUERIES = {
     "route_person_records": persons.route_person_records,
     "person_di_split": persons.person_di_split,
     "person_match": persons.person_match,
+    "create_and_match_persons": persons.create_and_match_persons,
     "landing_profile": landing.landing_profile,
     "load_landing_buildings": landing.load_landing_buildings,
     "load_landing_rooms": landing.load_landing_rooms,

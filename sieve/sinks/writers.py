@@ -24,6 +24,38 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Iterable[str]) -
        .partitionBy(*cols).parquet(path))
 
 
+def write_run(findings: DataFrame, checked: DataFrame, path: str) -> int:
+    """Write what one validation run found, as partition ``run=<n>`` of
+    ``path``, and which submissions (``pk``) it checked, beside it; returns the
+    run's number.  A submission without findings is thus known to be clean, and
+    a run costs a few files however many submissions it checks.  The list of
+    submissions comes last: without it, the findings of a run don't count."""
+    spark = findings.sparkSession
+    log = f"{path.rstrip('/')}_checked"
+    number = 1 + max((run for run, _ in _runs(spark, log)), default=0)
+    findings.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={number}")
+    checked.select("pk").distinct().write.mode("overwrite").parquet(f"{log}/run={number}")
+    return number
+
+
+def _runs(spark: SparkSession, log: str) -> list[tuple[int, str]]:
+    """Numbers and folders of the runs whose list of submissions is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("run=")]
+    done = lambda p: fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+    return [(int(p.getName()[4:]), p.toString()) for p in found if done(p)]
+
+
+def current_findings(spark: SparkSession, path: str) -> DataFrame:
+    """The findings of the latest run that checked each submission."""
+    checked = spark.read.parquet(f"{path.rstrip('/')}_checked")
+    latest = checked.groupBy("pk").agg(F.max("run").alias("run"))
+    return spark.read.parquet(path).join(latest, ["pk", "run"]).drop("run")
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 

@@ -135,3 +135,56 @@ def scoped_banners(institutions: DataFrame, buildings: DataFrame) -> DataFrame:
         .select("I_Banner")
         .distinct()
     )
+
+
+# Named student, institution and county lookups: the table, what is its value,
+# second and third value, and which rows count.  Text is trimmed and 'NULL' is
+# NULL, which passes no test.
+REFERENCE_PRESETS = (
+    ("grade", "student_lists", ("code",), "list_name = 'grade' AND inactive = 'N'"),
+    ("ipeds_award", "student_lists", ("code",), "list_name = 'ipeds_award' AND inactive = 'N'"),
+    ("degree_type", "student_lists", ("code",), "list_name = 'degree_type' AND inactive = 'N'"),
+    ("highschool", "student_lists", ("code",), "list_name = 'highschool' AND inactive = 'N'"),
+    ("highschool_state", "student_lists", ("code",), "list_name = 'highschool' AND state = 'UT'"),
+    ("highschool_state_active", "student_lists", ("code",),
+     "list_name = 'highschool' AND state = 'UT' AND inactive = 'N' AND group_code IN ('B', 'C', 'D')"),
+    ("finaid_type", "student_lists", ("code", "group_code"), "list_name = 'finaid_type' AND inactive = 'N'"),
+    ("finaid_retired", "student_lists", ("code",), "list_name = 'finaid_type' AND inactive <> 'N'"),
+    ("enrolment_objective", "student_lists", ("code",),
+     "list_name = 'enrolment_objective' AND inactive <> 'Y'"),
+    ("cip", "student_lists", ("code",), "list_name = 'cip' AND inactive <> 'Y'"),
+    ("cip_real", "student_lists", ("code",),
+     "list_name = 'cip' AND inactive <> 'Y' AND code NOT IN ('', '000000', '999999')"),
+    ("inst", "institutions", ("I_ID", "I_Inst_Type", "Inactive"), "Inactive = 'N'"),
+    ("inst_banner", "institutions", ("I_ID", "I_Banner"), "Inactive <> 'Y'"),
+    ("county_prefixed", "code_lists", ("'UT' || code",), "list_name = 'county'"),
+)
+
+# Lookups offered whole, with all their columns.
+WHOLE_LOOKUPS = {
+    "degree_types": ("student_lists", "list_name = 'degree_type'"),
+    "room_groups": ("code_lists", "list_name = 'room_group'"),
+    "room_uses": ("code_lists", "list_name = 'room_use_code'"),
+    "institutions": ("institutions", "true"),
+}
+
+
+def _cleaned(lookup: DataFrame) -> DataFrame:
+    return lookup.select(*[lookup_text(c).alias(c) for c in lookup.columns])
+
+
+def reference_presets(tables) -> DataFrame:
+    """All of REFERENCE_PRESETS as one table of distinct ``(preset, value,
+    value2, value3)``."""
+    parts = []
+    for preset, table, values, where in REFERENCE_PRESETS:
+        columns = [*values, *["CAST(NULL AS STRING)"] * (3 - len(values))]
+        parts.append(_cleaned(tables[table]).where(where).selectExpr(
+            f"'{preset}' AS preset", *[f"{c} AS {n}" for c, n in zip(columns, ("value", "value2", "value3"))]))
+    return reduce(DataFrame.union, parts).where("value IS NOT NULL").distinct()
+
+
+def whole_lookup(tables, name: str) -> DataFrame:
+    """A lookup by its name in WHOLE_LOOKUPS, text trimmed and 'NULL' as NULL."""
+    table, where = WHOLE_LOOKUPS[name]
+    return _cleaned(tables[table]).where(where)

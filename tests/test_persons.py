@@ -99,3 +99,44 @@ def test_long_chain_is_one_cluster(spark):
 def test_names_with_a_bar_stay_apart(spark):
     rows = [(1, "c", "a|b", "2000-01-01", None), (2, "b|c", "a", "2000-01-01", None)]
     assert persons.clusters(spark.createDataFrame(rows, PERSON)).count() == 0
+
+
+def test_created_and_matched_persons(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        root = f"{data_dir}/{folder}"
+        records = spark.read.parquet(f"{root}/person_records.parquet").collect()
+        first = {}
+        for s in spark.read.parquet(f"{root}/submissions.parquet").collect():
+            first[s["pk"]] = min(first.get(s["pk"], s["uploaded_at"]), s["uploaded_at"])
+        parent = list(range(len(records)))
+
+        def find(i):
+            while parent[i] != i:
+                i = parent[i]
+            return i
+
+        seen = {}
+        for i, r in enumerate(records):
+            digits = re.sub("[^0-9]", "", r["ssn"] or "")
+            name = [(r[c] or "").strip().lower() for c in ("first_name", "last_name_surname")]
+            dob = _norm_date(r["date_of_birth"])
+            keys = [digits] * (len(digits) == 9) + [(*name, dob)] * bool(all(name) and dob)
+            for k in keys:
+                a, b = find(seen.setdefault(k, i)), find(i)
+                parent[max(a, b)] = min(a, b)
+        known, want = set(), {}
+        for pk in sorted({r["pk"] for r in records}, key=lambda k: (k not in first, first.get(k, dt.datetime.min), k)):
+            own = [find(i) for i, r in enumerate(records) if r["pk"] == pk]
+            new = set(own) - known
+            want[pk] = (len(own), len(set(own)), len(new), len(set(own)) - len(new))
+            known |= new
+        got = {r["pk"]: tuple(r)[1:] for r in persons.create_and_match_persons(spark, root).collect()}
+        assert got == want
+
+
+def test_person_ids_survive_a_rerun(spark, data_dir):
+    records = spark.read.parquet(f"{data_dir}/odd/person_records.parquet")
+    ids = [sorted(map(str, persons.person_ids(r).collect())) for r in (records, records.repartition(5))]
+    assert ids[0] == ids[1] and len(ids[0]) == records.count()
+    assert persons.person_ids(records).select("person_id").distinct().count() == sum(
+        r["n_created"] for r in persons.create_and_match_persons(spark, f"{data_dir}/odd").collect())

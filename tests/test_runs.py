@@ -3,12 +3,15 @@ production upsert keeps one current row per key in a new version."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from sieve.plans import production, runs
 from sieve.plans.landing import archive_files, archive_manifest
-from sieve.sinks.writers import latest_version
+from sieve.sinks.writers import current_findings, latest_version
 from sieve.sources.tables import Tables
+from _tables import BUILDINGS, ROOMS, SUBMISSIONS, building, room, write_tables
 
 
 def test_promotion_is_idempotent(spark, data_dir, scratch_dir):
@@ -57,7 +60,7 @@ def test_validation_run_writes_once(spark, data_dir, scratch_dir):
     first = (spark.table(out.outbox).count(), spark.table(out.status_table).count())
     runs.run_building_validation(spark, root, out)
     assert (spark.table(out.outbox).count(), spark.table(out.status_table).count()) == first
-    findings = spark.read.parquet(out.findings)
+    findings = current_findings(spark, out.findings)
     from sieve.plans.buildings import validate_buildings
     assert findings.count() == validate_buildings(Tables(spark, root)).count()
     keys = spark.table(out.outbox).select("pk", "code", "chunk")
@@ -128,3 +131,17 @@ def test_outbox_publishes_each_message_once(spark, scratch_dir):
     got = sorted((r.message_key, r.ack) for r in spark.read.parquet(acks).collect())
     assert got == [("1:b01a:0", "ack-1:b01a:0"), ("1:b01a:1", "ack-1:b01a:1"),
                    ("2:b02a:0", "ack-2:b02a:0")]
+
+
+def test_corrected_submission_ends_without_findings(spark, data_dir, scratch_dir):
+    when = dt.datetime(2024, 8, 1)
+    subs = [(i, i, 1, "11", "buildings", "p", when, when) for i in (1, 2)]
+    out = runs.ValidationOutputs(findings=f"{scratch_dir}/found", outbox="outbox_fixed", status_table="status_fixed")
+    for turn, name in enumerate(("", "Hall")):
+        root = write_tables(
+            spark, f"{scratch_dir}/{turn}", f"{data_dir}/sf0.001", submissions=(subs, SUBMISSIONS),
+            buildings=([building(1, name=name), building(2, name="")], BUILDINGS), rooms=([room(9)], ROOMS))
+        chosen = spark.createDataFrame([(1,)], "pk bigint") if turn else None
+        runs.run_building_validation(spark, root, out, pks=chosen)
+        blank = current_findings(spark, out.findings).where("code = 'b05a'").select("pk").collect()
+        assert sorted(r["pk"] for r in blank) == ([2] if turn else [1, 2])
