@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieve.llm import recurrent
@@ -59,9 +60,8 @@ class LanguageModel:
 
     def common(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each word stands among the common ones, and whether it does."""
-        at = np.searchsorted(self.words, seen)
-        at[at == len(self.words)] = 0
-        return at, self.words[at] == seen if len(self.words) else np.zeros(len(seen), bool)
+        at = np.minimum(np.searchsorted(self.words, seen), len(self.words) - 1)
+        return at, self.words[at] == seen
 
     @property
     def outside(self) -> int:
@@ -69,8 +69,6 @@ class LanguageModel:
         return len(self.weights["words"]) - 2
 
     def numbers(self, seen: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(seen), self.outside, "int32")
         at, known = self.common(seen)
         return np.where(known, self.number[at], self.outside).astype("int32")
 
@@ -112,8 +110,15 @@ def train(docs: DataFrame, text: str = "text", network_words: int = NETWORK_WORD
     count_words(docs, text).write.parquet(path)
     counted = spark.read.schema("word bigint, n bigint").parquet(path)
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counted.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    # The words that are common are those of the highest counts that together fit.
+    fits = counted.groupBy("n").count().select("n", F.sum("count").over(
+        Window.orderBy(F.desc("n"))).alias("words")).where(F.col("words") <= common_words)
+    least = fits.agg(F.min("n")).first()[0]
+    top = counted.where((F.col("n") >= least) if least else F.lit(False)).toPandas().sort_values(
+        ["n", "word"], ascending=[False, True])
     words, counts = top["word"].to_numpy("int64").view("uint64"), top["n"].to_numpy("int64")
+    if not len(words):  # one word that no text has, so that look-ups need no other way
+        words, counts = np.zeros(1, "uint64"), np.zeros(1, "int64")
     own = np.zeros(network_words)
     own[:len(counts)] = counts[:network_words]
     rest = n_tokens - int(own.sum())
@@ -128,10 +133,12 @@ def train(docs: DataFrame, text: str = "text", network_words: int = NETWORK_WORD
         for batch in batches:
             found = []
             for value in batch.column(0).to_pylist():
-                seen = tokens(value)
-                begin = int(seen.sum(dtype="uint64")) % max(1, len(seen) - TEXT_WORDS + 1)
+                words = ((value or "").encode("utf-8", "surrogatepass").lower()).split()
+                begin = zlib.crc32(b" ".join(words[:50])) % max(1, len(words) - TEXT_WORDS + 2)
+                seen = WORDS.hashes(words[begin:begin + TEXT_WORDS])
+                if len(seen) < TEXT_WORDS:
+                    seen = np.append(seen, END)
                 run = np.full(TEXT_WORDS, -1, "int32")
-                seen = seen[begin:begin + TEXT_WORDS]
                 run[:len(seen)] = shared.value.numbers(seen)
                 found.append(run.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["run"])
@@ -210,8 +217,8 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
             known, sums, rest_sums, rare, scores, group, size = [], [], [], [], [], [], 0
             for k, one in enumerate(seen):
                 at, common = m.common(one)
-                number = m.numbers(one)
-                logs = log_counts[at[common]] if len(m.words) else np.zeros(0)
+                number = np.where(common, m.number[at], m.outside).astype("int32")
+                logs = log_counts[at[common]]
                 known.append(int(common.sum()))
                 sums.append(float(logs.sum()) - len(one) * base)
                 outside = number == m.outside

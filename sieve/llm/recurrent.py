@@ -20,6 +20,9 @@ INPUT = 16
 # Words between two updates; the state goes on, the gradient doesn't.
 WINDOW = 16
 
+# Steps whose outputs are computed together when texts are scored.
+SCORED_STEPS = 64
+
 Weights = dict[str, np.ndarray]
 
 
@@ -58,19 +61,21 @@ def _by_class(target: np.ndarray, classes: int) -> Iterator[tuple[int, np.ndarra
     return ((c, order[a:b]) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)
 
 
+def _log_share(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The logarithm of the target's share of each row.  (A share below e**-80
+    counts as that.)"""
+    logits -= logits[np.arange(len(target)), target][:, None]
+    np.minimum(logits, 80, out=logits)
+    return -np.log(np.exp(logits, out=logits).sum(1))
+
+
 def log_probability(w: Weights, hidden: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log probability of each target (a word number, or the number
     after the last for the last class) after a state."""
-    classes = len(w["word"])
-    logits = hidden @ w["class"] + w["class_bias"]
-    top = logits.max(1, keepdims=True)
-    out = logits[np.arange(len(target)), target // CLASS_WORDS] - top[:, 0] - np.log(
-        np.exp(logits - top).sum(1))
-    for c, rows in _by_class(target, classes):
-        logits = hidden[rows] @ w["word"][c] + w["word_bias"][c]
-        top = logits.max(1, keepdims=True)
-        out[rows] += logits[np.arange(len(rows)), target[rows] % CLASS_WORDS] - top[:, 0] - np.log(
-            np.exp(logits - top).sum(1))
+    out = _log_share(hidden @ w["class"] + w["class_bias"], target // CLASS_WORDS)
+    for c, rows in _by_class(target, len(w["word"])):
+        out[rows] += _log_share(hidden[rows] @ w["word"][c] + w["word_bias"][c],
+                                target[rows] % CLASS_WORDS)
     return out
 
 
@@ -189,9 +194,9 @@ def score(w: Weights, texts: list[np.ndarray], lanes: int = 512) -> np.ndarray:
             at += n
     table = w["words"] @ w["in"] + w["in_bias"]
     h, out = np.zeros((len(size), HIDDEN), "float32"), np.zeros(len(texts))
-    for t in range(0, len(tokens), WINDOW):
+    for t in range(0, len(tokens), SCORED_STEPS):
         states, rows = [], []
-        for s in range(t, min(t + WINDOW, len(tokens))):
+        for s in range(t, min(t + SCORED_STEPS, len(tokens))):
             active = int(np.searchsorted(-size, -s))  # lanes longer than s
             now = seen[s, :active]
             h = h[:active] * (now != len(w["words"]) - 1)[:, None]

@@ -29,7 +29,9 @@ class WordHashes(dict):
         if len(self) > MEMO_WORDS:
             self.clear()
         raw = (text or "").encode("utf-8", "surrogatepass")
-        words = (raw.lower() if fold_case else raw).split()
+        return self.hashes((raw.lower() if fold_case else raw).split())
+
+    def hashes(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), "uint64", len(words))
 
 
