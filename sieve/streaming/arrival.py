@@ -53,6 +53,8 @@ class ArrivalValidator:
         if done is not None:
             ready = ready.join(done.select("pk"), "pk", "left_anti")
         ready = ready.cache()
+        if ready.isEmpty():  # nothing is complete: no table is read
+            return
         sibling_pks = so_far.join(
             so_far.join(ready, "pk").select("batch_id"), "batch_id", "left_semi"
         ).select("pk")

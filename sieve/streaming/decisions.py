@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.session import scratch_path
-from sieve.streaming.state import epochs, latest_by_key, stream_source, write_epoch
+from sieve.streaming.state import current_state, stream_source, write_state
 
 
 def per_submission(decisions: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def run(spark: SparkSession, source: str, schema, state_dir: str, checkpoint_dir
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, epoch: write_epoch(df, epoch, state_dir))
+        .foreachBatch(lambda df, epoch: write_state(df, epoch, state_dir, ["pk"]))
         .trigger(availableNow=True)
         .start()
     )
@@ -56,10 +56,10 @@ def run(spark: SparkSession, source: str, schema, state_dir: str, checkpoint_dir
 
 
 def result(spark: SparkSession, state_dir: str, submissions: DataFrame) -> DataFrame:
-    state = epochs(spark, state_dir)
+    state = current_state(spark, state_dir, ["pk"])
     if state is None:
         raise RuntimeError("the decision stream has not written any state yet")
-    return current_table(latest_by_key(state, ["pk"]), submissions)
+    return current_table(state, submissions)
 
 
 def latest_decision_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.session import scratch_path
-from sieve.streaming.state import epochs, latest_by_key, stream_source, write_epoch
+from sieve.streaming.state import current_state, stream_source, write_state
 
 LATE_AFTER_HOURS = 24
 
@@ -32,8 +32,10 @@ def per_submission(events: DataFrame) -> DataFrame:
 def daily_table(state: DataFrame) -> DataFrame:
     late = F.col("first_received") > F.col("uploaded_at") + F.expr(
         f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    # Days are those of UTC, whatever the session's time zone.
+    day = F.floor(F.unix_micros("uploaded_at") / (86_400 * 1_000_000)).cast("int")
     return state.groupBy(
-        F.to_date("uploaded_at").alias("upload_date"), "file_type"
+        F.date_from_unix_date(day).alias("upload_date"), "file_type"
     ).agg(
         F.count(F.lit(1)).alias("n_submissions"),
         F.sum("n_events").cast("bigint").alias("n_events"),
@@ -49,7 +51,7 @@ def run(spark: SparkSession, source: str, schema, state_dir: str, checkpoint_dir
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, epoch: write_epoch(df, epoch, state_dir))
+        .foreachBatch(lambda df, epoch: write_state(df, epoch, state_dir, ["pk"]))
         .trigger(availableNow=True)
         .start()
     )
@@ -57,10 +59,10 @@ def run(spark: SparkSession, source: str, schema, state_dir: str, checkpoint_dir
 
 
 def result(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = epochs(spark, state_dir)
+    state = current_state(spark, state_dir, ["pk"])
     if state is None:
         raise RuntimeError("the upload stream has not written any state yet")
-    return daily_table(latest_by_key(state, ["pk"]))
+    return daily_table(state)
 
 
 def daily_uploads_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from sieve.plans import buildings as B
 from sieve.sources.tables import Tables
-from sieve.streaming import arrival, decisions, uploads
+from sieve.streaming import arrival, decisions, state, uploads
 
 
 def _split(table_path: str, folder: str, parts: int) -> list[str]:
@@ -93,3 +93,25 @@ def test_arrival_matches_batch_after_restart(spark, data_dir, scratch_dir):
     assert got == {(r.pk, r.code): r["count"] for r in batch}
     validated = [r.pk for r in arrival.status_rows(spark, out).collect()]
     assert len(validated) == len(set(validated))
+
+
+def test_state_is_compacted(spark, scratch_dir):
+    path = f"{scratch_dir}/state"
+    for epoch in range(7):
+        rows = [(k, epoch * 10 + k) for k in (0, epoch % 3)]
+        df = spark.createDataFrame(sorted(set(rows)), "pk bigint, v int")
+        for _ in range(1 + (epoch == 5)):  # a replayed batch changes nothing
+            state.write_state(df, epoch, path, ["pk"], compact_every=3)
+    assert sorted(state.written_epochs(spark, f"{path}_compact")) == [2, 5]
+    assert {r["pk"]: r["v"] for r in state.current_state(spark, path, ["pk"]).collect()} == {0: 60, 1: 41, 2: 52}
+
+
+def test_days_are_those_of_utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        seen = spark.createDataFrame([(1,)], "pk bigint").selectExpr(
+            "pk", "timestamp_micros(1722466800000000) AS uploaded_at", "'rooms' AS file_type",
+            "timestamp_micros(1722466800000000) AS first_received", "1L AS n_events")
+        assert str(uploads.daily_table(seen).first()["upload_date"]) == "2024-07-31"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
