@@ -9,7 +9,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sieve.session import scratch_path
+from sieve.session import checkpoint_root, scratch_path
 
 _SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
@@ -128,6 +128,7 @@ def learn_rules(statistics: DataFrame, label: str, most_rules: int = 8, most_tes
         *[F.expr(f"coalesce({m}, 0)").cast("double").alias(n) for n, m in MEASURES.items()])
     # A value's slot is the number of thresholds below it.
     points = [i / cuts for i in range(1, cuts)]
+    checkpoint_root(statistics.sparkSession)
     rows = rows.checkpoint()
     quantiles = rows.agg(*[F.percentile_approx(n, points, 1000).alias(n) for n in names]).first()
     steps = {n: sorted(set(quantiles[n] or [])) for n in names}

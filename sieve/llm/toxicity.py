@@ -91,8 +91,8 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: flo
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
-          text: str = "text", sample_rows: int = SAMPLE_ROWS, epochs: int = 3,
-          alpha: float = 0.3, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0) -> LinearModel:
+          text: str = "text", sample_rows: int = SAMPLE_ROWS, epochs: int = 6,
+          alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> LinearModel:
     """Learn ``label`` (0 or 1) from the texts of labelled documents.
 
     Reads at most ``sample_rows`` texts of each class, chosen by a hash of the
