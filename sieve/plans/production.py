@@ -16,6 +16,7 @@ from sieve.functions import concat_key, lookup_text, trim_spaces
 from sieve.operators.clean import trim_strings
 from sieve.plans.buildings import BUILDING_COLUMNS, BUILDING_MEASURES
 from sieve.plans.submissions import normalised_decisions, submission_facts
+from sieve.session import scratch_path
 from sieve.sources.lookups import lookup_presets, reference_presets, scoped_banners
 from sieve.sources.tables import Tables
 
@@ -112,6 +113,35 @@ def inventory(registry: DataFrame) -> DataFrame:
     )
 
 
+def audit(approved: DataFrame, staged: DataFrame, loaded: DataFrame, production: DataFrame,
+          rows: DataFrame) -> DataFrame:
+    """Per approved submission: its rows in staging, in the warehouse and in
+    production, why its other rows are not in production, and whether the
+    three loads agree.
+
+    ``approved`` has pk and inst_id; the next three are the tables that the
+    loads wrote, ``rows`` the submitted buildings."""
+    ok = approved.select("pk", "inst_id").distinct()
+    count = lambda df, name: df.groupBy("pk").agg(F.count(F.lit(1)).alias(name))
+    full = F.lit(True)
+    for c in KEY:
+        full = full & (F.coalesce(c, F.lit("")) != "")
+    per_key = trim_strings(rows.select("pk", *KEY)).join(ok.select("pk"), "pk").groupBy("pk", *KEY).agg(
+        F.count(F.lit(1)).alias("n")).withColumn("full", full)
+    won = production.select("pk", *KEY, F.lit(True).alias("won")).distinct()
+    fates = per_key.join(won, ["pk", *KEY], "left").groupBy("pk").agg(
+        F.sum(F.when(~F.col("full"), F.col("n"))).alias("n_blank_key"),
+        F.sum(F.when(F.col("full") & (F.col("n") > 1), F.col("n"))).alias("n_repeated_key"),
+        F.sum(F.when(F.col("full") & (F.col("n") == 1) & F.col("won").isNull(), F.col("n")))
+        .alias("n_superseded"))
+    found = ok
+    for table in (count(staged, "n_staged"), count(loaded, "n_loaded"), count(production, "n_merged"), fates):
+        found = found.join(table, "pk", "left")
+    found = found.fillna(0, [c for c in found.columns if c.startswith("n_")])
+    return found.withColumn("balanced", F.expr(
+        "n_staged = n_loaded AND n_loaded = n_merged + n_blank_key + n_repeated_key + n_superseded"))
+
+
 # Query entry points: each takes a session and the folder holding the tables.
 
 def lookup_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -168,6 +198,21 @@ def production_upsert(spark: SparkSession, root: str) -> DataFrame:
     return upsert_registry(t.building_registry, approved, ok)
 
 
+def promotion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Load the approved submissions into fresh tables, and reconcile the rows
+    that each load wrote."""
+    t = Tables(spark, root)
+    written = {}
+    for name, load in (("staged", promote_approved(spark, root)), ("production", production_upsert(spark, root))):
+        path = scratch_path(spark, name)
+        load.write.parquet(path)
+        written[name] = spark.read.parquet(path)
+    path = scratch_path(spark, "loaded")
+    written["staged"].write.parquet(path)
+    return audit(approved_pks(t.submissions, t.approvals), written["staged"], spark.read.parquet(path),
+                 written["production"], t.buildings)
+
+
 def space_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     """Production space inventory per institution and year."""
     return inventory(Tables(spark, root).building_registry)

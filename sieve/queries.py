@@ -79,6 +79,7 @@ QUERIES = {
     "check_against_production_existing": production.buildings_already_in_production,
     "promote_approved": production.promote_approved,
     "production_upsert": production.production_upsert,
+    "promotion_audit": production.promotion_audit,
     "space_inventory_summary": production.space_inventory_summary,
     "rule_catalog_clean": reports.rule_catalog_clean,
     "severity_report": reports.severity_report,
