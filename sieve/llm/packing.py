@@ -16,6 +16,9 @@ from sieve.session import scratch_path
 # costs at most one underfull sequence for each of them.
 SHARD_PIECES = 30_000
 
+# Moves and exchanges that a shard's search tries at most.
+SEARCH_STEPS = 2000
+
 
 class Bins:
     """Bins of one capacity, with the sizes that lie in each."""
@@ -62,7 +65,12 @@ class Bins:
         return None
 
     def underfull(self) -> list[int]:
-        return [b for room in self.by_room[1:] for b in room]
+        """Bins with room, the emptiest first."""
+        return [b for room in reversed(self.by_room[1:]) for b in sorted(room)]
+
+    def one_for_each_room(self) -> list[int]:
+        """A bin for every amount of room that occurs, the fullest first."""
+        return [min(room) for room in self.by_room[1:] if room]
 
 
 def _exchange(bins: Bins, source: int, others: list[int]) -> bool:
@@ -105,8 +113,9 @@ def pack_sizes(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     Starts from best fit in order of decreasing size.  Then the emptiest bin
     gives its pieces away: a move into the tightest bin with room, or else an
     exchange of one piece for one or two smaller ones of a fuller bin.  Every
-    step raises the sum of squared fills, so the search ends; it stops early
-    when no packing could have fewer bins.
+    step raises the sum of squared fills.  The search ends when no packing could
+    have fewer bins, when nothing can move, or after SEARCH_STEPS steps; bins
+    that hold the same sizes as one that is stuck aren't tried again.
     """
     bins = Bins(capacity)
     order = np.argsort(-sizes, kind="stable").tolist()
@@ -114,13 +123,14 @@ def pack_sizes(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     for i in order:
         b = bins.tightest(values[i])
         bins.put(b, (values[i], i)) if b is not None else bins.open((values[i], i))
-    fewest = -(-int(sizes.sum()) // capacity)
+    # No two of the larger pieces share a bin.
+    fewest = max(-(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
     used = sum(f > 0 for f in bins.fill)
-    stuck: set[int] = set()
-    while used > fewest:
-        open_bins = sorted(bins.underfull(), key=lambda b: (bins.fill[b], b))
-        source = next((b for b in open_bins if b not in stuck), None)
-        if source is None:
+    stuck: set[tuple[int, ...]] = set()
+    held = lambda b: tuple(size for size, _ in bins.items[b])
+    for _ in range(SEARCH_STEPS):
+        source = next((b for b in bins.underfull() if held(b) not in stuck), None)
+        if used <= fewest or source is None:
             break
         changed = False
         for item in list(reversed(bins.items[source])):
@@ -132,10 +142,8 @@ def pack_sizes(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
         if not bins.fill[source]:
             used -= 1
             stuck.clear()
-        elif changed or _exchange(bins, source, open_bins[::-1]):
-            stuck.discard(source)
-        else:
-            stuck.add(source)
+        elif not changed and not _exchange(bins, source, bins.one_for_each_room()):
+            stuck.add(held(source))
     where, offset = np.zeros(len(sizes), "int64"), np.zeros(len(sizes), "int64")
     for b, items in enumerate(bins.items):
         at = 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -107,6 +109,15 @@ def test_exchange_empties_a_bin():
     assert len(set(where)) == 3
 
 
+def test_sizes_that_never_fit_end_soon():
+    begin = time.process_time()
+    for sizes in (np.full(30_000, 700), np.full(30_000, 1100), np.random.default_rng(5).integers(690, 1010, 30_000)):
+        where, _ = pack_sizes(sizes, 2048)
+        assert np.bincount(where, sizes).max() <= 2048
+        assert len(set(where)) <= (15_000 if sizes[0] != 1100 else 30_000)
+    assert time.process_time() - begin < 120
+
+
 def test_pack_pieces_keeps_rows_and_columns(spark):
     rows = [("a", 7, 5), ("a", 7, 5), (None, None, 10), ("b", 1, 1)]
     packed = pack_pieces(spark.createDataFrame(rows, "name string, other int, length bigint"), 10,
