@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieve.llm import recurrent
-from sieve.llm.words import WORDS
+from sieve.llm.words import WORDS, remember
 from sieve.session import scratch_path
 
 # Words the network has a number for (the end of a text is one), and words whose
@@ -76,6 +76,7 @@ class LanguageModel:
 def count_words(docs: DataFrame, text: str) -> DataFrame:
     """``(word, n)`` over all texts, counted in each task before the exchange."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember(WORDS)
         held, size = [], 0
 
         def added() -> pa.RecordBatch:
@@ -210,6 +211,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
     rest = float(np.log10(model.rest_tokens + PRIOR * (model.rest_words + 1)))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember(WORDS)
         m = shared.value
         log_counts = np.log10(m.counts + PRIOR)
         for batch in batches:

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sieve.llm.words import remember
+
 # Rows compared with as many others in one step.
 BLOCK_ROWS = 1000
 
@@ -88,6 +90,7 @@ def link_within_groups(members: DataFrame, alike: Callable[[list, list], np.ndar
             F.xxhash64("grp", "low", "high")))
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
+        remember()
         return pd.concat([_compare(rows, alike) for _, rows in
                           task.groupby(["grp", "low", "high"], sort=False)])
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sieve.llm.words import remember
+
 ID = np.dtype("<u4")
 
 # A worker remembers the ids of this many new words, and of as many before them
@@ -110,7 +112,8 @@ class WordEncoder(dict):
 
     def _encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         if len(self) > MEMO_WORDS:
-            self.older = dict(self)
+            self.older.clear()
+            self.older.update(self)
             self.clear()
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
@@ -132,7 +135,9 @@ def encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary file, kept for later tasks of the worker."""
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    found = _ENCODERS[path]
+    remember(found, found.older)
+    return found
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,

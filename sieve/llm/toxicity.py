@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sieve.llm.words import WordHashes, mix
+from sieve.llm.words import WordHashes, mix, remember
 
 # Labelled texts of each class that training reads at most.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 6_000
 
 # Features are hashed to numbers of this many bits.
 FEATURE_BITS = 24
@@ -69,10 +69,10 @@ class LinearModel:
 
 
 def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: float, beta: float,
-         l1: float, l2: float) -> tuple[np.ndarray, float]:
-    """Weights by FTRL-proximal: every feature has a learning rate of its own,
-    which falls with the gradients it has seen, and stays at zero until they
-    add up to more than ``l1``."""
+         l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """Features and their weights by FTRL-proximal: every feature has a learning
+    rate of its own, which falls with the gradients it has seen, and stays at
+    zero until they add up to more than ``l1``."""
     z, n = np.zeros(1 << FEATURE_BITS, "float32"), np.zeros(1 << FEATURE_BITS, "float32")
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = np.log(share / (1 - share))
@@ -87,7 +87,8 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: flo
             g = 1 / (1 + np.exp(-np.clip(bias + w.sum(), -30, 30))) - label
             z[seen] = own_z + g - (np.sqrt(own_n + g * g) - np.sqrt(own_n)) / alpha * w
             n[seen] = own_n + g * g
-    return weights(z, n), bias
+    index = np.flatnonzero((z > l1) | (z < -l1))
+    return index, weights(z[index], n[index])
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
@@ -113,6 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
         F.broadcast(sample), "key").where(F.col("text").isNotNull())
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember(_WORDS, _STEMS)
         for batch in batches:
             found = [features(x) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -121,24 +123,20 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
                 names=["key", "label", "features"])
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        remember()
         rows = rows.sort_values("order", kind="stable")
-        weight, _ = ftrl([np.frombuffer(x, "int32") for x in rows["features"]],
-                         rows["label"].to_numpy(), epochs, alpha, beta, l1, l2)
-        index = np.flatnonzero(weight)
-        return pd.DataFrame({"index": index, "weight": weight[index],
-                             "positive": int(rows["label"].sum()), "rows": len(rows)})
+        index, weight = ftrl([np.frombuffer(x, "int32") for x in rows["features"]],
+                             rows["label"].to_numpy(), epochs, alpha, beta, l1, l2)
+        return pd.DataFrame({"index": index, "weight": weight})
 
     found = examples.mapInArrow(read, "key string, label int, features binary").withColumn(
         "order", F.xxhash64("key")).withColumn("task", F.lit(0)).groupBy("task").applyInPandas(
-        learn, "index int, weight double, positive int, rows int").toPandas()
+        learn, "index int, weight double").toPandas()
     share = (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 1.5)
     return LinearModel(found["index"].to_numpy("int64"), found["weight"].to_numpy("float32"),
                        float(np.log(share)))
 
 
-_TABLES: dict[int, np.ndarray] = {}
-
-
 def score(docs: DataFrame, model: LinearModel, text: str = "text",
           column: str = "score") -> DataFrame:
     """``docs`` with ``column``: the probability of label 1, from the whole
@@ -149,6 +147,7 @@ def score(docs: DataFrame, model: LinearModel, text: str = "text",
     where = docs.columns.index(text)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember(_WORDS, _STEMS)
         table, bias = shared.value.table(), shared.value.bias
         for batch in batches:
             sums = np.array([table[features(x)].sum(dtype="float64") if x else 0.0

@@ -5,8 +5,19 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh64_intdigest
 
-# Words a worker remembers the hash of before it starts afresh (about 60 MB).
-MEMO_WORDS = 300_000
+# Words a worker remembers the hash of before it starts afresh (about 40 MB).
+MEMO_WORDS = 200_000
+
+_MEMOS: list[dict] = []
+
+
+def remember(*memos: dict) -> None:
+    """Start a task that uses these memos: the worker forgets all others, which
+    it may have filled for tasks of other jobs."""
+    for memo in _MEMOS:
+        if not any(memo is m for m in memos):
+            memo.clear()
+    _MEMOS[:] = memos
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
