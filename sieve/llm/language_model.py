@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,11 +20,10 @@ from sieve.session import scratch_path
 NETWORK_WORDS = 4096
 COMMON_WORDS = 1 << 18
 
-# Words of each text that one pass of training reads, from a place chosen by a
-# hash, texts that one task trains on before the weights are averaged, and how
-# often the first shard is read before the others follow.
-TEXT_WORDS = 2 * recurrent.WINDOW
-SHARD_TEXTS = 20_000
+# Words that one task trains on before the weights are averaged (in whole texts,
+# so about as many), and how often the first shard is read before the others
+# follow.
+SHARD_WORDS = 1_000_000
 FIRST_PASSES = 4
 
 # Every word, seen or not, counts as seen this much more often.
@@ -104,8 +102,8 @@ def train(docs: DataFrame, text: str = "text", network_words: int = NETWORK_WORD
 
     All words of all texts are counted.  The network starts from these counts,
     learns from one shard of texts in a few passes, and then from all shards at
-    once, whose weights are averaged; every text gives a run of words.  Only sums, the most
-    common words and the averaged weights come to the driver.
+    once, whose weights are averaged; it reads every text from start to end.
+    Only sums, the most common words and the averaged weights come to the driver.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "words")
     count_words(docs, text).write.parquet(path)
@@ -130,25 +128,21 @@ def train(docs: DataFrame, text: str = "text", network_words: int = NETWORK_WORD
         max(0, n_words - network_words), path)
     shared = spark.sparkContext.broadcast(model)
 
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember(WORDS)
         for batch in batches:
-            found = []
-            for value in batch.column(0).to_pylist():
-                words = ((value or "").encode("utf-8", "surrogatepass").lower()).split()
-                begin = zlib.crc32(b" ".join(words[:50])) % max(1, len(words) - TEXT_WORDS + 2)
-                seen = WORDS.hashes(words[begin:begin + TEXT_WORDS])
-                if len(seen) < TEXT_WORDS:
-                    seen = np.append(seen, END)
-                run = np.full(TEXT_WORDS, -1, "int32")
-                run[:len(seen)] = shared.value.numbers(seen)
-                found.append(run.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["run"])
-
-    sampled = docs.select(F.col(text).cast("string")).mapInArrow(runs, "run binary").checkpoint()
-    shards = max(1, round(sampled.count() / SHARD_TEXTS))
-    dealt = sampled.withColumn("shard", F.pmod(F.xxhash64("run", F.lit(seed)), F.lit(shards)))
-    model.weights = _average(dealt.where("shard = 0"), model.weights, 1, FIRST_PASSES)
-    model.weights = _average(dealt, model.weights, shards, 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
+                [shared.value.numbers(tokens(x)).tobytes() for x in batch.column(1).to_pylist()],
+                pa.binary())], names=["shard", "run"])
+
+    # The other columns part copies of one text, which would crowd a shard.
+    shards = max(1, round(n_tokens / SHARD_WORDS))
+    parts = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind]
+    dealt = docs.select(F.pmod(F.xxhash64(*parts, F.lit(seed)), F.lit(shards)).alias("shard"),
+                        F.col(text).cast("string"))
+    read = lambda rows: rows.mapInArrow(numbered, "shard bigint, run binary")
+    model.weights = _average(read(dealt.where("shard = 0")), model.weights, 1, FIRST_PASSES)
+    model.weights = _average(read(dealt), model.weights, shards, 1)
     return model
 
 
@@ -164,11 +158,11 @@ def _average(dealt: DataFrame, start: recurrent.Weights, shards: int,
         return np.concatenate([x.reshape(-1) for x in w.values()]).astype("float64")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = np.frombuffer(b"".join(sorted(rows["run"])), "int32").reshape(len(rows), -1)
-        texts = texts[np.random.default_rng(0).permutation(len(texts))]
-        return pd.DataFrame({"part": [int(rows["shard"].iat[0]) % groups], "n": [len(rows)],
+        texts = [np.frombuffer(x, "int32") for x in sorted(rows["run"])]
+        n = sum(map(len, texts))
+        return pd.DataFrame({"part": [int(rows["shard"].iat[0]) % groups], "n": [n],
                              "sum": [(flat(recurrent.fit(shared.value, texts, passes))
-                                      * len(rows)).tobytes()]})
+                                      * n).tobytes()]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, "float64") for x in rows["sum"])

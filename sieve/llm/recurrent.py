@@ -91,18 +91,22 @@ def step(w: Weights, projected: np.ndarray, h: np.ndarray) -> tuple[np.ndarray,
 def gradients(w: Weights, seen: np.ndarray, target: np.ndarray,
               h: np.ndarray) -> tuple[Weights, np.ndarray, float]:
     """Gradients of the mean loss over one window (rows are steps, columns
-    texts; a target of -1 doesn't count), the last state, and the loss."""
-    steps, texts = seen.shape
+    lanes; a target of -1 doesn't count), the last state, and the loss.  Where a
+    text starts, the state does too, and no gradient goes back beyond it."""
+    steps, lanes = seen.shape
+    within = (seen != len(w["words"]) - 1)[:, :, None]
     vectors = w["words"][seen]
     projected = vectors @ w["in"] + w["in_bias"]
-    states, trail = [h], []
+    before, states, trail = [], [], []
     for t in range(steps):
-        h, *gates = step(w, projected[t], h)
+        before.append(h * within[t])
+        h, *gates = step(w, projected[t], before[t])
         states.append(h)
         trail.append(gates)
     g = {k: np.zeros_like(v) for k, v in w.items()}
-    flat, wanted = np.concatenate(states[1:]), target.reshape(-1)
+    flat, wanted = np.concatenate(states), target.reshape(-1)
     counted = np.flatnonzero(wanted >= 0)
+    counted = counted[np.argsort(wanted[counted] // CLASS_WORDS, kind="stable")]
     hidden, wanted = flat[counted], wanted[counted]
     n = max(len(counted), 1)
     probability, scale = _softmax(hidden @ w["class"] + w["class_bias"])
@@ -111,58 +115,94 @@ def gradients(w: Weights, seen: np.ndarray, target: np.ndarray,
     probability[np.arange(len(own)), own] -= 1
     g["class"], g["class_bias"] = hidden.T @ probability / n, probability.sum(0) / n
     back = probability @ w["class"].T
-    for c, rows in _by_class(wanted, len(w["word"])):
-        inside, _ = _softmax(hidden[rows] @ w["word"][c] + w["word_bias"][c])
-        at = (np.arange(len(rows)), wanted[rows] % CLASS_WORDS)
-        loss -= np.log(np.maximum(inside[at], 1e-30)).sum()
-        inside[at] -= 1
-        g["word"][c], g["word_bias"][c] = hidden[rows].T @ inside / n, inside.sum(0) / n
-        back[rows] += inside @ w["word"][c].T
+    # Rows lie in order of their classes; those of the last one have no words.
+    cuts = np.searchsorted(own, np.arange(len(w["word"]) + 1))
+    classes = [(c, a, b) for c, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
+    inside = np.empty((cuts[-1], CLASS_WORDS), hidden.dtype)
+    for c, a, b in classes:
+        np.matmul(hidden[a:b], w["word"][c], out=inside[a:b])
+    inside, _ = _softmax(inside + w["word_bias"][own[:cuts[-1]]])
+    at = (np.arange(len(inside)), wanted[:cuts[-1]] % CLASS_WORDS)
+    loss -= np.log(np.maximum(inside[at], 1e-30)).sum()
+    inside[at] -= 1
+    for c, a, b in classes:
+        back[a:b] += inside[a:b] @ w["word"][c].T
+        g["word"][c] = hidden[a:b].T @ inside[a:b] / n
+        g["word_bias"][c] = inside[a:b].sum(0) / n
     outer = np.zeros_like(flat)
     outer[counted] = back / n
-    outer = outer.reshape(steps, texts, HIDDEN)
-    later = np.zeros((texts, HIDDEN), "float32")
+    outer = outer.reshape(steps, lanes, HIDDEN)
+    later = np.zeros((lanes, HIDDEN), "float32")
     into = np.zeros_like(projected)
     for t in reversed(range(steps)):
         keep, reset, new, inner = trail[t]
         d = later + outer[t]
         d_new = d * (1 - keep) * (1 - new * new)
-        d_keep = d * (states[t] - new) * keep * (1 - keep)
+        d_keep = d * (before[t] - new) * keep * (1 - keep)
         d_reset = d_new * inner * reset * (1 - reset)
         into[t] = np.concatenate([d_keep, d_reset, d_new], 1)
         recurrent = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-        g["state"] += states[t].T @ recurrent
-        later = d * keep + recurrent @ w["state"].T
+        g["state"] += before[t].T @ recurrent
+        later = (d * keep + recurrent @ w["state"].T) * within[t]
     g["in"] = vectors.reshape(-1, INPUT).T @ into.reshape(-1, 3 * HIDDEN)
     g["in_bias"] = into.sum((0, 1))
     np.add.at(g["words"], seen.reshape(-1), (into @ w["in"].T).reshape(-1, INPUT))
     return g, h, float(loss) / n
 
 
-def fit(w: Weights, texts: np.ndarray, passes: int = 1, batch: int = 64,
+def _lanes(texts: list[np.ndarray], lanes: int) -> list[list[int]]:
+    """Which texts lie one after another in each of some lanes of about equal
+    length, the longest lane first."""
+    fill = [(0, i) for i in range(min(lanes, len(texts)))]
+    held: list[list[int]] = [[] for _ in fill]
+    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+        size, lane = heapq.heappop(fill)
+        held[lane].append(i)
+        heapq.heappush(fill, (size + len(texts[i]), lane))
+    return sorted(held, key=lambda own: -sum(len(texts[i]) for i in own))
+
+
+def fit(w: Weights, texts: list[np.ndarray], passes: int = 1, batch: int = 64,
         rate: float = 0.01) -> Weights:
-    """Go over ``texts`` (rows of word numbers, -1 after the end) by truncated
-    backpropagation: windows follow each other with their state."""
-    w = {k: v.copy() for k, v in w.items()}
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    turn = 0
-    first = np.full((len(texts), 1), len(w["words"]) - 1, texts.dtype)
-    seen = np.concatenate([first, np.maximum(texts[:, :-1], 0)], 1)
-    for at in [*range(0, len(texts), batch)] * passes:
-        h = np.zeros((len(texts[at:at + batch]), HIDDEN), "float32")
-        for t in range(0, texts.shape[1], WINDOW):
-            target = texts[at:at + batch, t:t + WINDOW].T
-            if (target < 0).all():
-                break
-            g, h, _ = gradients(w, seen[at:at + batch, t:t + WINDOW].T, target, h)
+    """Go over every word of ``texts`` (word numbers, none empty) by truncated
+    backpropagation: texts lie one after another in ``batch`` lanes, and windows
+    follow each other with their state to the end of each text."""
+    flat = np.concatenate([x.reshape(-1) for x in w.values()])
+    cuts = np.cumsum([x.size for x in w.values()])[:-1]
+    w = {k: x.reshape(v.shape) for (k, v), x in zip(w.items(), np.split(flat, cuts))}  # views
+    mean, square, step_by = (np.zeros_like(flat) for _ in range(3))
+    turn, start = 0, np.array([len(w["words"]) - 1], "int32")
+    rng = np.random.default_rng(0)
+    held = [rng.permutation(own) for own in _lanes(texts, batch)]
+    targets = [np.concatenate([texts[i] for i in own]) for own in held]
+    inputs = [np.concatenate([x for i in own for x in (start, texts[i][:-1])]) for own in held]
+    for _ in range(passes):
+        h = np.zeros((len(held), HIDDEN), "float32")
+        for t in range(0, len(targets[0]) if held else 0, WINDOW):
+            active = sum(len(x) > t for x in targets)  # the longest lanes come first
+            seen = np.full((WINDOW, active), start[0], "int32")
+            target = np.full((WINDOW, active), -1, "int32")
+            for k in range(active):
+                own = targets[k][t:t + WINDOW]
+                target[:len(own), k], seen[:len(own), k] = own, inputs[k][t:t + WINDOW]
+            g, h, _ = gradients(w, seen, target, h[:active])
             turn += 1
-            size = np.sqrt(sum(float((x * x).sum()) for x in g.values()))
-            for k, x in g.items():  # Adam, on gradients of bounded length
-                x *= min(1.0, 1.0 / (size + 1e-9))
-                mean[k] += 0.1 * (x - mean[k])
-                square[k] += 0.01 * (x * x - square[k])
-                w[k] -= rate * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn) * mean[k] / (
-                    np.sqrt(square[k]) + 1e-6)
+            slope = np.concatenate([g[k].reshape(-1) for k in w])
+            # Adam, on gradients of bounded length
+            slope *= min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
+            mean *= 0.9
+            mean += np.multiply(slope, 0.1, out=step_by)
+            square *= 0.99
+            slope *= slope
+            square += np.multiply(slope, 0.01, out=slope)
+            np.sqrt(square, out=step_by)
+            step_by += 1e-6
+            np.divide(mean, step_by, out=step_by)
+            # A step is as long as its share of words, so the ends of long texts,
+            # which few lanes reach, don't outweigh all others.
+            step_by *= rate * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn) * (
+                (target >= 0).sum() / (WINDOW * len(held)))
+            flat -= step_by
     return w
 
 
@@ -173,19 +213,12 @@ def score(w: Weights, texts: list[np.ndarray], lanes: int = 512) -> np.ndarray:
     together; the state is carried through a text and starts afresh with the
     next.
     """
-    fill = [(0, i) for i in range(min(lanes, len(texts)))]
-    held: list[list[int]] = [[] for _ in fill]
-    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-        size, lane = heapq.heappop(fill)
-        held[lane].append(i)
-        heapq.heappush(fill, (size + len(texts[i]), lane))
+    held = _lanes(texts, lanes)
     size = np.array([sum(len(texts[i]) for i in own) for own in held])
-    order = np.argsort(-size, kind="stable")
-    size = size[order]
     tokens = np.zeros((size[0] if len(size) else 0, len(size)), "int32")
     text = np.full(tokens.shape, -1, "int32")
     seen = np.full(tokens.shape, len(w["words"]) - 1, "int32")
-    for lane, own in enumerate(held[i] for i in order):
+    for lane, own in enumerate(held):
         at = 0
         for i in own:
             n = len(texts[i])

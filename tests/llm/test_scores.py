@@ -96,6 +96,17 @@ def test_language_model_counts_and_gains(spark, words):
     assert gained == 50
 
 
+def test_language_model_learns_from_whole_texts(spark, words):
+    """A few long made-up texts hold enough to learn their phrases from."""
+    rng, order = random.Random(4), words(1, 40).split()
+    phrases = [" ".join(order[k:k + 4]) for k in range(0, 40, 4)]
+    rows = [(i, " ".join(rng.choices(phrases, k=4000 if i < 8 else 50))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = language_model.train(docs.where("doc_id < 8"))
+    for r in language_model.score(docs.where("doc_id >= 8"), model).collect():
+        assert r["score"] > 0.7 * r["base_score"]
+
+
 def test_language_model_probabilities_add_up(spark):
     known = [f"w{i}" for i in range(99)]
     docs = spark.createDataFrame([(" ".join(known[:k]),) for k in range(1, 99)], "text string")
