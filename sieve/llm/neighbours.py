@@ -83,10 +83,12 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, recall: fl
     The neighbour graph starts from random leaves: vectors on the same sides
     of random planes, at most a few hundred at a time.  Then each vector
     introduces its neighbours to each other and everyone keeps the nearest;
-    lists that hold links only may grow.  A fixed number of vectors is compared
-    with all others to measure which share of their links lies within connected
-    vectors; below ``recall``, leaves by other planes and another descent
-    follow.  At last all pairs of connected vectors are compared in double
+    lists that hold links only may grow.  Leaves by other planes and another
+    descent follow until a turn connects hardly anything new, counted against
+    the number of groups, so that pairs weigh as much as large groups.  A fixed
+    number of vectors is also compared with all others to measure which share of
+    each one's links lies within connected vectors; that has to reach
+    ``recall`` too.  At last all pairs of connected vectors are compared in double
     precision, so counts don't depend on the lists' length.
     """
     spark, path = table.sparkSession, scratch_path(table.sparkSession, "vectors")
@@ -122,7 +124,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, recall: fl
         .withColumn("size", F.length("mark")).checkpoint()
     rows = units.count()
     planes = max(0, int(np.ceil(np.log2(max(rows, 1) / LEAF_ROWS))) + 1)
-    edges, turn = None, 0
+    edges, groups, turn, before = None, None, 0, 0
     while True:
         started = _leaves(units, planes, 4, seed + turn, neighbours)
         edges = started if edges is None else edges.union(started)
@@ -130,9 +132,14 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, recall: fl
             graph = _nearest(edges, neighbours, threshold, grown).checkpoint()
             edges = graph.union(_introduce(graph, units, neighbours))
         edges = _nearest(edges, neighbours, threshold, 4 * neighbours).checkpoint()
-        groups = connected_components(edges.where(F.col("near") >= threshold - _SLACK)).checkpoint()
+        links = edges.where(F.col("near") >= threshold - _SLACK).select("a", "b")
+        if groups is not None:  # what was connected stays so
+            links = links.union(groups.select("node", "component"))
+        groups = connected_components(links).checkpoint()
         turn += 1
-        if _recall(units, groups, threshold, seed) >= recall:
+        nodes, parts = groups.agg(F.count(F.lit(1)), F.count_distinct("component")).first()
+        new, before = nodes - parts - before, nodes - parts
+        if _settled(turn, new, parts, recall) and _recall(units, groups, threshold, seed) >= recall:
             break
 
     members = kinds.join(groups, F.col("row") == F.col("node")).select(
@@ -153,6 +160,12 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.95, recall: fl
         "kept", F.col(key).eqNullSafe(F.col("component_id")))
 
 
+def _settled(turn: int, new: int, groups: int, recall: float) -> bool:
+    """Whether a turn that connected ``new`` vectors or groups found so little
+    that another would hardly find more.  The first has nothing to compare with."""
+    return turn > 1 and new <= (1 - recall) * groups
+
+
 def _leaves(units: DataFrame, planes: int, trees: int, seed: int, most: int) -> DataFrame:
     """First neighbours: the nearest within leaves of vectors on the same sides
     of random planes.  Crowded leaves are dealt into several at random."""
@@ -224,8 +237,8 @@ def _introduce(graph: DataFrame, units: DataFrame, most: int) -> DataFrame:
 
 
 def _recall(units: DataFrame, groups: DataFrame, threshold: float, seed: int) -> float:
-    """The share of true links within connected vectors, over a fixed number of
-    vectors compared with all."""
+    """The share of a vector's true links that lies within connected vectors, on
+    average over those with links among a fixed number compared with all."""
     asked = units.orderBy(F.xxhash64("row", F.lit(seed))).limit(AUDITED).select(
         "row", "mark").toPandas()
 
@@ -242,5 +255,7 @@ def _recall(units: DataFrame, groups: DataFrame, threshold: float, seed: int) ->
     found = true.join(groups.select(F.col("node").alias("a"), F.col("component").alias("x")), "a",
                       "left").join(groups.select(F.col("node").alias("b"),
                                                  F.col("component").alias("y")), "b", "left")
-    share = found.agg(F.avg(F.coalesce(F.col("x") == F.col("y"), F.lit(False)).cast("int"))).first()[0]
+    own = found.groupBy("a").agg(
+        F.avg(F.coalesce(F.col("x") == F.col("y"), F.lit(False)).cast("int")).alias("share"))
+    share = own.agg(F.avg("share")).first()[0]
     return 1.0 if share is None else share
