@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.llm import language_model, toxicity
+from sieve.llm.byte_pairs import decode_texts, encode_texts
 from sieve.llm.mixing import mix_sources
 from sieve.llm.neighbours import near_duplicate_vectors
 from sieve.llm.packing import pack_pieces
@@ -135,3 +136,14 @@ def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every text byte by byte and decode it again: how many ids it has,
+    and checksums of both results."""
+    vocabulary = tokenizer_path("byte_bpe_50k.json")
+    ids = encode_texts(Tables(spark, root).documents.select("doc_id", "text"), vocabulary).drop("text")
+    return decode_texts(ids, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

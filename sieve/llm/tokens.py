@@ -32,7 +32,8 @@ STEP_BYTES = 4_000_000
 # How byte-level vocabularies write bytes: printable Latin-1 characters stand for
 # themselves, all others for the characters from 256 on, in order.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+BYTE_SYMBOLS = {b: b for b in _PRINTED} | {
+    b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -66,7 +67,7 @@ class WordEncoder(dict):
     def _letters(self, word: str) -> bytes:
         """The ids of lower-case letters, straight from the merge rules."""
         if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
         ids = [t.id for t in self.tokenizer.model.tokenize(word)]
         return pack(f"<{len(ids)}I", *ids)
 
