@@ -45,9 +45,9 @@ UNSETTLED = re.compile("[^\0-՗ -⁯←-⏿ぁ-ゖ゠-ヿ"
 AFTER_SPACE = re.compile(r"\s ")
 PARTS = re.compile(r"(?<!\s) ")
 
-# Parts and words that a worker remembers before it starts afresh (about 300 MB),
+# Parts and words that a worker remembers before it starts afresh (about 200 MB),
 # and the size of its table of pairs of tokens.
-MEMO_WORDS = 1_500_000
+MEMO_WORDS = 800_000
 PAIR_BITS = 20
 HASH = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,11 +56,11 @@ STEP_BYTES = 4_000_000
 
 NEVER = 1 << 62
 
-_CODERS: dict[str, "PairCoder"] = {}
+_ENCODERS: dict[str, "PairEncoder"] = {}
 
 
-class PairCoder:
-    """Encodes and decodes with a vocabulary file.
+class PairEncoder:
+    """Encodes with a vocabulary file.
 
     The file must hold a byte-level BPE model without options that change how
     it merges; anything else raises ValueError.
@@ -104,9 +104,6 @@ class PairCoder:
         self.sizes = np.zeros(self.nothing, "int64")
         self.sizes[list(ids.values())] = list(map(len, ids))
         self.pairs = np.full(1 << PAIR_BITS, -1, "int64")
-        byte = {chr(s): b for b, s in BYTE_SYMBOLS.items()}
-        self.pieces = {i: bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode()
-                       for t, i in [*ids.items(), *self.special.items()]}
 
     @staticmethod
     def _check(spec: dict) -> None:
@@ -203,7 +200,8 @@ class PairCoder:
         if words:
             self._learn(list(words))
         ids = self.words.__getitem__
-        self.parts.update((p, b"".join(map(ids, found))) for p, found in parts.items())
+        self.parts.update((p, ids(found[0]) if len(found) == 1 else b"".join(map(ids, found)))
+                          for p, found in parts.items())
         return [b"".join(map(ids, head)) + b"".join(map(self.parts.__getitem__, tail))
                 for head, tail in zip(heads, tails)]
 
@@ -218,6 +216,18 @@ class PairCoder:
         return [next(plain) + b"".join([pack("<I", self.special[t[a:b]]) + next(plain)
                                         for a, b in zip(c[1:-1:2], c[2::2])]) for t, c in zip(texts, cuts)]
 
+
+class PairDecoder:
+    """Decodes with a vocabulary file of a byte-level model."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        byte = {chr(s): b for b, s in BYTE_SYMBOLS.items()}
+        tokens = [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]
+        self.pieces = {i: bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode()
+                       for t, i in tokens}
+
     def decode(self, texts: list[bytes | None]) -> list[str]:
         """The text of each row's ids; ids outside the vocabulary have none, and
         bytes that are not UTF-8 read as U+FFFD."""
@@ -226,12 +236,12 @@ class PairCoder:
             "utf-8", "replace") for ids in texts]
 
 
-def coder(path: str) -> PairCoder:
-    """The coder of a vocabulary file, kept for later tasks of the worker."""
-    if path not in _CODERS:
-        _CODERS[path] = PairCoder(path)
-    remember(_CODERS[path].words, _CODERS[path].parts)
-    return _CODERS[path]
+def pair_encoder(path: str) -> PairEncoder:
+    """The encoder of a vocabulary file, kept for later tasks of the worker."""
+    if path not in _ENCODERS:
+        _ENCODERS[path] = PairEncoder(path)
+    remember(_ENCODERS[path].words, _ENCODERS[path].parts)
+    return _ENCODERS[path]
 
 
 def _with_column(df: DataFrame, source: str, source_type: DataType, name: str, new_type: DataType,
@@ -261,10 +271,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     unsigned 32-bit integers).  A NULL text is encoded as an empty one, which has
     no ids; repeated rows stay.  Raises ValueError if there is a column ``ids`` or
     ``_value``."""
-    return _with_column(docs, text, StringType(), "ids", BinaryType(), lambda: coder(vocabulary).encode)
+    return _with_column(docs, text, StringType(), "ids", BinaryType(), lambda: pair_encoder(vocabulary).encode)
 
 
 def decode_texts(tokens: DataFrame, vocabulary: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """Each row with the text of its ids as a new column ``name``; NULL ids give
     an empty text.  Raises ValueError if there is a column ``name`` or ``_value``."""
-    return _with_column(tokens, ids, BinaryType(), name, StringType(), lambda: coder(vocabulary).decode)
+    return _with_column(tokens, ids, BinaryType(), name, StringType(), lambda: PairDecoder(vocabulary).decode)

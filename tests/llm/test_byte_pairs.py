@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sieve.llm.byte_pairs import PairCoder, decode_texts, encode_texts
+from sieve.llm.byte_pairs import PairDecoder, PairEncoder, decode_texts, encode_texts
 from sieve.llm.queries import encode_documents
 from sieve.llm.tokens import ID, tokenizer_path
 
@@ -29,26 +29,25 @@ def test_ids_equal_the_library(library):
     rng = random.Random(7)
     texts = ["".join(rng.choices("aaabtheinor  're\n\t.,!0é日🎉", k=rng.randint(0, 60))) for _ in range(3000)]
     texts += ODD
-    coder = PairCoder(PATH)
-    got = coder.encode(texts)
+    got = PairEncoder(PATH).encode(texts)
     assert [np.frombuffer(x, ID).tolist() for x in got] == [
         library.encode(t, add_special_tokens=False).ids for t in texts]
-    assert coder.decode(got) == texts
+    assert PairDecoder(PATH).decode(got) == texts
 
 
 def test_every_token_is_its_own_encoding_or_unreachable(library):
     """Tokens that no text gives are never emitted."""
     vocabulary = library.get_vocab()
-    coder = PairCoder(PATH)
-    texts = [coder.pieces[i].decode("utf-8", "replace") for i in vocabulary.values()]
-    assert [np.frombuffer(x, ID).tolist() for x in coder.encode(texts)] == [
+    pieces = PairDecoder(PATH).pieces
+    texts = [pieces[i].decode("utf-8", "replace") for i in vocabulary.values()]
+    assert [np.frombuffer(x, ID).tolist() for x in PairEncoder(PATH).encode(texts)] == [
         e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_broken_and_unknown_ids_decode_like_the_library(library):
     rng = random.Random(3)
     rows = [[rng.randrange(50_257) for _ in range(20)] for _ in range(500)]
-    got = PairCoder(PATH).decode([np.array([*r, 4_000_000_000], ID).tobytes() for r in rows] + [None])
+    got = PairDecoder(PATH).decode([np.array([*r, 4_000_000_000], ID).tobytes() for r in rows] + [None])
     assert got == [library.decode(r, skip_special_tokens=False) for r in rows] + [""]
 
 
@@ -78,7 +77,7 @@ def test_other_models_are_refused(scratch_dir):
     with open(f"{scratch_dir}/words.json", "w", encoding="utf-8") as f:
         json.dump(spec, f)
     with pytest.raises(ValueError, match="byte-level"):
-        PairCoder(f"{scratch_dir}/words.json")
+        PairEncoder(f"{scratch_dir}/words.json")
 
 
 def test_documents(spark, make_docs, odd_rows, scratch_dir, library):
