@@ -6,6 +6,7 @@ from sieve.functions.text import (
     is_blank,
     lookup_text,
     not_blank,
+    number_order,
     path_segment,
     plain_decimal,
     plain_double,
@@ -20,6 +21,7 @@ __all__ = [
     "is_blank",
     "lookup_text",
     "not_blank",
+    "number_order",
     "path_segment",
     "plain_decimal",
     "plain_double",

@@ -59,6 +59,19 @@ def plain_double(c: ColumnOrName) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def number_order(c: ColumnOrName) -> Column:
+    """Text that sorts as the plain decimal numbers in a column do, whatever their
+    number of digits; NULL where there is none."""
+    t = F.trim(_col(c).cast("string"))
+    whole = F.ltrim(F.regexp_extract(t, "^[+-]?([0-9]*)", 1), F.lit("0"))
+    decimals = F.rtrim(F.regexp_extract(t, "[.]([0-9]*)$", 1), F.lit("0"))
+    size = F.concat(F.lpad(F.length(whole).cast("string"), 9, "0"), whole, F.lit("."), decimals)
+    # Of numbers below zero, the greater one has the smaller digits.
+    below = F.concat(F.lit("0"), F.translate(size, "0123456789", "9876543210"), F.lit("~"))
+    return F.when(t.rlike(PLAIN_DECIMAL), F.when(size == "000000000.", "1").when(
+        t.startswith("-"), below).otherwise(F.concat(F.lit("2"), size)))
+
+
 def plain_integer(c: ColumnOrName) -> Column:
     """Trimmed text made of an optional sign and digits, as a bigint, else NULL
     ('3.0' and overflowing values give NULL)."""

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from sieve.functions import concat_key
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim leading and trailing spaces from every top-level string column.
+def trim_strings(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim leading and trailing spaces from every top-level string column but
+    those in ``keep``.
 
     One projection: names, order, types and row count are kept, other types
     pass through, NULL stays NULL and '' stays ''.  Trimming twice equals
@@ -20,7 +21,7 @@ def trim_strings(df: DataFrame) -> DataFrame:
     """
     cols = [
         F.trim(F.col(f"`{f.name}`")).alias(f.name)
-        if isinstance(f.dataType, T.StringType)
+        if isinstance(f.dataType, T.StringType) and f.name not in keep
         else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ]

@@ -53,25 +53,35 @@ def _domain_sql(lookup: str) -> str:
             f"AND {_lookup_text('inactive')} = 'N' AND {_lookup_text('code')} IS NOT NULL")
 
 
-def _record(fields, filled: bool, numeric=()) -> str:
+def record_forms(record, filled: bool | None) -> str:
+    """The ``record`` entry of a finding's ``named_struct``, from a function that
+    gives it with NULLs left out or filled; both, the second as ``filled``, when
+    ``filled`` is None."""
+    if filled is None:
+        return f"'record', {record(False)}, 'filled', {record(True)}"
+    return f"'record', {record(filled)}"
+
+
+def _record(fields, filled: bool | None, numeric=()) -> str:
     """``to_json(named_struct(...))`` of the given ``(name, expression)``
-    pairs; with ``filled``, NULL text becomes '' and NULL numbers 0."""
-    parts = []
-    for name, expr in fields:
-        if filled and name in numeric:
-            expr = f"coalesce({expr}, 0)"
-        elif filled:
-            expr = f"coalesce({expr}, '')"
-        parts.append(f"'{name}', {expr}")
-    return f"to_json(named_struct({', '.join(parts)}))"
+    pairs; filled, NULL text becomes '' and NULL numbers 0."""
+    def record(filled: bool) -> str:
+        blank = lambda name: "0" if name in numeric else "''"
+        parts = (f"'{n}', " + (f"coalesce({e}, {blank(n)})" if filled else e) for n, e in fields)
+        return f"to_json(named_struct({', '.join(parts)}))"
+
+    return record_forms(record, filled)
 
 
 def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
-              broadcast_lookups: bool, broadcast_catalog: bool, filled: bool,
+              broadcast_lookups: bool, broadcast_catalog: bool, filled: bool | None,
               row_findings_sql, label: bool = True) -> str:
     """The SQL text of the fused suite for the chosen rules; with ``label``
     the findings carry their catalog severity and rules the catalog marks
-    inactive are dropped."""
+    inactive are dropped.  ``filled`` is that of :func:`record_forms`."""
+    forms = ("record", "filled") if filled is None else ("record",)
+    found = ", ".join(["pk", "f.code AS code", *(f"f.{c} AS {c}" for c in forms)])
+    records = ", ".join(forms)
     trimmed = ", ".join(c if c in MEASURES else f"trim({c}) AS {c}" for c in BUILDING_COLUMNS)
     ctes = [f"b AS (SELECT pk, {trimmed} FROM {{buildings}})"]
     parts = []
@@ -89,10 +99,10 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
             f"flagged AS (SELECT {hint}b.*{''.join(', ' + f for f in flags)} "
             f"FROM b {' '.join(joins)})")
         ctes.append(
-            "row_found AS (SELECT pk, f.code AS code, f.record AS record FROM flagged "
+            f"row_found AS (SELECT {found} FROM flagged "
             f"LATERAL VIEW explode({row_findings_sql(row_rules, params, filled)}) t AS f "
             "WHERE f IS NOT NULL)")
-        parts.append("SELECT pk, code, record FROM row_found")
+        parts.append(f"SELECT pk, code, {records} FROM row_found")
     if group_codes:
         # One aggregation at three grains (grouping_id 0: institution, year
         # and number; 2: institution and number; 3: institution), so the
@@ -108,21 +118,21 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
                            ("B_KEY", "concat(B_INST, B_YEAR, B_NUMBER)"), ("count", "n")],
                           filled, numeric=("count",))
             cases.append(f"CASE WHEN g = 0 AND n > 1 THEN named_struct('code', 'b99a', "
-                         f"'record', {rec}) END")
+                         f"{rec}) END")
         if "b06b" in group_codes:
             rec = _record([("B_INST", "B_INST"), ("B_NUMBER", "B_NUMBER"), ("count", "n")],
                           filled, numeric=("count",))
             cases.append(f"CASE WHEN g = 2 AND n > 1 THEN named_struct('code', 'b06b', "
-                         f"'record', {rec}) END")
+                         f"{rec}) END")
         if "b03c" in group_codes:
             rec = _record([("B_INST", "B_INST"), ("LEASE_SPACE", "leased")], filled,
                           numeric=("LEASE_SPACE",))
             cases.append(f"CASE WHEN g = 3 AND leased > 0 THEN named_struct('code', 'b03c', "
-                         f"'record', {rec}) END")
+                         f"{rec}) END")
         ctes.append(
-            "group_found AS (SELECT pk, f.code AS code, f.record AS record FROM key_counts "
+            f"group_found AS (SELECT {found} FROM key_counts "
             f"LATERAL VIEW explode(array({', '.join(cases)})) t AS f WHERE f IS NOT NULL)")
-        parts.append("SELECT pk, code, record FROM group_found")
+        parts.append(f"SELECT pk, code, {records} FROM group_found")
     if sibling_codes:
         ctes.append("batches AS (SELECT DISTINCT pk, batch_id FROM {submissions})")
         ctes.append(
@@ -156,18 +166,18 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
                                    "Sum_NonPro_Area"))
             cases.append(
                 "CASE WHEN B_OWNERSHIP = 'O' AND B_GROSS IS NOT NULL AND B_GROSS < pro + nonpro "
-                f"THEN named_struct('code', 'b12c', 'record', {rec}) END")
+                f"THEN named_struct('code', 'b12c', {rec}) END")
         if "b99b" in sibling_codes:
             rec = _record([("B_INST", "B_INST"), ("B_LOCATION", "B_LOCATION"),
                            ("B_OWNERSHIP", "B_OWNERSHIP"), ("B_NUMBER", "B_NUMBER")], filled)
-            cases.append(f"CASE WHEN numbered = 0 THEN named_struct('code', 'b99b', 'record', {rec}) END")
+            cases.append(f"CASE WHEN numbered = 0 THEN named_struct('code', 'b99b', {rec}) END")
         ctes.append(
-            "sib_found AS (SELECT pk, f.code AS code, f.record AS record FROM sib "
+            f"sib_found AS (SELECT {found} FROM sib "
             f"LATERAL VIEW explode(array({', '.join(cases)})) t AS f WHERE f IS NOT NULL)")
-        parts.append("SELECT pk, code, record FROM sib_found")
+        parts.append(f"SELECT pk, code, {records} FROM sib_found")
     ctes.append("findings AS (" + " UNION ALL ".join(parts) + ")")
     if not label:
-        return "WITH " + ",\n".join(ctes) + "\nSELECT pk, code, record FROM findings"
+        return "WITH " + ",\n".join(ctes) + f"\nSELECT pk, code, {records} FROM findings"
     severity = (
         "CASE WHEN lower(trim(Results)) IN ('explaination', 'explantion') THEN 'explanation' "
         "ELSE lower(trim(Results)) END")
@@ -182,14 +192,14 @@ def suite_sql(row_rules, group_codes, sibling_codes, params, severities: dict,
     return (
         "WITH " + ",\n".join(ctes) + "\n"
         f"SELECT {hint}f.pk, f.code, CASE WHEN catalog.code IS NULL THEN map({default})[f.code] "
-        "ELSE catalog.e.severity END AS severity, f.record "
+        f"ELSE catalog.e.severity END AS severity, {', '.join(f'f.{c}' for c in forms)} "
         "FROM findings f LEFT JOIN catalog ON f.code = catalog.code "
         "WHERE coalesce(catalog.e.active, true)"
     )
 
 
 def run_suite(tables: Tables, row_rules, group_codes, sibling_codes, params, severities,
-              filled: bool, row_findings_sql, label: bool = True) -> DataFrame:
+              filled: bool | None, row_findings_sql, label: bool = True) -> DataFrame:
     """The findings table ``(pk, code, severity, record)`` of the chosen
     rules, planned as one statement."""
     small_lookups = all(tables.row_count(t) <= BROADCAST_MAX_ROWS

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sieve.functions import concat_key
 from sieve.operators.clean import trim_strings
 from sieve.operators.siblings import buildings_with_room_totals
-from sieve.plans.building_suite import run_suite
+from sieve.plans.building_suite import record_forms, run_suite
 from sieve.sources.lookups import active_institution_ids, checked_broadcast, code_domain
 from sieve.sources.tables import Tables
 
@@ -298,24 +298,23 @@ def _field_sql(col: str, filled: bool) -> str:
     return f"coalesce({col}, '')"
 
 
-def row_findings_sql(rules, params: RuleParams, filled: bool = False) -> str:
+def row_findings_sql(rules, params: RuleParams, filled: bool | None = False) -> str:
     """One SQL expression giving, per row, an array with one ``(code,
     record)`` entry per rule, NULL where the rule does not fire (callers drop
     the NULLs after exploding, which keeps the projection in generated
     code).  With
     ``filled``, NULL strings become '' and NULL or NaN measures 0 in the
-    record, the form reviewers receive."""
+    record, the form reviewers receive; with None, the entry has both forms."""
     cases = []
     for r in rules:
-        fields = ", ".join(f"'{c}', {_field_sql(c, filled)}" for c in r.columns)
-        cases.append(
-            f"CASE WHEN {r.predicate(params)} THEN named_struct('code', '{r.code}', "
-            f"'record', to_json(named_struct({fields}))) END"
-        )
+        record = lambda filled: "to_json(named_struct(" + ", ".join(
+            f"'{c}', {_field_sql(c, filled)}" for c in r.columns) + "))"
+        cases.append(f"CASE WHEN {r.predicate(params)} THEN named_struct('code', '{r.code}', "
+                     f"{record_forms(record, filled)}) END")
     return "array(" + ", ".join(cases) + ")"
 
 
-def _suite(tables: Tables, params: RuleParams, codes, filled: bool, label: bool) -> DataFrame:
+def _suite(tables: Tables, params: RuleParams, codes, filled: bool | None, label: bool) -> DataFrame:
     codes = set(RULE_CODES if codes is None else codes)
     return run_suite(
         tables,
@@ -336,13 +335,14 @@ def building_findings(tables: Tables, params: RuleParams = RuleParams(),
 
 
 def validate_buildings(tables: Tables, params: RuleParams = RuleParams(),
-                       filled: bool = False) -> DataFrame:
+                       filled: bool | None = False, codes=None) -> DataFrame:
     """The findings table of a building validation run:
     ``(pk, code, severity, record)``.  Severities come from the rule catalog,
     normalised (a catalog row without one gives NULL; a code the catalog lacks
     keeps the rule's own severity); rules the catalog marks inactive are
-    skipped."""
-    return _suite(tables, params, None, filled, label=True)
+    skipped.  With ``filled``, records show NULLs as 0 or ''; with None, they
+    have both forms, the second as ``filled``.  ``codes`` chooses rules."""
+    return _suite(tables, params, codes, filled, label=True)
 
 
 # Query entry points: each takes a session and the folder holding the tables.

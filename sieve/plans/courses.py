@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sieve.functions import (
     is_blank,
     not_blank,
+    number_order,
     plain_decimal,
     plain_double,
     plain_integer,
@@ -205,9 +206,10 @@ def courses_credit_range_inverted(spark: SparkSession, root: str) -> DataFrame:
     """Course rows whose minimum credit exceeds their maximum credit."""
     c = clean_courses(Tables(spark, root).courses).select(
         "pk", *SECTION, plain_decimal("C_MIN_CREDIT").alias("low"),
-        plain_decimal("C_MAX_CREDIT").alias("high"))
+        plain_decimal("C_MAX_CREDIT").alias("high"),
+        number_order("C_MIN_CREDIT").alias("low_order"), number_order("C_MAX_CREDIT").alias("high_order"))
     # Compared as written; two decimals are enough to show.
-    found = checks.check_where(c, ["pk", *SECTION, "low", "high"], "low > high")
+    found = checks.check_where(c, ["pk", *SECTION, "low", "high"], "low_order > high_order")
     return found.select("pk", *SECTION, F.col("low").try_cast("decimal(9,2)").alias("min_credit"),
                         F.col("high").try_cast("decimal(9,2)").alias("max_credit"))
 

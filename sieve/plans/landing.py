@@ -9,7 +9,7 @@ import posixpath
 
 import pandas as pd
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import grouped_integer, path_segment, plain_double
@@ -36,12 +36,12 @@ def declared_type(kind: str, column: str) -> str:
 
 
 def landing_rows(files: DataFrame, kind: str) -> DataFrame:
-    """``(path, row_no, fields, raw, is_text)`` of every readable file of one
-    kind (path segment 2)."""
+    """``(path, row_no, fields, raw, error, is_text)`` of every file of one kind
+    (path segment 2); a damaged file is one row with its ``error`` only."""
     mine = files.where(path_segment(F.col("path"), 2) == kind)
-    text = text_rows(profile_files(mine)).withColumn("is_text", F.lit(True))
-    binary = binary_rows(mine).where("error IS NULL").drop("error").withColumn(
-        "is_text", F.lit(False))
+    text = text_rows(profile_files(mine)).withColumns(
+        {"error": F.lit(None).cast("string"), "is_text": F.lit(True)})
+    binary = binary_rows(mine).withColumn("is_text", F.lit(False))
     return text.unionByName(binary)
 
 
@@ -51,12 +51,15 @@ def damaged_files(files: DataFrame) -> DataFrame:
     return binary_rows(files).where("error IS NOT NULL").select("path", "error")
 
 
-def load_kind(files: DataFrame, kind: str) -> DataFrame:
+def load_kind(files: DataFrame, kind: str, damaged: bool = False) -> DataFrame:
     """One typed row per data row of every file of a kind, taking columns by
     position; ``malformed`` marks text rows without exactly the declared
-    number of fields and ``raw`` keeps their text for review."""
+    number of fields and ``raw`` keeps their text for review.  With ``damaged``,
+    each file that can't be decoded is a row with its ``error``."""
     cols = DECLARED[kind]
     rows = landing_rows(files, kind)
+    if not damaged:
+        rows = rows.where("error IS NULL")
     typed = []
     for i, c in enumerate(cols, start=1):
         raw = F.try_element_at(F.col("fields"), F.lit(i))
@@ -73,6 +76,7 @@ def load_kind(files: DataFrame, kind: str) -> DataFrame:
         "path", F.col("row_no").cast("int").alias("row_no"),
         F.when(pk_text.rlike("^[0-9]+$"), pk_text.try_cast("bigint")).alias("pk"),
         *typed, malformed.alias("malformed"), F.when(malformed, F.col("raw")).alias("raw"),
+        *(["error"] if damaged else []),
     )
 
 
@@ -116,11 +120,15 @@ def check_files_strict(files: DataFrame) -> None:
         raise ValueError("schema differs in: " + ", ".join(r.path for r in bad))
 
 
+def readable(content: Column, length: Column) -> Column:
+    """Whether a file has content of a known format."""
+    return ~file_format(content, length).isin("empty", "unknown")
+
+
 def archive_manifest(files: DataFrame) -> DataFrame:
     """Where each file is kept -- 'archive' when readable, 'error' when empty
     or of unknown format -- with its length and SHA-256."""
-    fmt = file_format(F.col("content"), F.col("length"))
-    zone = F.when(fmt.isin("empty", "unknown"), "error").otherwise("archive")
+    zone = F.when(readable(F.col("content"), F.col("length")), "archive").otherwise("error")
     return files.select("path", zone.alias("zone"), "length",
                         F.sha2(F.col("content"), 256).alias("sha256"))
 
@@ -150,14 +158,19 @@ def _write_files(archive_root: str, error_root: str):
     return write
 
 
-def archive_files(files: DataFrame, archive_root: str, error_root: str) -> DataFrame:
+def archive_files(files: DataFrame, archive_root: str, error_root: str,
+                  zones: DataFrame | None = None) -> DataFrame:
     """Copy every file byte for byte under its zone root with the same
     relative path; a file already there with the same content is not written
     again.  Runs on the executors; the roots are absolute paths of a shared mount
-    or addresses of a store (``s3://``, ``gs://``, ``hdfs://``)."""
-    fmt = file_format(F.col("content"), F.col("length"))
-    zone = F.when(fmt.isin("empty", "unknown"), "error").otherwise("archive")
-    return files.select("path", zone.alias("zone"), "content").mapInPandas(
+    or addresses of a store (``s3://``, ``gs://``, ``hdfs://``).  ``zones`` gives the
+    ``zone`` of each ``path`` where it is known better than by format."""
+    if zones is None:
+        zone = F.when(readable(F.col("content"), F.col("length")), "archive").otherwise("error")
+        files = files.withColumn("zone", zone)
+    else:
+        files = files.join(zones.select("path", "zone"), "path")
+    return files.select("path", "zone", "content").mapInPandas(
         _write_files(archive_root, error_root), "path string, written boolean")
 
 

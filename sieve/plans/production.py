@@ -24,21 +24,24 @@ KEY = ("B_INST", "B_YEAR", "B_NUMBER")
 SINK_COLUMNS = (*BUILDING_COLUMNS, "B_KEY")
 
 
-def approved_pks(submissions: DataFrame, approvals: DataFrame,
-                 file_type: str | None = "buildings") -> DataFrame:
-    """``(pk, inst_id, uploaded_at)`` of submissions whose latest decisions
-    (greatest ``decided_at``) are all 'approved'.  One aggregate per pk:
-    the largest ``(decided_at, not approved)`` pair is 'not approved' exactly
-    when some decision at the latest time is not an approval."""
-    d = normalised_decisions(approvals)
-    latest_ok = d.groupBy("pk").agg(
+def decided_approved(approvals: DataFrame) -> DataFrame:
+    """``pk`` of submissions whose latest decisions (greatest ``decided_at``) are
+    all 'approved'.  One aggregate per pk: the largest ``(decided_at, not
+    approved)`` pair is 'not approved' exactly when some decision at the latest
+    time is not an approval."""
+    return normalised_decisions(approvals).groupBy("pk").agg(
         F.max(F.struct("decided_at", (F.col("decision") != "approved").alias("blocked")))
         .alias("latest")
     ).where(~F.col("latest.blocked")).select("pk")
+
+
+def approved_pks(submissions: DataFrame, approvals: DataFrame,
+                 file_type: str | None = "buildings") -> DataFrame:
+    """``(pk, inst_id, uploaded_at)`` of approved submissions."""
     facts = submission_facts(submissions)
     if file_type is not None:
         facts = facts.where(F.col("file_type") == file_type)
-    return facts.join(latest_ok, "pk").select("pk", "inst_id", "uploaded_at")
+    return facts.join(decided_approved(approvals), "pk").select("pk", "inst_id", "uploaded_at")
 
 
 def sink_shape(buildings: DataFrame) -> DataFrame:

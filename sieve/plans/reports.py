@@ -81,9 +81,10 @@ def by_institution(findings: DataFrame, submissions: DataFrame, institutions: Da
 
 def message_chunks(findings: DataFrame, checkpoint_dir: str | None = None,
                    rows_per_message: int = MESSAGE_ROWS,
-                   spread: int = NUMBERING_SPREAD) -> DataFrame:
+                   spread: int = NUMBERING_SPREAD, subject: str = "pk") -> DataFrame:
     """Findings as JSON messages of at most ``rows_per_message`` rows per
-    ``(pk, code, chunk)``.
+    ``(pk, code, chunk)``; ``subject`` names the column that takes the place of
+    ``pk`` where findings are about something else.
 
     Each finding is numbered within its ``(pk, code)`` without ever putting a
     whole group in one task: rows get a stable id, are spread over
@@ -96,23 +97,21 @@ def message_chunks(findings: DataFrame, checkpoint_dir: str | None = None,
     if checkpoint_dir is not None:
         stable = stable.checkpoint(eager=True)
     stable = stable.withColumn("_sub", F.pmod(F.xxhash64("_rid"), F.lit(spread)))
-    sub_sizes = stable.groupBy("pk", "code", "_sub").agg(F.count(F.lit(1)).alias("_m"))
-    before = Window.partitionBy("pk", "code").orderBy("_sub").rowsBetween(
+    sub_sizes = stable.groupBy(subject, "code", "_sub").agg(F.count(F.lit(1)).alias("_m"))
+    before = Window.partitionBy(subject, "code").orderBy("_sub").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sub_sizes.select(
-        "pk", "code", "_sub", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("pk", "code", "_sub").orderBy("_rid")
+        subject, "code", "_sub", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(subject, "code", "_sub").orderBy("_rid")
     numbered = stable.withColumn("_n", F.row_number().over(within) - 1).join(
-        offsets, ["pk", "code", "_sub"])
+        offsets, [subject, "code", "_sub"])
     chunked = numbered.withColumn(
         "chunk", F.floor((F.col("_offset") + F.col("_n")) / rows_per_message).cast("int"))
-    grouped = chunked.groupBy("pk", "code", "chunk").agg(
+    grouped = chunked.groupBy(subject, "code", "chunk").agg(
         F.collect_list("record").alias("_data"))
-    message = F.concat(
-        F.lit('{"code":"'), F.col("code"), F.lit('","pk":'), F.col("pk").cast("string"),
-        F.lit(',"data":['), F.array_join("_data", ","), F.lit("]}"),
-    )
-    return grouped.select("pk", "code", "chunk", F.size("_data").alias("n_rows"),
+    head = F.rtrim(F.to_json(F.struct("code", subject)), F.lit("}"))
+    message = F.concat(head, F.lit(',"data":['), F.array_join("_data", ","), F.lit("]}"))
+    return grouped.select(subject, "code", "chunk", F.size("_data").alias("n_rows"),
                           message.alias("message"))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sieve.functions import lookup_text, trim_spaces
-from sieve.functions.text import PLAIN_DECIMAL, sql_string
+from sieve.functions.text import number_order, sql_string
 from sieve.operators.clean import trim_strings
 from sieve.operators.siblings import BUILDING_KEY, ROOM_KEY, pk_batches
+from sieve.plans.building_suite import record_forms
 from sieve.sources.catalog import catalog_by_code
 from sieve.sources.tables import Tables
 
@@ -65,27 +66,31 @@ def rule_codes(tables: Tables, pack: Pack) -> DataFrame:
                 .when(F.coalesce(usable, F.lit(False)), "ready").otherwise("broken").alias("state"))
 
 
+def _is_blank(column: str, text: set[str]) -> str:
+    return f"coalesce({column} = '', true)" if column in text else f"{column} IS NULL"
+
+
 def _condition(kind: str, fields: list[str], text: set[str], codes: list[str]) -> str:
-    blank = lambda c: f"coalesce({c} = '', true)" if c in text else f"{c} IS NULL"
     if kind == "invalid":
         c = f"CAST({fields[0]} AS STRING)"
         known = f"{c} IN ({', '.join(map(sql_string, codes))})" if codes else "false"
-        return f"NOT {blank(fields[0])} AND NOT {known}"
+        return f"NOT {_is_blank(fields[0], text)} AND NOT {known}"
     if kind == "exceeds":
-        a, b = (f"CASE WHEN CAST({c} AS STRING) RLIKE {sql_string(PLAIN_DECIMAL)} "
-                f"THEN try_cast({c} AS DECIMAL(38,10)) END" for c in fields)
-        return f"{a} > {b}"
+        return " > ".join(f"_number_{c}" for c in fields)
     return "_orphan"
 
 
-def run_pack(tables: Tables, pack: Pack) -> DataFrame:
+def run_pack(tables: Tables, pack: Pack, filled: bool | None = False,
+             kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Findings ``(pk, code, severity, record)`` of every active, ready rule.
 
     The definitions and the codes they refer to are configuration and become
     part of the plan: checks of one sort share a scan, and all checks for
-    repeated values share one exchange."""
-    ready = rule_codes(tables, pack).where("active AND state = 'ready'").orderBy(
-        "code", "kind", "fields", "domain").collect()
+    repeated values share one exchange.  With ``filled``, records show NULLs as 0
+    or ''; with None, they have both forms, the second as ``filled``.  ``kinds``
+    chooses the kinds of check."""
+    ready = rule_codes(tables, pack).where("active AND state = 'ready'").where(
+        F.col("kind").isin(*(kinds or pack.kinds))).orderBy("code", "kind", "fields", "domain").collect()
     domains = {r["domain"] for r in ready if r["kind"] == "invalid"}
     codes: dict[str, list[str]] = {}
     for r in tables.code_lists.where(
@@ -96,21 +101,25 @@ def run_pack(tables: Tables, pack: Pack) -> DataFrame:
 
     data = tables[pack.table]
     text = {f.name for f in data.schema.fields if isinstance(f.dataType, StringType)}
-    rows = trim_strings(data)
+    rows = trim_strings(data, keep=(ROW_KEY,))
     if any(r["kind"] == "orphan" for r in ready):
         rows = _with_orphans(rows, tables)
+    compared = {c for r in ready if r["kind"] == "exceeds" for c in r["fields"].split(",")}
+    rows = rows.withColumns({f"_number_{c}": number_order(c) for c in sorted(compared)})
 
     def finding(r: Row) -> str:
         shown = dict.fromkeys([*pack.identity, *r["fields"].split(",")])
-        record = ", ".join(f"'{c}', {c}" for c in shown)
+        value = lambda c, filled: f"coalesce({c}, {_nothing(c, text)})" if filled else c
+        record = lambda filled: "to_json(named_struct(" + ", ".join(
+            f"'{c}', {value(c, filled)}" for c in shown) + "))"
         return (f"named_struct('code', {sql_string(r['code'])}, 'severity', "
                 f"{sql_string(r['severity']) if r['severity'] is not None else 'CAST(NULL AS STRING)'}, "
-                f"'record', to_json(named_struct({record})))")
+                f"{record_forms(record, filled)})")
 
     parts = []
     missing = [r for r in ready if r["kind"] == "missing"]
     if missing:
-        parts.append(_missing(rows, missing, pack))
+        parts.append(_missing(rows, missing, pack, text, filled))
     single = [r for r in ready if r["kind"] not in ("missing", "repeated")]
     if single:
         cases = ", ".join(
@@ -128,31 +137,62 @@ def run_pack(tables: Tables, pack: Pack) -> DataFrame:
         parts.append(rows.select(ROW_KEY, F.explode(F.expr(f"array({keys})")).alias("x")).withColumn(
             "n", F.count(F.lit(1)).over(same)).where("n > 1").select(ROW_KEY, "x.f.*"))
     if not parts:
-        return tables.spark.createDataFrame([], "pk bigint, code string, severity string, record string")
+        key = data.schema[ROW_KEY].dataType.simpleString()
+        more = ", filled string" if filled is None else ""
+        return tables.spark.createDataFrame(
+            [], f"{ROW_KEY} {key}, code string, severity string, record string{more}")
     return reduce(DataFrame.union, parts)
 
 
-def _missing(rows: DataFrame, rules: list[Row], pack: Pack) -> DataFrame:
-    """Findings of the rules whose columns are all blank.  There are very many
-    of them, so they are rows of a constant that each data row is filtered by,
-    rather than an expression each.  A blank value is '' or NULL, which makes
-    the record's values text or absent."""
-    columns = sorted({c for r in rules for c in [*pack.identity, *r["fields"].split(",")]})
-    place = columns.index
-    constant = F.array(*[F.struct(
-        F.lit(r["code"]).alias("code"), F.lit(r["severity"]).cast("string").alias("severity"),
-        F.array(*[F.lit(place(c)) for c in r["fields"].split(",")]).alias("tested"),
-        F.array(*[F.lit(place(c)) for c in dict.fromkeys([*pack.identity, *r["fields"].split(",")])])
-        .alias("shown")) for r in rules])
-    held = rows.select(ROW_KEY, F.array(*[F.col(c).cast("string") for c in columns]).alias("v"))
-    value = lambda i: F.get(F.col("v"), i)
-    found = held.select(ROW_KEY, "v", F.explode(F.filter(constant, lambda r: F.forall(
-        r["tested"], lambda i: F.coalesce(value(i) == "", F.lit(True))))).alias("r"))
-    names = F.array(*map(F.lit, columns))
-    record = F.to_json(F.map_from_entries(F.transform(
-        F.filter("r.shown", lambda i: value(i).isNotNull()),
-        lambda i: F.struct(F.get(names, i), value(i)))))
-    return found.select(ROW_KEY, "r.code", "r.severity", record.alias("record"))
+def _nothing(column: str, text: set[str]) -> str:
+    """What a filled record shows for NULL."""
+    return "''" if column in text else "0"
+
+
+def _missing(rows: DataFrame, rules: list[Row], pack: Pack, text: set[str], filled: bool | None) -> DataFrame:
+    """Findings of the rules whose columns are all blank.
+
+    There are very many of them, but few patterns of blanks: each row gets its
+    pattern (a character a column: 0 a value, 1 NULL, 2 ''), the rules are
+    decided once for every distinct pattern, and rows take over what theirs
+    breaks.  The blank part of a record is known from the pattern too."""
+    tested = sorted({c for r in rules for c in r["fields"].split(",")})
+    pattern = F.expr("concat(" + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN '1' " + (f"WHEN {c} = '' THEN '2' " if c in text else "") + "ELSE '0' END"
+        for c in tested) + ")")
+    names = F.expr(f"array({', '.join(map(sql_string, tested))})")
+
+    def rule(r: Row) -> str:
+        fields = dict.fromkeys(r["fields"].split(","))
+        more = [c for c in fields if c not in pack.identity]
+        places = lambda columns: f"CAST(array({', '.join(str(tested.index(c)) for c in columns)}) AS ARRAY<INT>)"
+        filled = ",".join(f'"{c}":' + ('""' if c in text else "0") for c in more)
+        severity = "CAST(NULL AS STRING)" if r["severity"] is None else sql_string(r["severity"])
+        return (f"named_struct('code', {sql_string(r['code'])}, 'severity', {severity}, 'tested', {places(fields)}, "
+                f"'more', {places(more)}, 'more_filled', {sql_string(filled)})")
+
+    # One text: a call to Spark for each constant takes longer than the checks.
+    known = F.expr(f"array({', '.join(map(rule, rules))})")
+    state = lambda i: F.substring(F.col("pattern"), i + 1, F.lit(1))
+    held = rows.withColumn("pattern", pattern)
+    broken = held.select("pattern").distinct().select("pattern", F.explode(F.filter(known, lambda r: F.forall(
+        r["tested"], lambda i: state(i) != "0"))).alias("r")).select(
+        "pattern", "r.code", "r.severity", "r.more_filled", F.array_join(F.transform(
+            F.filter("r.more", lambda i: state(i) == "2"),
+            lambda i: F.concat(F.lit('"'), F.get(names, i), F.lit('":""'))), ",").alias("more"))
+
+    def record(shown: str, more: str) -> F.Column:
+        inner = F.expr(f"substring({shown}, 2, length({shown}) - 2)")
+        return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(inner, F.lit("")), F.nullif(F.col(more), F.lit(""))),
+                        F.lit("}"))
+
+    plain = F.to_json(F.struct(*pack.identity)).alias("shown")
+    full = F.to_json(F.struct(*[F.expr(f"coalesce({c}, {_nothing(c, text)})").alias(c) for c in pack.identity]))
+    found = held.select(ROW_KEY, "pattern", plain, full.alias("shown_filled")).join(broken, "pattern")
+    forms = {"record": record("shown", "more"), "filled": record("shown_filled", "more_filled")}
+    if filled is not None:
+        forms = {"record": forms["filled" if filled else "record"]}
+    return found.select(ROW_KEY, "code", "severity", *[c.alias(name) for name, c in forms.items()])
 
 
 def _with_orphans(rooms: DataFrame, tables: Tables) -> DataFrame:

@@ -32,6 +32,7 @@ from sieve.plans.production import (
     upsert_registry,
 )
 from sieve.plans.reports import message_chunks
+from sieve.plans.rule_packs import Pack, rule_codes, run_pack
 from sieve.session import checkpoint_root
 from sieve.sinks.writers import (
     append_new_keys,
@@ -91,19 +92,35 @@ def run_building_validation(spark: SparkSession, root: str, out: ValidationOutpu
     if out.schema_report:
         schema_report.write.mode("overwrite").parquet(f"{out.schema_report}/tables")
         schema_differences(files).write.mode("overwrite").parquet(f"{out.schema_report}/files")
-    findings = validate_buildings(tables, params)
     subs = tables.submissions.where(F.col("file_type") == "buildings").select("pk").distinct()
     if pks is not None:
         subs = subs.join(pks, "pk", "left_semi")
-    write_run(findings, subs, out.findings)
-    filled = validate_buildings(tables, params, filled=True)
-    messages = message_chunks(filled, checkpoint_root(spark))
+    _write_validation(validate_buildings(tables, params, filled=None), subs, out)
+
+
+def _write_validation(found: DataFrame, checked: DataFrame, out: ValidationOutputs) -> None:
+    """Write findings, messages and statuses from one pass over the rules."""
+    root = checkpoint_root(found.sparkSession)
+    found = found.checkpoint()
+    write_run(found.drop("filled"), checked, out.findings)
+    messages = message_chunks(found.select("pk", "code", F.col("filled").alias("record")), root)
     append_new_keys(messages, out.outbox, ["pk", "code", "chunk"])
-    status = subs.select("pk", F.lit("qa_qc").alias("status"),
-                         F.to_json(F.struct("pk", F.lit("qa_qc").alias("status"))).alias("message"))
+    status = checked.select("pk", F.lit("qa_qc").alias("status"),
+                            F.to_json(F.struct("pk", F.lit("qa_qc").alias("status"))).alias("message"))
     append_new_keys(status, out.status_table, ["pk"])
 
 
+def run_pack_validation(spark: SparkSession, root: str, pack: Pack, out: ValidationOutputs,
+                        unusable: str | None = None) -> None:
+    """Validate all submissions of a rule pack's table by its coded rules, and write
+    what :func:`run_building_validation` writes.  ``unusable`` takes the report of
+    active catalog codes that can't run, with the reason."""
+    tables = Tables(spark, root)
+    if unusable:
+        rule_codes(tables, pack).where("active AND state <> 'ready'").write.mode("overwrite").parquet(unusable)
+    _write_validation(run_pack(tables, pack, filled=None), tables[pack.table].select("pk").distinct(), out)
+
+
 def run_promotion(spark: SparkSession, root: str, staging: str, table: str) -> int:
     """Load approved buildings submissions: staging Parquet partitioned by
     institution and pk (a rerun replaces a pk's partition), then the

@@ -9,11 +9,19 @@ keys the table already holds with an anti join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import hashlib
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Messages sent before their acknowledgements are stored.
+ACK_GROUP = 500
+
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Iterable[str]) -> None:
     """Write Parquet partitioned by the given columns; partitions present in
@@ -32,14 +40,14 @@ def write_run(findings: DataFrame, checked: DataFrame, path: str) -> int:
     submissions comes last: without it, the findings of a run don't count."""
     spark = findings.sparkSession
     log = f"{path.rstrip('/')}_checked"
-    number = 1 + max((run for run, _ in _runs(spark, log)), default=0)
+    number = 1 + max((run for run, _ in complete_runs(spark, log)), default=0)
     findings.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run={number}")
     checked.select("pk").distinct().write.mode("overwrite").parquet(f"{log}/run={number}")
     return number
 
 
-def _runs(spark: SparkSession, log: str) -> list[tuple[int, str]]:
-    """Numbers and folders of the runs whose list of submissions is complete."""
+def complete_runs(spark: SparkSession, log: str) -> list[tuple[int, str]]:
+    """Numbers and folders of the runs whose folder ``run=<n>`` under ``log`` is complete."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
@@ -115,26 +123,56 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs_path.getFileSystem(conf).exists(fs_path)
 
 
+def _publisher(publish: Callable[[str, str], str], acks_path: str, group: int):
+    """Sends a partition's messages in groups, and keeps the acknowledgements of a
+    group before the next one goes out, under a name made of its keys."""
+    def send_group(store: FileSystem, folder: str, keys: list[str], messages: list[str]) -> int:
+        name = hashlib.sha256("\n".join(keys).encode()).hexdigest()[:32]
+        if store.get_file_info(f"{folder}/{name}.parquet").type == FileType.File:
+            return 0
+        acks = pa.table({"message_key": keys, "ack": [publish(k, m) for k, m in zip(keys, messages)]},
+                        pa.schema([("message_key", pa.string()), ("ack", pa.string())]))
+        partial = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        pq.write_table(acks, partial, filesystem=store)
+        store.move(partial, f"{folder}/{name}.parquet")
+        return len(keys)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = FileSystem.from_uri(acks_path)
+        store.create_dir(folder, recursive=True)
+        keys: list[str] = []
+        messages: list[str] = []
+        sent = 0
+        for batch in batches:
+            keys += batch.column(0).to_pylist()
+            messages += batch.column(1).to_pylist()
+            while len(keys) >= group:
+                sent += send_group(store, folder, keys[:group], messages[:group])
+                del keys[:group], messages[:group]
+        if keys:
+            sent += send_group(store, folder, keys, messages)
+        yield pa.RecordBatch.from_pydict({"sent": pa.array([sent], pa.int64())})
+
+    return send
+
+
 def publish_outbox(outbox: DataFrame, publisher: Callable[[str, str], str],
-                   acks_path: str) -> None:
-    """Hand each message to ``publisher(key, message)`` from the executors
-    and record its acknowledgement.  Messages already acknowledged (by key)
-    are skipped, so a retry never sends a message twice; only keys and
-    counts are logged, never payloads."""
+                   acks_path: str, group: int = ACK_GROUP) -> int:
+    """Hand each message to ``publisher(key, message)`` from the executors and
+    record its acknowledgement; returns how many were sent.
+
+    Messages go out in the order of their keys, ``group`` at a time, and each
+    group's acknowledgements are stored before the next one is sent.  A task that
+    fails midway and starts again finds them, as does a later run, so at most one
+    group is sent twice, under the same keys.  ``acks_path`` is an absolute path of
+    a shared mount or the address of a store.  Only keys and counts are logged,
+    never payloads."""
     spark = outbox.sparkSession
     keyed = outbox.withColumn(
         "message_key", F.concat_ws(":", "pk", "code", "chunk"))
     if _path_exists(spark, acks_path):
-        done = spark.read.parquet(acks_path).select("message_key")
-        keyed = keyed.join(done, "message_key", "left_anti")
-
-    def send(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            acks = [publisher(k, m) for k, m in zip(pdf["message_key"], pdf["message"])]
-            yield pd.DataFrame({"message_key": pdf["message_key"], "ack": acks})
-
-    acks = keyed.select("message_key", "message").mapInPandas(
-        send, "message_key string, ack string")
-    acks.write.mode("append").parquet(acks_path)
+        done = spark.read.schema("message_key string, ack string").parquet(acks_path)
+        keyed = keyed.join(done.select("message_key"), "message_key", "left_anti")
+    sent = keyed.select("message_key", "message").repartition("message_key").sortWithinPartitions(
+        "message_key").mapInArrow(_publisher(publisher, acks_path, group), "sent bigint")
+    return sent.agg(F.sum("sent")).first()[0] or 0
