@@ -20,11 +20,16 @@ from sieve.sources.landing import (
     file_format,
     parquet_columns,
     profile_files,
+    read_landing,
     text_rows,
     unquote,
 )
+from sieve.sources.large_text import large_text_rows
 from sieve.sources.tables import Tables
 
+# Text files larger than this are read in byte ranges.
+LARGE_BYTES = 64_000_000
+
 DECLARED_TYPES = {
     "buildings": {"B_REPLACE_COST": "float", "B_GROSS": "float", "B_COST_MYR": "float"},
     "rooms": {"R_STATIONS": "bigint", "R_AREA": "bigint", "R_PRORATED_AREA": "bigint"},
@@ -56,10 +61,24 @@ def load_kind(files: DataFrame, kind: str, damaged: bool = False) -> DataFrame:
     position; ``malformed`` marks text rows without exactly the declared
     number of fields and ``raw`` keeps their text for review.  With ``damaged``,
     each file that can't be decoded is a row with its ``error``."""
-    cols = DECLARED[kind]
     rows = landing_rows(files, kind)
     if not damaged:
         rows = rows.where("error IS NULL")
+    return _typed(rows, kind, damaged)
+
+
+def load_folder(spark: SparkSession, folder: str, kind: str, large_bytes: int = LARGE_BYTES) -> DataFrame:
+    """What :func:`load_kind` gives for the files under a folder, of any size: text
+    files larger than ``large_bytes`` are read by many tasks each.  Workbooks and
+    Parquet files of that size are left out (Spark reads the latter by itself)."""
+    small = landing_rows(read_landing(spark, folder, large_bytes), kind).where("error IS NULL")
+    large = large_text_rows(spark, folder, large_bytes).where(path_segment(F.col("path"), 2) == kind).withColumns(
+        {"error": F.lit(None).cast("string"), "is_text": F.lit(True)})
+    return _typed(small.unionByName(large), kind)
+
+
+def _typed(rows: DataFrame, kind: str, damaged: bool = False) -> DataFrame:
+    cols = DECLARED[kind]
     typed = []
     for i, c in enumerate(cols, start=1):
         raw = F.try_element_at(F.col("fields"), F.lit(i))

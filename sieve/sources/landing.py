@@ -27,6 +27,9 @@ DELIMITERS = (",", ";", "\t", "|")
 SAMPLE_LINES = 100
 LINE_BREAK = r"\r\n|\r|\n"
 
+# Characters that text files don't hold.
+CONTROL = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]"
+
 # Declared columns of each submission kind, by path segment 2.
 DECLARED = {
     "buildings": ("B_INST", "B_LOCATION", "B_OWNERSHIP", "B_YEAR", "B_NAME", "B_NUMBER",
@@ -38,17 +41,24 @@ DECLARED = {
 }
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as one row (``binaryFile`` source).  Paths start
-    with the folder's own name, so the segments that name kind, institution and
-    submission count the same wherever the folder lies."""
+def folder_above(spark: SparkSession, folder: str) -> str:
+    """The full address of the folder that holds ``folder``, with a slash."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    above = system.makeQualified(path).getParent().toString().rstrip("/") + "/"
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .load(folder).select(F.replace("path", F.lit(above), F.lit("")).alias("path"),
-                                 F.col("modificationTime").alias("modification_time"),
-                                 "length", "content"))
+    return system.makeQualified(path).getParent().toString().rstrip("/") + "/"
+
+
+def read_landing(spark: SparkSession, folder: str, most_bytes: int | None = None) -> DataFrame:
+    """Every file under a folder as one row (``binaryFile`` source).  Paths start
+    with the folder's own name, so the segments that name kind, institution and
+    submission count the same wherever the folder lies.  Files larger than
+    ``most_bytes`` are left out, unread."""
+    above = folder_above(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    if most_bytes is not None:
+        files = files.where(F.col("length") <= most_bytes)
+    return files.select(F.replace("path", F.lit(above), F.lit("")).alias("path"),
+                        F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def read_delimited(spark: SparkSession, paths, columns, sep: str = "|", header: bool = False,
@@ -66,7 +76,7 @@ def file_format(content: Column, length: Column) -> Column:
     """'empty', 'parquet', 'xlsx', 'text' or 'unknown', from the bytes only."""
     head = F.hex(F.substring(content, 1, 4))
     latin = F.decode(content, "ISO-8859-1")
-    control = latin.rlike("[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]")
+    control = latin.rlike(CONTROL)
     return (
         F.when(length == 0, "empty")
         .when(head == "50415231", "parquet")
@@ -91,10 +101,26 @@ def decoded_text(content: Column, encoding: Column) -> Column:
     return F.when(encoding == "iso-8859-1", F.decode(content, "ISO-8859-1")).otherwise(utf8)
 
 
-def _count(text: Column, token: str) -> Column:
+def count_text(text: Column, token: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))
 
 
+def widest_delimiter(counts: list[Column]) -> Column:
+    """The delimiter with the greatest count; of equal ones, the first."""
+    return F.array_max(F.array(*[
+        F.struct(n.alias("n"), F.lit(-i).alias("rank"), F.lit(d).alias("d"))
+        for i, (n, d) in enumerate(zip(counts, DELIMITERS))]))["d"]
+
+
+def declared_header(line: str, delimiter: str, kind: Column) -> Column:
+    """Whether a file's first line names the declared columns of its kind."""
+    cells = F.transform(F.split(line, F.concat(F.lit("\\Q"), F.col(delimiter), F.lit("\\E"))),
+                        lambda x: F.lower(F.trim(x)))
+    declared = F.when(kind == "buildings", F.array(*[F.lit(c.lower()) for c in DECLARED["buildings"]])) \
+        .when(kind == "rooms", F.array(*[F.lit(c.lower()) for c in DECLARED["rooms"]]))
+    return F.coalesce(cells == declared, F.lit(False))
+
+
 def profile_files(files: DataFrame) -> DataFrame:
     """One row per file: ``path, format, encoding, line_end, delimiter,
     has_header`` (the last four only for text), plus the decoded ``text``
@@ -116,21 +142,13 @@ def profile_files(files: DataFrame) -> DataFrame:
     # trailing element), so profiling never splits a whole large file.
     sample = F.array_join(
         F.slice(F.split("text", LINE_BREAK, SAMPLE_LINES + 1), 1, SAMPLE_LINES), "\n")
-    counts = F.array(*[
-        F.struct(_count(sample, d).alias("n"), F.lit(-i).alias("rank"), F.lit(d).alias("d"))
-        for i, d in enumerate(DELIMITERS)
-    ])
-    delimiter = F.array_max(counts)["d"]
+    delimiter = widest_delimiter([count_text(sample, d) for d in DELIMITERS])
     profiled = with_text.select(
         "*", F.when(is_text, line_end).alias("line_end"),
         F.when(is_text, delimiter).alias("delimiter"))
-    first = F.split("text", LINE_BREAK, 2)[0]
-    cells = F.transform(F.split(first, F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E"))),
-                        lambda x: F.lower(F.trim(x)))
-    declared = F.when(F.col("kind") == "buildings", F.array(*[F.lit(c.lower()) for c in DECLARED["buildings"]])) \
-        .when(F.col("kind") == "rooms", F.array(*[F.lit(c.lower()) for c in DECLARED["rooms"]]))
-    header = F.coalesce(cells == declared, F.lit(False))
-    return profiled.select("*", F.when(is_text, header).alias("has_header"))
+    first = profiled.withColumn("first", F.split("text", LINE_BREAK, 2)[0])
+    header = declared_header("first", "delimiter", F.col("kind"))
+    return first.select(*profiled.columns, F.when(is_text, header).alias("has_header"))
 
 
 # Text in double quotes, with quotes inside doubled.
