@@ -60,6 +60,20 @@ def approved_buildings(tables: Tables) -> DataFrame:
     return sink_shape(tables.buildings).join(ok, "pk").select("pk", "inst_id", *SINK_COLUMNS)
 
 
+def loadable_rows(approved: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """``(pk, B_INST, B_YEAR, B_NUMBER, row)`` of the approved rows that production
+    takes: those with a full key that occurs once within its pk.  ``row`` has the
+    sink's columns and ``uploaded_at``."""
+    a = approved.join(uploaded.select("pk", "uploaded_at"), "pk")
+    a = a.where(F.col("B_INST").isNotNull() & (F.col("B_INST") != "")
+                & F.col("B_YEAR").isNotNull() & (F.col("B_YEAR") != "")
+                & F.col("B_NUMBER").isNotNull() & (F.col("B_NUMBER") != ""))
+    return a.groupBy("pk", *KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first(F.struct("uploaded_at", *SINK_COLUMNS)).alias("row"),
+    ).where(F.col("n") == 1).drop("n")
+
+
 def upsert_registry(registry: DataFrame, approved: DataFrame, uploaded: DataFrame,
                     load_time=None) -> DataFrame:
     """The registry after merging approved rows, one current row per key.
@@ -71,14 +85,7 @@ def upsert_registry(registry: DataFrame, approved: DataFrame, uploaded: DataFram
     row, so a rerun changes nothing.  Both steps are aggregates and joins on
     the key; nothing is ranked within a hot key."""
     load_time = F.current_timestamp() if load_time is None else load_time
-    a = approved.join(uploaded.select("pk", "uploaded_at"), "pk")
-    a = a.where(F.col("B_INST").isNotNull() & (F.col("B_INST") != "")
-                & F.col("B_YEAR").isNotNull() & (F.col("B_YEAR") != "")
-                & F.col("B_NUMBER").isNotNull() & (F.col("B_NUMBER") != ""))
-    per_pk = a.groupBy("pk", *KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(F.struct("uploaded_at", *SINK_COLUMNS)).alias("row"),
-    ).where(F.col("n") == 1)
+    per_pk = loadable_rows(approved, uploaded)
     winners = per_pk.groupBy(*KEY).agg(
         F.max_by(F.struct("pk", "row"), F.struct("row.uploaded_at", "pk")).alias("w")
     ).select(*[F.col(f"w.row.{c}").alias(c) for c in SINK_COLUMNS], F.col("w.pk").alias("pk"))

@@ -116,7 +116,7 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return best
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def table_folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fs_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -170,7 +170,7 @@ def publish_outbox(outbox: DataFrame, publisher: Callable[[str, str], str],
     spark = outbox.sparkSession
     keyed = outbox.withColumn(
         "message_key", F.concat_ws(":", "pk", "code", "chunk"))
-    if _path_exists(spark, acks_path):
+    if table_folder_exists(spark, acks_path):
         done = spark.read.schema("message_key string, ack string").parquet(acks_path)
         keyed = keyed.join(done.select("message_key"), "message_key", "left_anti")
     sent = keyed.select("message_key", "message").repartition("message_key").sortWithinPartitions(

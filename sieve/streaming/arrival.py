@@ -1,21 +1,18 @@
 """Validation on arrival: each buildings submission is checked once, as soon
 as it and the rooms file of its batch have both arrived.
 
-The upload log is read as a stream.  Every micro-batch
-
-1. records the submissions that arrived (``arrivals``),
-2. finds buildings submissions that are now complete -- their batch has a
-   rooms file -- and were not validated in an earlier micro-batch,
-3. runs the building rule pack on just those submissions and their sibling
-   rooms, and
-4. writes their finding counts per ``(pk, code)``, the validated pks and a
+The upload log is read as a stream, and each batch of files keeps a small state
+of its own (see :mod:`sieve.streaming.siblings`), so redelivered events are known
+and no micro-batch reads what came before it.  Every micro-batch
+
+1. gets the buildings submissions that have just become complete, with the rooms
+   files of their batch,
+2. runs the building rule pack on just those, and
+3. writes their finding counts per ``(pk, code)``, the validated pks and a
    ``qa_qc`` status per validated pk.
 
-All four outputs are partitioned by the micro-batch id and overwritten on
-replay, and step 2 only looks at earlier micro-batches, so a restart at any
-point neither loses nor repeats a validation.  Redelivered events are
-dropped by pk; a buildings file waits (it is simply not ready) until its
-sibling rooms file arrives.
+The outputs are partitioned by the micro-batch id and overwritten on replay, so a
+restart at any point neither loses nor repeats a validation.
 """
 
 from __future__ import annotations
@@ -26,6 +23,7 @@ from pyspark.sql import functions as F
 from sieve.plans.buildings import RuleParams, validate_buildings
 from sieve.session import scratch_path
 from sieve.sources.tables import Tables
+from sieve.streaming.siblings import complete_batches
 from sieve.streaming.state import epochs, stream_source, write_epoch
 
 
@@ -40,37 +38,27 @@ class ArrivalValidator:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def __call__(self, events: DataFrame, epoch: int) -> None:
-        spark = events.sparkSession
-        arrived = events.select("pk", "batch_id", "file_type", "inst_id").distinct()
-        write_epoch(arrived, epoch, self.path("arrivals"))
-        so_far = epochs(spark, self.path("arrivals")).where(F.col("epoch") <= epoch)
-        so_far = so_far.drop("epoch").distinct()
-        rooms_batches = so_far.where(F.col("file_type") == "rooms").select("batch_id").distinct()
-        ready = so_far.where(F.col("file_type") == "buildings").join(
-            rooms_batches, "batch_id", "left_semi").select("pk").distinct()
-        done = epochs(spark, self.path("validated"), before=epoch)
-        if done is not None:
-            ready = ready.join(done.select("pk"), "pk", "left_anti")
-        ready = ready.cache()
-        if ready.isEmpty():  # nothing is complete: no table is read
-            return
-        sibling_pks = so_far.join(
-            so_far.join(ready, "pk").select("batch_id"), "batch_id", "left_semi"
-        ).select("pk")
-        # The micro-batch runs in its own session: read the tables there too,
-        # so the suite's single statement sees every frame it joins.
-        tables = Tables(spark, self.tables.root)
-        subset = tables.with_frames(
-            buildings=tables.buildings.join(ready, "pk", "left_semi"),
-            rooms=tables.rooms.join(sibling_pks, "pk", "left_semi"),
-            submissions=so_far.select("pk", "batch_id", "file_type", "inst_id"),
-        )
-        findings = validate_buildings(subset, self.params)
-        counts = findings.groupBy("pk", "code").agg(F.count(F.lit(1)).alias("n_findings"))
-        write_epoch(counts, epoch, self.path("findings"))
-        write_epoch(ready.withColumn("status", F.lit("qa_qc")), epoch, self.path("validated"))
-        ready.unpersist()
+    def __call__(self, complete: DataFrame, epoch: int) -> None:
+        spark = complete.sparkSession
+        complete = complete.cache()
+        try:
+            if complete.isEmpty():  # no table is read
+                return
+            ready = complete.where(F.col("file_type") == "buildings").select("pk")
+            # The micro-batch runs in its own session: read the tables there too,
+            # so the suite's single statement sees every frame it joins.
+            tables = Tables(spark, self.tables.root)
+            subset = tables.with_frames(
+                buildings=tables.buildings.join(ready, "pk", "left_semi"),
+                rooms=tables.rooms.join(complete, "pk", "left_semi"),
+                submissions=complete,
+            )
+            findings = validate_buildings(subset, self.params)
+            counts = findings.groupBy("pk", "code").agg(F.count(F.lit(1)).alias("n_findings"))
+            write_epoch(counts, epoch, self.path("findings"))
+            write_epoch(ready.withColumn("status", F.lit("qa_qc")), epoch, self.path("validated"))
+        finally:
+            complete.unpersist()
 
 
 def run(spark: SparkSession, tables: Tables, source: str, out_dir: str, checkpoint_dir: str,
@@ -80,7 +68,7 @@ def run(spark: SparkSession, tables: Tables, source: str, out_dir: str, checkpoi
     schema = spark.read.parquet(source).schema
     events = stream_source(spark, source, schema, max_files)
     query = (
-        events.writeStream.option("checkpointLocation", checkpoint_dir)
+        complete_batches(events).writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(ArrivalValidator(tables, out_dir, params))
         .trigger(availableNow=True)
         .start()

@@ -3,13 +3,14 @@ stop and restart; checked against the same computation done in one batch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from sieve.plans import buildings as B
 from sieve.sources.tables import Tables
-from sieve.streaming import arrival, decisions, state, uploads
+from sieve.streaming import arrival, decisions, siblings, state, uploads
 
 
 def _split(table_path: str, folder: str, parts: int) -> list[str]:
@@ -115,3 +116,26 @@ def test_days_are_those_of_utc(spark):
         assert str(uploads.daily_table(seen).first()["upload_date"]) == "2024-07-31"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_missing_siblings_survive_restart(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/sf0.1/submissions.parquet"
+    parts = _split(source, f"{scratch_dir}/parts", 6)
+    stage, out, ckpt = f"{scratch_dir}/watched", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for upto in (2, 3, 6):
+        _staged(parts, stage, upto)
+        siblings.run(spark, stage, out, ckpt, max_files=1)
+    got = siblings.alerts(spark, out).collect()
+    first, last, files = {}, None, {}
+    for r in spark.read.parquet(source).collect():
+        last = max(last or r.received_at, r.received_at)
+        if r.file_type in siblings.TYPES:
+            first[r.pk] = min(first.get(r.pk, r.received_at), r.received_at)
+            files[r.pk] = (r.batch_id, r.inst_id, r.file_type)
+    wait, want = dt.timedelta(days=7), []
+    for pk, (batch, inst, kind) in files.items():
+        due = first[pk] + wait
+        came = any(b == batch and k != kind and first[p] <= due for p, (b, _, k) in files.items())
+        if not came and due < last:
+            want.append((pk, batch, inst, kind, first[pk], due))
+    assert sorted(map(tuple, got)) == sorted(want) and want
