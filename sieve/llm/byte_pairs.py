@@ -51,8 +51,9 @@ MEMO_WORDS = 800_000
 PAIR_BITS = 20
 HASH = np.uint64(0x9E3779B97F4A7C15)
 
-# Bytes of text, or of ids, converted together.
-STEP_BYTES = 4_000_000
+# Bytes of text, or of ids, converted together.  Finding the tokens of new words
+# takes up to a hundred times as much memory.
+STEP_BYTES = 1_000_000
 
 NEVER = 1 << 62
 
