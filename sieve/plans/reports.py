@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.plans.buildings import validate_buildings
+from sieve.plans.submissions import building_versions
 from sieve.session import checkpoint_root
-from sieve.sources.catalog import clean_rule_catalog
+from sieve.sources.catalog import catalog_by_code, clean_rule_catalog
 from sieve.sources.lookups import BROADCAST_MAX_ROWS
 from sieve.sources.tables import Tables
 
@@ -115,6 +116,28 @@ def message_chunks(findings: DataFrame, checkpoint_dir: str | None = None,
                           message.alias("message"))
 
 
+def mended_findings(findings: DataFrame, versions: DataFrame, rule_catalog: DataFrame) -> DataFrame:
+    """What each resubmission mended: per rule, how many findings only the version
+    before has (fixed), both have (open) and only the new one has.
+
+    Equal findings are counted first, so repeated ones match one to one without
+    being paired."""
+    counts = findings.groupBy("pk", "code", "record").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    now = versions.join(counts, "pk").select(*versions.columns, "code", "record", F.col("n").alias("now"),
+                                             none.alias("before"))
+    before = versions.join(counts.withColumnRenamed("pk", "prev_pk"), "prev_pk").select(
+        *versions.columns, "code", "record", none.alias("now"), F.col("n").alias("before"))
+    both = now.union(before).groupBy(*versions.columns, "code", "record").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"))
+    sums = both.groupBy("inst_id", "pk", "prev_pk", "code").agg(
+        F.sum(F.greatest(F.col("before") - F.col("now"), none)).alias("n_fixed"),
+        F.sum(F.least("before", "now")).alias("n_open"),
+        F.sum(F.greatest(F.col("now") - F.col("before"), none)).alias("n_new"))
+    return sums.join(catalog_by_code(rule_catalog).select("code", "severity"), "code", "left").select(
+        "inst_id", "pk", "prev_pk", "code", "severity", "n_fixed", "n_open", "n_new")
+
+
 # Query entry points: each takes a session and the folder holding the tables.
 
 def rule_catalog_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -178,3 +201,10 @@ def submission_status_board(spark: SparkSession, root: str) -> DataFrame:
     """Where every submission stands: upload, findings, review, promotable."""
     t = Tables(spark, root)
     return status_board(validate_buildings(t), t.submissions, t.approvals)
+
+
+def resubmission_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Findings that each buildings submission fixed, left open or brought, against
+    the one before it."""
+    t = Tables(spark, root)
+    return mended_findings(validate_buildings(t), building_versions(t), t.rule_catalog)

@@ -19,6 +19,7 @@ from sieve.functions.text import number_order, sql_string
 from sieve.operators.clean import trim_strings
 from sieve.operators.siblings import BUILDING_KEY, ROOM_KEY, pk_batches
 from sieve.plans.building_suite import record_forms
+from sieve.plans.buildings import RULE_CODES
 from sieve.sources.catalog import catalog_by_code
 from sieve.sources.tables import Tables
 
@@ -205,6 +206,26 @@ def _with_orphans(rooms: DataFrame, tables: Tables) -> DataFrame:
     return found.join(keys, same, "left").select(rooms["*"], F.col("_batch").isNull().alias("_orphan"))
 
 
+def unusable_codes(tables: Tables) -> DataFrame:
+    """Active catalog codes that can't run as they should: ``broken`` if any of
+    their definitions is, ``undefined`` if they have none that counts, and how many
+    submissions they would have covered."""
+    states = reduce(DataFrame.union, [rule_codes(tables, pack).groupBy("code").agg(
+        F.count_if(F.col("state") == "ready").alias("n_ready"),
+        F.count_if(F.col("state") == "broken").alias("n_broken")) for pack in (ROOMS, COURSES)])
+    covered = reduce(DataFrame.union, [
+        tables[table].agg(F.count_distinct("pk").alias("n_submissions")).select(
+            F.explode(F.array(*map(F.lit, prefixes))).alias("prefix"), "n_submissions")
+        for table, prefixes in (("buildings", ("b",)), (ROOMS.table, ROOMS.prefixes), (COURSES.table, COURSES.prefixes))])
+    codes = catalog_by_code(tables.rule_catalog).where("active").withColumn(
+        "prefix", F.regexp_extract("code", "^([a-z]*)", 1))
+    found = codes.join(states, "code", "left").join(covered, "prefix", "left").fillna(
+        0, ["n_ready", "n_broken", "n_submissions"])
+    return found.where((F.col("n_broken") > 0) | (F.col("n_ready") == 0) & ~F.col("code").isin(*RULE_CODES)).select(
+        "code", "severity", F.when(F.col("n_broken") > 0, "broken").otherwise("undefined").alias("state"),
+        "n_ready", "n_broken", "n_submissions")
+
+
 # Query entry points: each takes a session and the folder holding the tables.
 
 def room_rule_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -225,3 +246,8 @@ def validate_room_batch(spark: SparkSession, root: str) -> DataFrame:
 def validate_course_batch(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the coded course rules over all course submissions."""
     return run_pack(Tables(spark, root), COURSES)
+
+
+def unusable_rule_report(spark: SparkSession, root: str) -> DataFrame:
+    """Active catalog codes that are undefined or broken, and what they would cover."""
+    return unusable_codes(Tables(spark, root))

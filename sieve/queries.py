@@ -6,8 +6,12 @@ from __future__ import annotations
 from sieve.plans import (
     buildings,
     courses,
+    history,
+    intake,
     landing,
+    nightly,
     packs,
+    person_index,
     persons,
     production,
     reports,
@@ -16,9 +20,16 @@ from sieve.plans import (
     schedule,
     submissions,
 )
-from sieve.streaming import arrival, decisions, uploads
+from sieve.streaming import arrival, decisions, siblings, uploads
 
 QUERIES = {
+    "intake_landing_files": intake.intake_landing_files,
+    "missing_sibling_stream": siblings.missing_sibling_stream,
+    "nightly_validation": nightly.nightly_validation,
+    "person_merge_log": person_index.person_merge_log,
+    "production_history": history.production_history,
+    "resubmission_findings": reports.resubmission_findings,
+    "unusable_rule_report": rule_packs.unusable_rule_report,
     "validate_building_batch": buildings.validate_building_batch,
     "rule_b01a": buildings.rule_b01a,
     "rule_b02a": buildings.rule_b02a,
