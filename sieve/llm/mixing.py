@@ -78,14 +78,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, se
     Only sources' sums are ordered in one place; documents are ordered within
     one slot of one source.
     """
-    clash = {"size", "source_size", "target", "copies", "mix", "draw"} & {
+    clash = {"size", "source_size", "target", "copies"} & {
         c.lower() for c in docs.columns}
     if clash:
         raise ValueError(f"columns {sorted(clash)} are written by the mix; rename them first")
     spark = docs.sparkSession
     named = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
     marked = docs.select(
-        *[F.col(f"`{c}`") for c in docs.columns], named(source).alias("mix"),
+        F.struct("*").alias("doc"), named(source).alias("mix"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1).alias("draw"),
         word_count(F.col(text)).alias("size"))
     path = scratch_path(spark, "sizes")
@@ -115,5 +115,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, se
     last = F.when(F.col("size") > F.col("mean"), F.col("long_below")).otherwise(F.col("short_below"))
     once_more = (F.col("part") > 0) & (F.col("draw") <= F.coalesce(last, F.col("draw")))
     return marked.join(plan, "mix").select(
-        *[marked[f"`{c}`"] for c in docs.columns], "size", "source_size", "target",
+        *[F.col("doc").getField(c).alias(c) for c in docs.columns], "size", "source_size", "target",
         (F.col("whole") + once_more.cast("int")).cast("int").alias("copies"))

@@ -91,3 +91,11 @@ def test_mix_meets_targets_and_repeats_itself(spark, words):
         assert abs(taken - own[0]["target"]) <= 200 and max(r["copies"] for r in own) <= 3
     assert [r["copies"] for r in mixed if r["source"] == "unknown"] == [0]
     assert mix_sources(docs.limit(0), weights).count() == 0
+
+
+def test_mix_of_tables_with_clashing_columns(spark):
+    docs = spark.sql("""SELECT id AS doc_id, 'some words' AS text, 'web' AS source, 1 AS part, 2 AS mean,
+                        3 AS whole, 4 AS short_below, 5 AS mix, 6 AS draw, 7 AS doc FROM range(5)""")
+    mixed = mix_sources(docs, spark.sql("SELECT 'web' AS source, 1 AS weight"))
+    assert mixed.columns == [*docs.columns, "size", "source_size", "target", "copies"]
+    assert {tuple(r)[3:10] for r in mixed.collect()} == {(1, 2, 3, 4, 5, 6, 7)}
