@@ -14,6 +14,7 @@ run doesn't count, and the next one takes the same number.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import pandas as pd
@@ -87,6 +88,24 @@ def _replay(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([[c.get(name) for name in names] for c in changes], columns=names, dtype=object)
 
 
+def _replay_all(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """:func:`_replay` for rows in order of their ``component``.  Persons that nothing
+    links don't affect each other, so many are taken at once; only the last
+    component of a batch waits for its other rows."""
+    held: list[pd.DataFrame] = []
+    for rows in batches:
+        if rows.empty:
+            continue
+        last = rows["component"].iloc[-1]
+        if (held or [rows])[0]["component"].iloc[0] != last:
+            open_rows = rows["component"] == last
+            yield _replay(pd.concat([*held, rows[~open_rows]]))
+            held, rows = [], rows[open_rows]
+        held.append(rows)
+    if held:
+        yield _replay(pd.concat(held))
+
+
 def _with_keys(records: DataFrame) -> DataFrame:
     """Records with the keys that link them, ``ssn`` and ``name``, and a number."""
     columns = [c for c in records.columns if c != "ssn"]
@@ -116,8 +135,8 @@ def grow_index(new: DataFrame, keys: DataFrame | None, persons: DataFrame | None
             "unknown", "at", "pk", F.col("key").alias("ssn"), F.lit(None).cast("string").alias("name"), "person_id",
             F.col("n_records").alias("n")))
     groups = connected_components(links).withColumnRenamed("node", "key")
-    return rows.withColumn("key", F.coalesce("ssn", "name")).join(groups, "key").groupBy("component").applyInPandas(
-        _replay, _CHANGES)
+    return rows.withColumn("key", F.coalesce("ssn", "name")).join(groups, "key").select("component", *_ROWS).repartition(
+        "component").sortWithinPartitions("component").mapInPandas(_replay_all, _CHANGES)
 
 
 def run_person_index(spark: SparkSession, tables: Tables, out: str) -> int | None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sieve.plans import person_index
 from sieve.plans.person_index import merge_log, person_merge_log, persons_known, run_person_index
 from sieve.plans.persons import created_and_matched, normalised_people
 from sieve.sources.tables import Tables
@@ -78,3 +80,17 @@ def test_added_submissions_change_no_id_but_by_a_merge(spark, data_dir, scratch_
     di = spark.read.parquet(f"{scratch_dir}/grown/di")
     assert di.count() == tables.person_records.count()
     assert di.join(after, "person_id", "left_anti").select("person_id").distinct().count() <= len(lost)
+
+
+def test_many_persons_are_replayed_at_once(monkeypatch):
+    """A batch of rows takes about one replay however many persons it holds, and
+    one whose rows lie in two batches is still one person."""
+    rows = pd.DataFrame([(f"s:{i:03}", False, t, t, f"s:{i:03}", None, None, 1) for i in range(100) for t in (1, 2, 3)],
+                        columns=["component", *person_index._ROWS])
+    one_by_one = pd.concat([person_index._replay(group) for _, group in rows.groupby("component")])
+    calls, replay_rows = [], person_index._replay
+    monkeypatch.setattr(person_index, "_replay", lambda part: calls.append(len(part)) or replay_rows(part))
+    found = pd.concat(person_index._replay_all(iter([rows[:100], rows[100:200], rows[200:]])))
+    assert len(calls) <= 4 and sum(calls) == len(rows)
+    assert sorted(map(str, found.itertuples(index=False))) == sorted(map(str, one_by_one.itertuples(index=False)))
+    assert set(found.loc[found["kind"] == "person", "n_records"]) == {3}
