@@ -64,6 +64,25 @@ def _compare(rows: pd.DataFrame, alike: Callable) -> pd.DataFrame:
                          "first": ids[_smallest_linked(whole)]})
 
 
+def deal_blocks(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``members`` (with ``grp`` and ``row``) dealt to tasks so that every two rows of
+    a group meet in one.
+
+    A group of more than ``block_rows`` is cut into blocks, and each pair of blocks
+    (``low`` and ``high``; a row's own is ``own``) is a ``task`` of bounded size.
+    Small groups share tasks."""
+    members = members.checkpoint()
+    sizes = members.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("parts"))
+    shared = members.count() // block_rows + 1
+    dealt = members.join(sizes, "grp").withColumn(
+        "own", F.pmod(F.xxhash64("row"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return dealt.withColumn("low", F.least("own", "other")).withColumn(
+        "high", F.greatest("own", "other")).withColumn("task", F.when(
+            F.col("parts") == 1, F.pmod(F.xxhash64("grp"), F.lit(shared))).otherwise(
+            F.xxhash64("grp", "low", "high")))
+
+
 def link_within_groups(members: DataFrame, alike: Callable[[list, list], np.ndarray],
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Compare every two rows of each group once.
@@ -74,20 +93,9 @@ def link_within_groups(members: DataFrame, alike: Callable[[list, list], np.ndar
     be added up over a row's results) and ``first`` (a row it is connected
     with, possibly itself).
 
-    A large group is cut into blocks, and each pair of blocks is a task's work
-    of bounded size that returns one result a row, never the pairs.  Small
-    groups share tasks.
+    A task (:func:`deal_blocks`) returns one result a row, never the pairs.
     """
-    members = members.checkpoint()
-    sizes = members.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("parts"))
-    shared = members.count() // block_rows + 1
-    dealt = members.join(sizes, "grp").withColumn(
-        "own", F.pmod(F.xxhash64("row"), "parts")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn(
-        "high", F.greatest("own", "other")).withColumn("task", F.when(
-            F.col("parts") == 1, F.pmod(F.xxhash64("grp"), F.lit(shared))).otherwise(
-            F.xxhash64("grp", "low", "high")))
+    dealt = deal_blocks(members, block_rows)
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         remember()

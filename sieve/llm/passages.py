@@ -7,11 +7,13 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sieve.llm.linking import BLOCK_ROWS, deal_blocks
 from sieve.llm.words import WORDS, mix, remember, shingles
 from sieve.operators.components import connected_components
 from sieve.session import scratch_path
@@ -109,6 +111,50 @@ def common_core(x: np.ndarray, y: np.ndarray, most: int, run: int = 3) -> tuple[
     return tuple(ends)
 
 
+def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, which names each row's component by one of its rows, after the
+    rows ``a`` were linked with ``b``."""
+    while True:
+        x, y = label[a], label[b]
+        if (x == y).all():
+            return label
+        to = np.arange(len(label))
+        np.minimum.at(to, np.maximum(x, y), np.minimum(x, y))
+        label = to[label]
+
+
+def spanning_links(group: np.ndarray, side: np.ndarray, words: np.ndarray,
+                   most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of a group which links connect.
+
+    Rows are linked if their ``words`` differ by ``most`` edits at most.  ``group`` is
+    in order; rows of one ``side`` (-1: none) aren't compared.  Every other pair of a
+    group is compared, unless links connect it already or one row has more than
+    ``most`` words that the other lacks."""
+    marks = np.zeros((len(words), 4), "uint64")
+    places = mix(words.astype("uint64")) & np.uint64(255)
+    for k in range(4):
+        here = places >> np.uint64(6) == k
+        marks[:, k] = np.bitwise_or.reduce(
+            np.where(here, np.uint64(1) << (places & np.uint64(63)), np.uint64(0)), axis=1)
+    label, found = np.arange(len(words)), []
+    a, ends = np.arange(len(words)), np.searchsorted(group, group, "right")
+    for apart in range(1, len(words)):
+        a = a[a + apart < ends[a]]
+        if not len(a):
+            break
+        x = a[(label[a] != label[a + apart]) & ((side[a] != side[a + apart]) | (side[a] < 0))]
+        x = x[np.bitwise_count(marks[x] & ~marks[x + apart]).sum(1) <= most]
+        x = x[np.bitwise_count(marks[x + apart] & ~marks[x]).sum(1) <= most]
+        x = x[edit_distances(words[x], words[x + apart]) <= most] if len(x) else x
+        if len(x):
+            found.append((x, x + apart))
+            label = _joined(label, x, x + apart)
+    if not found:
+        return np.zeros(0, "int64"), np.zeros(0, "int64")
+    return tuple(np.concatenate(ends) for ends in zip(*found))
+
+
 def _merge(parts: list[dict]) -> list[dict]:
     """Parts of a text in order of their starts, overlapping ones as one, with the
     smallest ``first_doc`` of them (NULL before all)."""
@@ -143,22 +189,23 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
 
     Each text is covered by overlapping paragraphs (:func:`paragraph_starts`).
     Different paragraphs whose MinHash bands (over runs of ``run`` words) collide
-    are joined, and linked if their word edit distance leaves at least a share of
+    are compared, and linked if their word edit distance leaves at least a share of
     ``similarity`` of their words; connected paragraphs are one passage.  The
     bands are tuned so that one paragraph with a changed word in its middle is met
     with probability ``recall``; most passages of over 50 words hold more of them.
 
     A paragraph may reach beyond a passage's end into a document's own text.  So
     of a paragraph that was linked only the part counts that it has in common
-    with all it was linked with (:func:`common_core`), and overlapping parts of a
+    with those it was linked with (:func:`common_core`), and overlapping parts of a
     document are merged.  Verbatim copies of more than 50 words are always found;
     up to ``spacing`` words at either end of a passage may stay outside.  Texts
     shorter than a paragraph, empty and NULL texts hold none.  Repeated rows are
     one document; a passage repeated within one document only is left.
 
-    Equal paragraphs are counted once before bands are joined, and colliding ones
-    are compared with two of their band, so a passage in a third of all documents
-    costs one row for each of them.
+    Equal paragraphs are compared once.  All different ones of a band are, in blocks
+    of bounded size, but for pairs that links connect already
+    (:func:`spanning_links`), so many near copies cost little more than one
+    comparison each.
     """
     spark = docs.sparkSession
     runs = length - run + 1
@@ -167,7 +214,7 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
     most = int((1 - similarity) * length + 1e-9)
     _, keyed = _keyed(docs, key, text)
     name_type = keyed.schema["name"].dataType.simpleString()
-    longs = pa.list_(pa.int64())
+    longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
     band_names = [f"band{k}" for k in range(bands)]
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -184,27 +231,33 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
                 [batch.column(0), batch.column(2),
                  pa.array([s for s, _, _ in found], longs),
                  pa.array([c.view("int64") for _, c, _ in found], longs),
-                 *[pa.array([np.ascontiguousarray(b[:, k]).view("int64") for _, _, b in found], longs)
+                 *[pa.array([mix(b[:, k]).astype("uint32").view("int32") for _, _, b in found], ints)
                    for k in range(bands)]],
                 names=["name", "row", "start", "content", *band_names])
 
     covered = stored(keyed.mapInArrow(cover, f"name {name_type}, row bigint, start array<bigint>, "
-                     "content array<bigint>, " + ", ".join(f"{b} array<bigint>" for b in band_names)),
+                     "content array<bigint>, " + ", ".join(f"{b} array<int>" for b in band_names)),
                      "paragraphs")
     places = covered.select("name", "row", F.inline(F.arrays_zip("start", "content")))
 
-    # Two paragraphs of each band stand for it; the others are compared with both.
-    banded = covered.select(F.inline(F.arrays_zip("content", *band_names))).distinct().select(
-        "content", F.explode(F.array(*band_names)).alias("band"))
-    heads = banded.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("last"))
-    pairs = stored(banded.join(heads.where("a != last").select(
-        "band", F.explode(F.array("a", "last")).alias("a")), "band").where("content != a").select(
-        F.least("a", "content").alias("a"), F.greatest("a", "content").alias("b")).distinct(), "colliding")
+    def colliding(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bands and their paragraphs, each once a batch."""
+        remember()
+        for batch in batches:
+            content, first = np.unique(batch.column(0).flatten().to_numpy(), return_index=True)
+            for k in range(bands):
+                band = batch.column(k + 1).flatten().to_numpy()[first].astype("int64") * bands + k
+                yield pa.RecordBatch.from_arrays([pa.array(band), pa.array(content)], names=["band", "content"])
+
+    band = Window.partitionBy("band")
+    crowded = stored(covered.select("content", *band_names).mapInArrow(
+        colliding, "band bigint, content bigint").withColumn("low", F.min("content").over(band)).withColumn(
+        "high", F.max("content").over(band)).where("low != high").select("band", "content").distinct(), "colliding")
+    asked = crowded.select("content", F.lit(True).alias("asked")).distinct()
     kinds = stored(places.groupBy("content").agg(
         F.min(F.struct("name", "row", "start")).alias("at"), F.min("row").alias("low"),
-        F.max("row").alias("high")), "kinds")
-    asked = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    wanted = kinds.join(asked, "content").groupBy(F.col("at.row").alias("row")).agg(
+        F.max("row").alias("high")).join(asked, "content", "left").where("low != high OR asked"), "kinds")
+    wanted = kinds.where("asked").groupBy(F.col("at.row").alias("row")).agg(
         F.collect_list(F.struct("at.start", "content")).alias("places"))
 
     def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,24 +273,22 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
                 [pa.array(names, pa.int64()), pa.array(found, pa.list_(pa.int32()))],
                 names=["content", "held"])
 
-    def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def alike(task: pd.DataFrame) -> pd.DataFrame:
         remember()
-        for batch in batches:
-            x, y = (batch.column(i).flatten().to_numpy().reshape(-1, length) for i in (2, 3))
-            near = edit_distances(x, y) <= most
-            ends = common_core(x[near], y[near], most)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i).filter(pa.array(near)) for i in (0, 1)),
-                 *(pa.array(e, pa.int64()) for e in ends)],
-                names=["a", "b", "begin_a", "end_a", "begin_b", "end_b"])
+        task = task.sort_values(["grp", "low", "high", "row"])
+        words = np.stack(task["held"].to_numpy())
+        side = task["own"].where(task["low"] != task["high"], -1).to_numpy()
+        a, b = spanning_links(task.groupby(["grp", "low", "high"]).ngroup().to_numpy(), side, words, most)
+        row = task["row"].to_numpy()
+        return pd.DataFrame(dict(zip(("a", "b", "begin_a", "end_a", "begin_b", "end_b"),
+                                     (row[a], row[b], *common_core(words[a], words[b], most)))))
 
     texts = stored(keyed.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).select(
         "text", "places").mapInArrow(contents, "content bigint, held array<int>"), "compared")
-    linked = stored(pairs.join(texts.select(F.col("content").alias("a"), F.col("held").alias("x")), "a")
-                    .join(texts.select(F.col("content").alias("b"), F.col("held").alias("y")), "b")
-                    .select("a", "b", "x", "y").mapInArrow(
-                        alike, "a bigint, b bigint, begin_a bigint, end_a bigint, "
-                        "begin_b bigint, end_b bigint"), "linked")
+    dealt = deal_blocks(crowded.select(F.col("band").alias("grp"), F.col("content").alias("row")), BLOCK_ROWS)
+    linked = stored(dealt.select("task", "grp", "row", "own", "low", "high").join(
+        texts.withColumnRenamed("content", "row"), "row").groupBy("task").applyInPandas(
+        alike, "a bigint, b bigint, begin_a bigint, end_a bigint, begin_b bigint, end_b bigint"), "linked")
 
     cores = linked.select(F.inline(F.array(*(F.struct(
         F.col(x).alias("content"), F.col(f"begin_{x}").alias("begin"), F.col(f"end_{x}").alias("end"))

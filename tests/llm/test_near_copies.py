@@ -8,7 +8,7 @@ import numpy as np
 
 from sieve.llm.neighbours import _recall, _settled, near_duplicate_vectors
 from sieve.llm.passages import (
-    common_core, cut_shared_passages, edit_distances, shared_passages, tune_bands, without_spans)
+    common_core, cut_shared_passages, edit_distances, shared_passages, spanning_links, tune_bands, without_spans)
 from sieve.llm.text_join import drop_similar_texts, join_similar_texts
 
 
@@ -130,6 +130,35 @@ def test_edit_distances():
     assert edit_distances(x, y).tolist() == [0, 1, 2, 4]
 
 
+def test_every_colliding_paragraph_is_compared():
+    """Links among rows that are unlike the first and the last of their group count,
+    in one block and between two."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 10**6, (12, 32)).astype("int32")
+    words = base[rng.integers(0, 12, 150)]
+    for row in words:
+        row[rng.integers(0, 32, rng.integers(0, 6))] = rng.integers(0, 10**6)
+    group = np.sort(rng.integers(0, 5, 150))
+    for side in (np.full(150, -1), rng.integers(0, 2, 150)):
+        near = [(i, j) for i in range(150) for j in range(i) if group[i] == group[j]
+                and (side[i] != side[j] or side[i] < 0) and edit_distances(words[i:i + 1], words[j:j + 1])[0] <= 6]
+        found = list(zip(*(ends.tolist() for ends in spanning_links(group, side, words, 6))))
+        assert components(found, range(150)) == components(near, range(150))
+        assert {(max(p), min(p)) for p in found} <= set(near)
+
+
+def test_near_copies_unlike_the_others_of_their_band_are_linked(make_docs, words):
+    """Many paragraphs hold one frequent line; only two copies of each are alike."""
+    line, rows = words(900, 12), []
+    for i in range(30):
+        passage = f"{words(1000 + i, 24)} {line} {words(2000 + i, 24)}".split()
+        rows.append((2 * i, " ".join([words(i, 40), *passage, words(100 + i, 40)])))
+        passage[4] = passage[-5] = "changed"
+        rows.append((2 * i + 1, " ".join([words(200 + i, 30), *passage, words(300 + i, 50)])))
+    found = {r["doc_id"]: r["first_doc"] for r in shared_passages(make_docs(rows)).collect()}
+    assert len(found) >= 58 and all(first == key // 2 * 2 for key, first in found.items())
+
+
 def test_passages_of_odd_rows(make_docs, odd_rows):
     assert shared_passages(make_docs(odd_rows)).count() == 0
     same = cut_shared_passages(make_docs(odd_rows))
