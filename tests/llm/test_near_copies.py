@@ -147,18 +147,32 @@ def test_every_colliding_paragraph_is_compared():
         assert {(max(p), min(p)) for p in found} <= set(near)
 
 
-def test_near_copies_unlike_the_others_of_their_band_are_linked(make_docs, words):
-    """Many paragraphs hold one frequent line; only two copies of each are alike."""
+def copies_around_one_line(words):
+    """Passages that all hold one frequent line; only two copies of each are alike."""
     line, rows = words(900, 12), []
     for i in range(30):
         passage = f"{words(1000 + i, 24)} {line} {words(2000 + i, 24)}".split()
         rows.append((2 * i, " ".join([words(i, 40), *passage, words(100 + i, 40)])))
         passage[4] = passage[-5] = "changed"
         rows.append((2 * i + 1, " ".join([words(200 + i, 30), *passage, words(300 + i, 50)])))
+    return rows
+
+
+def test_near_copies_unlike_the_others_of_their_band_are_linked(make_docs, words):
+    rows = copies_around_one_line(words)
     found = {r["doc_id"]: r["first_doc"] for r in shared_passages(make_docs(rows)).collect()}
     assert len(found) >= 58 and all(first == key // 2 * 2 for key, first in found.items())
 
 
+def test_near_copies_unlike_the_others_of_their_band_are_cut(make_docs, words):
+    rows = copies_around_one_line(words)
+    left = {r["doc_id"]: r["text"].split() for r in cut_shared_passages(make_docs(rows)).collect()}
+    assert all(left[key] == text.split() for key, text in rows if key % 2 == 0)
+    assert sum(len(left[key]) < len(text.split()) for key, text in rows if key % 2) >= 29
+    assert all(left[key][:30] == text.split()[:30] and left[key][-50:] == text.split()[-50:]
+               for key, text in rows if key % 2)
+
+
 def test_passages_of_odd_rows(make_docs, odd_rows):
     assert shared_passages(make_docs(odd_rows)).count() == 0
     same = cut_shared_passages(make_docs(odd_rows))
