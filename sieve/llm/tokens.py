@@ -44,6 +44,11 @@ def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """The strings of an array, several times faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder(dict):
     """Ids of runs of lower-case letters and of other parts of words, computed
     once each.
@@ -87,13 +92,14 @@ class WordEncoder(dict):
         # Capital sigma has two lower forms, and the dotted capital I a long one.
         plain = pc.and_not(pc.and_(pc.utf8_is_alpha(letters), pc.utf8_is_alpha(lower)),
                            pc.match_substring_regex(words, "[\u03a3\u0130]"))
-        heads = pc.if_else(plain, lower, words).to_pylist()
-        found = [self[w] for w in heads]
-        tailed = np.flatnonzero(pc.and_(plain, pc.not_equal(letters, words)).to_numpy(
-            zero_copy_only=False))
-        sizes = pc.utf8_length(letters).to_numpy()
-        for i, word in zip(tailed.tolist(), words.take(pa.array(tailed)).to_pylist()):
-            found[i] += self[word[sizes[i]:]]
+        heads = pc.if_else(plain, lower, words).dictionary_encode()
+        ids = [self[w] for w in _strings(heads.dictionary)]
+        found = [ids[i] for i in heads.indices.to_numpy().tolist()]
+        tailed = pa.array(np.flatnonzero(pc.and_(plain, pc.not_equal(letters, words)).to_numpy(
+            zero_copy_only=False)))
+        sizes = pc.utf8_length(letters).take(tailed).to_numpy().tolist()
+        for i, size, word in zip(tailed.to_numpy().tolist(), sizes, _strings(words.take(tailed))):
+            found[i] += self[word[size:]]
         return found
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
