@@ -55,9 +55,10 @@ def paragraph_starts(words: np.ndarray, length: int, spacing: int) -> np.ndarray
 def _paragraphs(words: np.ndarray, length: int, run: int, spacing: int, seeds: np.ndarray):
     """Starts, set hashes and bands of a text's paragraphs.
 
-    A band tells which run has the smallest hash and where in the paragraph it
-    stands, so overlapping paragraphs of one text, which hold the same runs at
-    other places, don't collide."""
+    A band tells which run has the smallest hash and with which two words the
+    paragraph starts, so overlapping paragraphs of one text, which hold the same
+    runs after other starts, don't collide, and copies do whether words between
+    were changed, added or left out."""
     starts = paragraph_starts(words, length, spacing)
     every = shingles(words, run)
     runs = every[starts[:, None] + np.arange(length - run + 1)]
@@ -65,13 +66,11 @@ def _paragraphs(words: np.ndarray, length: int, run: int, spacing: int, seeds: n
     first = np.ones(held.shape, bool)
     first[:, 1:] = held[:, 1:] != held[:, :-1]
     content = (mix(held) * first).sum(1, dtype="uint64")
+    heads = mix(words[starts] * _STEP + words[starts + 1])
     bands = np.zeros((len(starts), len(seeds)), "uint64")
     for k, band in enumerate(seeds):
         for j, seed in enumerate(band):
-            order = (runs ^ seed) * _STEP
-            least = order.argmin(1)
-            bands[:, k] += mix(order[np.arange(len(starts)), least] + least.astype("uint64")) \
-                * np.uint64(2 * j + 1)
+            bands[:, k] += mix(((runs ^ seed) * _STEP).min(1) + heads) * np.uint64(2 * j + 1)
     return starts, content, bands
 
 
@@ -191,7 +190,7 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
     Different paragraphs whose MinHash bands (over runs of ``run`` words) collide
     are compared, and linked if their word edit distance leaves at least a share of
     ``similarity`` of their words; connected paragraphs are one passage.  The
-    bands are tuned so that one paragraph with a changed word in its middle is met
+    bands are tuned so that one paragraph with an edited word in its middle is met
     with probability ``recall``; most passages of over 50 words hold more of them.
 
     A paragraph may reach beyond a passage's end into a document's own text.  So

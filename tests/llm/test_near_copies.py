@@ -124,6 +124,16 @@ def test_short_passages_with_a_changed_word_are_linked(make_docs, words):
     assert len({r["doc_id"] for r in shared_passages(make_docs(rows)).collect()}) >= 38
 
 
+def test_short_passages_with_an_added_word_are_linked(make_docs, words):
+    rows = []
+    for i in range(60):
+        passage = words(900 + i, 52).split()
+        rows.append((2 * i, " ".join([words(i, 40), *passage, words(100 + i, 40)])))
+        passage.insert(26, "added")
+        rows.append((2 * i + 1, " ".join([words(200 + i, 30), *passage, words(300 + i, 50)])))
+    assert len({r["doc_id"] for r in shared_passages(make_docs(rows)).collect()}) >= 116
+
+
 def test_edit_distances():
     x = np.array([[1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4]])
     y = np.array([[1, 2, 3, 4], [1, 9, 3, 4], [2, 3, 4, 5], [5, 6, 7, 8]])
