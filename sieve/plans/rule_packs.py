@@ -130,13 +130,18 @@ def run_pack(tables: Tables, pack: Pack, filled: bool | None = False,
             "f IS NOT NULL").select(ROW_KEY, "f.*"))
     repeated = [r for r in ready if r["kind"] == "repeated"]
     if repeated:
+        # Only keys and the columns that findings show are exchanged, each column once
+        # a row; records nobody asks for cost nothing.
+        shown = dict.fromkeys(c for r in repeated for c in (*pack.identity, *r["fields"].split(",")))
         keys = ", ".join(
             f"named_struct('rule', {i}, 'key', to_json(named_struct("
-            + ", ".join(f"'{c}', {c}" for c in r["fields"].split(",")) + f")), 'f', {finding(r)})"
-            for i, r in enumerate(repeated))
-        same = Window.partitionBy(ROW_KEY, "x.rule", "x.key")
-        parts.append(rows.select(ROW_KEY, F.explode(F.expr(f"array({keys})")).alias("x")).withColumn(
-            "n", F.count(F.lit(1)).over(same)).where("n > 1").select(ROW_KEY, "x.f.*"))
+            + ", ".join(f"'{c}', {c}" for c in r["fields"].split(",")) + ")))" for i, r in enumerate(repeated))
+        same = Window.partitionBy(ROW_KEY, "_same.rule", "_same.key")
+        forms = ("record", "filled") if filled is None else ("record",)
+        parts.append(rows.select(ROW_KEY, *shown, F.explode(F.expr(f"array({keys})")).alias("_same")).withColumn(
+            "_times", F.count(F.lit(1)).over(same)).where("_times > 1").select(ROW_KEY, *[F.expr(
+                "CASE _same.rule " + " ".join(f"WHEN {i} THEN {finding(r)}.{name}" for i, r in enumerate(repeated))
+                + " END").alias(name) for name in ("code", "severity", *forms)]))
     if not parts:
         key = data.schema[ROW_KEY].dataType.simpleString()
         more = ", filled string" if filled is None else ""

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from sieve.plans import rooms, rule_packs
+from sieve.sources.tables import Tables
 
 KINDS = {"rooms": {"missing", "invalid", "exceeds", "repeated", "orphan"},
          "courses": {"missing", "invalid", "exceeds", "repeated"}}
@@ -87,3 +88,20 @@ def test_pack_row_by_row(spark, data_dir, folder, pack, codes, run):
     got = Counter((r["pk"], r["code"], r["severity"], json.dumps(json.loads(r["record"]), sort_keys=True))
                   for r in run(spark, root).collect())
     assert got == want
+
+
+def test_counting_repeated_values_builds_no_records(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.001").with_frames(
+        courses=spark.createDataFrame(
+            [(1, "ART", "101", "A", "t"), (1, "ART", "101", "B", "t"), (2, "ART", "101", "A", "t")],
+            "pk bigint, C_CRS_SBJ string, C_CRS_NUM string, C_CRS_SEC string, C_TERM string"),
+        rule_catalog=spark.createDataFrame(
+            [("c01a", "1", "Fatal", "N")], "Table_Name string, Table_Order string, Results string, Inactive string"),
+        rule_definitions=spark.createDataFrame(
+            [("c01a", "repeated", ["C_TERM", "C_CRS_NUM"], None)],
+            "code string, kind string, fields array<string>, domain string"))
+    found = rule_packs.run_pack(tables, rule_packs.COURSES)
+    assert sorted(json.loads(r["record"])["C_CRS_SEC"] for r in found.collect()) == ["A", "B"]
+    counts = found.groupBy("pk", "severity").count()
+    assert [tuple(r) for r in counts.collect()] == [(1, "fatal", 2)]
+    assert "record" not in counts._jdf.queryExecution().optimizedPlan().toString()
