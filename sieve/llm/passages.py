@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sieve.llm.linking import BLOCK_ROWS, deal_blocks
-from sieve.llm.words import WORDS, mix, remember, shingles
+from sieve.llm.words import WORDS, in_steps, mix, remember, shingles
 from sieve.operators.components import connected_components
 from sieve.session import scratch_path
 
@@ -222,8 +222,7 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
         return spark.read.schema(rows.schema).parquet(path)
 
     def cover(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember(WORDS)
-        for batch in batches:
+        for batch in in_steps(batches, WORDS):
             found = [_paragraphs(WORDS.of(x), length, run, spacing, seeds)
                      for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -260,8 +259,7 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
         F.collect_list(F.struct("at.start", "content")).alias("places"))
 
     def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember(WORDS)
-        for batch in batches:
+        for batch in in_steps(batches, WORDS):
             names, found = [], []
             for value, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 every = WORDS.of(value).astype("uint32").view("int32")
@@ -308,8 +306,7 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8, run: int = 5,
             (F.col("home.row") != F.col("row")).alias("removed")))).alias("held"))
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember()
-        for batch in batches:
+        for batch in in_steps(batches):
             out = []
             for row, name, held in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 removed, kept = (_merge([x for x in held if x["removed"] == r]) for r in (True, False))
@@ -359,8 +356,7 @@ def cut_shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text"
     schema = StructType([StructField(f.name, f.dataType, True) for f in docs.schema.fields])
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember()
-        for batch in batches:
+        for batch in in_steps(batches):
             columns = batch.column(0).flatten()
             texts = [x if not spans else without_spans(x, [(s["start"], s["n_words"]) for s in spans])
                      for x, spans in zip(columns[where].to_pylist(), batch.column(1).to_pylist())]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieve.llm.linking import link_within_groups, stars
-from sieve.llm.words import WORDS, mix, remember, shingles
+from sieve.llm.words import WORDS, in_steps, mix, shingles
 from sieve.operators.components import connected_components
 from sieve.session import scratch_path
 
@@ -157,8 +157,7 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
     name_type = keyed.schema["name"].dataType.simpleString()
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember(WORDS)
-        for batch in batches:
+        for batch in in_steps(batches, WORDS):
             sums, sizes, marks, paths = [], [], [], []
             for value in batch.column(1).to_pylist():
                 tokens = np.unique(shingles(WORDS.of(value), length))
@@ -205,8 +204,7 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
         depth += 1
 
         def deeper(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            remember(WORDS)
-            for batch in batches:
+            for batch in in_steps(batches, WORDS):
                 rows, paths = [], []
                 for row, value, own in zip(*(batch.column(i).to_pylist() for i in range(3))):
                     tokens = np.unique(shingles(WORDS.of(value), length))
@@ -224,8 +222,7 @@ def join_similar_texts(docs: DataFrame, threshold: float = 0.8, length: int = 5,
     groups = connected_components(links)
 
     def payloads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember(WORDS)
-        for batch in batches:
+        for batch in in_steps(batches, WORDS):
             sets = [np.unique(shingles(WORDS.of(x), length)).tobytes()
                     for x in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sieve.llm.words import WordHashes, mix, remember
+from sieve.llm.words import WordHashes, in_steps, mix, remember
 
 # Labelled texts of each class that training reads at most.
 SAMPLE_ROWS = 6_000
@@ -114,8 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
         F.broadcast(sample), "key").where(F.col("text").isNotNull())
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember(_WORDS, _STEMS)
-        for batch in batches:
+        for batch in in_steps(batches, _WORDS, _STEMS):
             found = [features(x) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.string()), batch.column(2),
@@ -147,9 +146,8 @@ def score(docs: DataFrame, model: LinearModel, text: str = "text",
     where = docs.columns.index(text)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remember(_WORDS, _STEMS)
         table, bias = shared.value.table(), shared.value.bias
-        for batch in batches:
+        for batch in in_steps(batches, _WORDS, _STEMS):
             sums = np.array([table[features(x)].sum(dtype="float64") if x else 0.0
                              for x in batch.column(where).to_pylist()], "float64") + bias
             yield pa.RecordBatch.from_arrays(

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 # Words a worker remembers the hash of before it starts afresh (about 40 MB).
 MEMO_WORDS = 200_000
 
+# Texts that a worker holds results of at once.
+STEP_ROWS = 1000
+
 _MEMOS: list[dict] = []
 
 
@@ -18,6 +24,19 @@ def remember(*memos: dict) -> None:
         if not any(memo is m for m in memos):
             memo.clear()
     _MEMOS[:] = memos
+    pa.default_memory_pool().release_unused()
+
+
+def in_steps(batches: Iterable[pa.RecordBatch], *memos: dict) -> Iterator[pa.RecordBatch]:
+    """The rows of a task that uses these memos, ``STEP_ROWS`` at a time.  After the
+    last the worker forgets them too, so while it waits for its next task its memory
+    is free for others."""
+    remember(*memos)
+    for batch in batches:
+        for at in range(0, batch.num_rows, STEP_ROWS):
+            yield batch.slice(at, STEP_ROWS)
+    remember()
+
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
