@@ -238,7 +238,8 @@ class PairDecoder:
 
 
 def pair_encoder(path: str) -> PairEncoder:
-    """The encoder of a vocabulary file, kept for later tasks of the worker."""
+    """The encoder of a vocabulary file, kept for later tasks of the worker; the
+    words it remembers are those of one task."""
     if path not in _ENCODERS:
         _ENCODERS[path] = PairEncoder(path)
     remember(_ENCODERS[path].words, _ENCODERS[path].parts)
@@ -247,24 +248,31 @@ def pair_encoder(path: str) -> PairEncoder:
 
 def _with_column(df: DataFrame, source: str, source_type: DataType, name: str, new_type: DataType,
                  convert) -> DataFrame:
-    """``df`` with one more column, made from ``source`` on the workers."""
+    """``df`` with one more column, made from ``source`` on the workers.  Only a
+    source of another type travels to them as a column of its own."""
     for taken in {name, "_value"}.intersection(df.columns):
         raise ValueError(f"the column {taken!r} exists already")
-    kind = to_arrow_type(new_type)
+    kind, width = to_arrow_type(new_type), len(df.columns)
+    places = [i for i, f in enumerate(df.schema) if (f.name, f.dataType) == (source, source_type)]
+    place = places[0] if len(places) == 1 else width
+    sent = df if place < width else df.select("*", F.col(source).cast(source_type).alias("_value"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = convert()
         for batch in batches:
-            given = batch.column(batch.num_columns - 1)
+            given = batch.column(place)
             sizes = pc.fill_null(pc.binary_length(given), 0).to_numpy()
             step = np.cumsum(sizes, dtype="int64") // STEP_BYTES
             for a, b in pairwise(np.flatnonzero(np.diff(step, prepend=-1, append=1 << 40)).tolist()):
                 values = pa.array(made(given.slice(a, b - a).to_pylist()), kind)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(a, b - a).columns[:-1], values], names=[*batch.schema.names[:-1], name])
+                    [*batch.slice(a, b - a).columns[:width], values],
+                    names=[*batch.schema.names[:width], name])
+        # While the worker waits for its next task, or decodes, others need the memory.
+        remember()
 
     schema = StructType([*df.schema.fields, StructField(name, new_type)])
-    return df.select("*", F.col(source).cast(source_type).alias("_value")).mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:

@@ -7,9 +7,11 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from sieve.llm import byte_pairs
 from sieve.llm.byte_pairs import PairDecoder, PairEncoder, decode_texts, encode_texts
 from sieve.llm.queries import encode_documents
 from sieve.llm.tokens import ID, tokenizer_path
@@ -71,6 +73,18 @@ def test_a_clashing_column_is_an_error(make_docs):
     assert encode_texts(make_docs([]), PATH).count() == 0
 
 
+def test_workers_forget_words_after_a_task(spark, make_docs):
+    """Else every waiting worker holds as much memory as those at work."""
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(
+                len(e.words) + len(e.parts) for e in byte_pairs._ENCODERS.values())]})
+
+    docs = make_docs([(i, f"word{i} and others") for i in range(100)]).repartition(8)
+    assert decode_texts(encode_texts(docs, PATH), PATH).where("decoded = text").count() == 100
+    assert {r["n"] for r in spark.range(0, 32, 1, 32).mapInArrow(held, "n bigint").collect()} == {0}
+
+
 def test_other_models_are_refused(scratch_dir):
     with open(tokenizer_path(), encoding="utf-8") as f:
         spec = json.load(f)
