@@ -176,6 +176,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
                  pa.array(np.array([len(x) for x in ids], "int64") // ID.itemsize),
                  pa.array(ids, pa.binary())],
                 names=[key, "piece", "start", "length", "ids"])
+        # While the worker waits for its next task, others need the memory.
+        remember()
 
     return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(
         cut, f"`{key}` {key_type}, piece int, start bigint, length bigint, ids binary")

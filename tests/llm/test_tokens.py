@@ -5,9 +5,11 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from sieve.llm import tokens
 from sieve.llm.packing import pack_pieces, pack_sizes
 from sieve.llm.token_store import compress, decode, read_token_store, write_token_store
 from sieve.llm.tokens import ID, token_pieces, tokenizer_path
@@ -37,6 +39,18 @@ def test_pieces_hold_the_ids_of_whole_texts(make_docs, odd_rows, direct):
     assert got[9] == want[9] and got[6] == want[6]
 
 
+def test_workers_forget_words_after_cutting_pieces(spark, make_docs):
+    """Else every waiting worker holds as much memory as those at work."""
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(
+                len(e) + len(e.older) for e in tokens._ENCODERS.values())]})
+
+    docs = make_docs([(i, f"word{i} and others") for i in range(100)]).repartition(8)
+    assert token_pieces(docs, tokenizer_path(), 2048, 0).where("length > 2").count() == 100
+    assert {r["n"] for r in spark.range(0, 32, 1, 32).mapInArrow(held, "n bigint").collect()} == {0}
+
+
 def test_store_round_trip(spark, make_docs, odd_rows, direct, scratch_dir):
     rows = [*odd_rows, (-3, ODD_WORDS)]
     write_token_store(make_docs(rows), f"{scratch_dir}/store", tokenizer_path(), 2, block_tokens=500)
