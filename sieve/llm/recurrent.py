@@ -9,7 +9,6 @@ own; it stands for all words that the network has no number for.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,8 +19,20 @@ INPUT = 16
 # Words between two updates; the state goes on, the gradient doesn't.
 WINDOW = 16
 
-# Steps whose outputs are computed together when texts are scored.
-SCORED_STEPS = 64
+# Steps whose outputs are computed together when texts are scored, and weights that
+# are updated together: few enough to stay in a core's cache.
+SCORED_STEPS = 8
+_BLOCK = 1 << 14
+
+# Up to so many rows, the words of a class are computed together with other classes.
+_FEW = 16
+
+# Windows that are laid out together.
+_LAID = 64
+
+# The gradient of weights that a window has no use for.  From 0, their running means
+# would fade to numbers so small that processors take many times longer for them.
+_TINY = 1e-17
 
 Weights = dict[str, np.ndarray]
 
@@ -33,121 +44,206 @@ def start_weights(counts: np.ndarray, rest: int, seed: int = 0) -> Weights:
     classes = len(counts) // CLASS_WORDS
     held = counts.reshape(classes, CLASS_WORDS) + 0.1
     small = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype("float32")
-    log = lambda x: np.log(x).astype("float32")
-    return {"words": small(len(counts) + 2, INPUT), "in": small(INPUT, 3 * HIDDEN),
-            "in_bias": np.zeros(3 * HIDDEN, "float32"), "state": small(HIDDEN, 3 * HIDDEN),
-            "class": np.zeros((HIDDEN, classes + 1), "float32"),
-            "class_bias": log(np.append(held.sum(1), rest + 0.1) / (held.sum() + rest + 0.1)),
-            "word": np.zeros((classes, HIDDEN, CLASS_WORDS), "float32"),
-            "word_bias": log(held / held.sum(1, keepdims=True))}
+    w = {"words": small(len(counts) + 2, INPUT), "in": small(INPUT, 3 * HIDDEN),
+         "in_bias": np.zeros(3 * HIDDEN, "float32"), "state": small(HIDDEN, 3 * HIDDEN),
+         "class": np.zeros((HIDDEN + 1, classes + 1), "float32"),
+         "word": np.zeros((classes, HIDDEN + 1, CLASS_WORDS), "float32")}
+    # The last row is what an output gets after any state.
+    w["class"][-1] = np.log(np.append(held.sum(1), rest + 0.1) / (held.sum() + rest + 0.1))
+    w["word"][:, -1] = np.log(held / held.sum(1, keepdims=True))
+    return w
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _exp(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``e**logits`` up to a factor for each row, and the sum of each row."""
+    ones = np.ones(logits.shape[1], logits.dtype)
+    with np.errstate(over="ignore", invalid="ignore"):
+        share = np.exp(logits)
+        total = share @ ones
+    if len(total) and not (total.min() > 1e-20 and total.max() < 1e20):
+        share = np.exp(logits - logits.max(1, keepdims=True))
+        total = share @ ones
+    return share, total
 
 
-def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, and the logarithm of their scale."""
-    top = x.max(1, keepdims=True)
-    x = np.exp(x - top)
-    total = x.sum(1, keepdims=True)
-    return x / total, (top + np.log(total))[:, 0]
+def _by_class(own: np.ndarray, classes: int) -> tuple[
+        list[tuple[int, int, int]], int, np.ndarray, int]:
+    """How rows, sorted by class, are multiplied: the first classes one by one, each
+    with its rows; from some class on all have few rows and go together, with as many
+    places each.  Returns those first ones, the class where the others start, the
+    places of their rows, and where the last class starts, which has no words."""
+    cuts = np.searchsorted(own, np.arange(classes + 1))
+    many = np.flatnonzero(np.diff(cuts) > _FEW)
+    k = int(many[-1]) + 1 if len(many) else 0
+    end, rest = int(cuts[-1]), own[cuts[k]:cuts[-1]]
+    place = np.arange(cuts[k], end) - cuts[rest] + (rest - k) * _FEW
+    cuts = cuts.tolist()
+    return [(c, cuts[c], cuts[c + 1]) for c in range(k) if cuts[c + 1] > cuts[c]], k, place, end
 
 
-def _by_class(target: np.ndarray, classes: int) -> Iterator[tuple[int, np.ndarray]]:
-    own = target // CLASS_WORDS
-    order = np.argsort(own, kind="stable")
-    cuts = np.searchsorted(own[order], np.arange(classes + 1))
-    return ((c, order[a:b]) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)
+def _placed(rows: np.ndarray, place: np.ndarray, classes: int) -> np.ndarray:
+    out = np.zeros((classes * _FEW, rows.shape[1]), rows.dtype)
+    out[place] = rows
+    return out.reshape(classes, _FEW, -1)
 
 
-def _log_share(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The logarithm of the target's share of each row.  (A share below e**-80
-    counts as that.)"""
-    logits -= logits[np.arange(len(target)), target][:, None]
-    np.minimum(logits, 80, out=logits)
-    return -np.log(np.exp(logits, out=logits).sum(1))
+def _states(after: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows of all states, with a last column of ones."""
+    out = np.ones((len(rows), HIDDEN + 1), after.dtype)
+    out[:, :-1] = after.reshape(-1, HIDDEN)[rows]
+    return out
 
 
-def log_probability(w: Weights, hidden: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target (a word number, or the number
-    after the last for the last class) after a state."""
-    out = _log_share(hidden @ w["class"] + w["class_bias"], target // CLASS_WORDS)
-    for c, rows in _by_class(target, len(w["word"])):
-        out[rows] += _log_share(hidden[rows] @ w["word"][c] + w["word_bias"][c],
-                                target[rows] % CLASS_WORDS)
-    return out
+def _within(w: Weights, hidden: np.ndarray, first: list[tuple[int, int, int]], k: int,
+            place: np.ndarray, end: int) -> np.ndarray:
+    """What the network gives every word of each row's own class."""
+    words, inside = w["word"], np.empty((end, CLASS_WORDS), hidden.dtype)
+    for c, a, b in first:
+        np.dot(hidden[a:b], words[c], out=inside[a:b])
+    if len(place):
+        few = _placed(hidden[end - len(place):end], place, len(words) - k)
+        inside[end - len(place):] = (few @ words[k:]).reshape(-1, CLASS_WORDS)[place]
+    return inside
+
 
+def _log_probability(w: Weights, after: np.ndarray, rows: np.ndarray,
+                     target: np.ndarray) -> np.ndarray:
+    """Natural log probability of each target (a word number, or the number after
+    the last for the last class) after the state in its row; targets are sorted."""
+    own, place = target // CLASS_WORDS, target % CLASS_WORDS
+    first, k, few, end = _by_class(own, len(w["word"]))
+    hidden, at = _states(after, rows), np.arange(len(own))
+    share, total = _exp(hidden @ w["class"])
+    found = np.log(share[at, own] / total)
+    share, total = _exp(_within(w, hidden, first, k, few, end))
+    found[:end] += np.log(share[at[:end], place[:end]] / total)
+    return found
 
-def step(w: Weights, projected: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and the gates it went through."""
-    recurrent = h @ w["state"]
-    gates = _sigmoid(projected[:, :2 * HIDDEN] + recurrent[:, :2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(projected[:, 2 * HIDDEN:] + reset * recurrent[:, 2 * HIDDEN:])
-    return new + keep * (h - new), keep, reset, new, recurrent[:, 2 * HIDDEN:]
 
+def _gates(x: np.ndarray) -> np.ndarray:
+    """Weights of both gates and of the content, one after another; those of the gates
+    negated, so that a gate is 1 / (1 + e**x)."""
+    x = x.reshape(-1, 3, HIDDEN).transpose(1, 0, 2).copy()
+    np.negative(x[:2], out=x[:2])
+    return x
 
-def gradients(w: Weights, seen: np.ndarray, target: np.ndarray,
-              h: np.ndarray) -> tuple[Weights, np.ndarray, float]:
+
+def _read(w: Weights, projected: np.ndarray, starts: np.ndarray,
+          h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Go over one window (rows are steps, columns lanes) from the states ``h``.
+    ``projected`` is what the words add to both gates and to the content; the gates
+    take its place.  Where a text starts, the state does too.  Returns for every step
+    the state after it, the new content and its recurrent part."""
+    steps, lanes = starts.shape
+    state, fresh = _gates(w["state"]), starts.any(1).tolist()
+    after, new, inner = (np.empty((steps, lanes, HIDDEN), h.dtype) for _ in range(3))
+    part = np.empty((3, lanes, HIDDEN), h.dtype)
+    for t in range(steps):
+        if fresh[t]:
+            h = h * ~starts[t][:, None]
+        np.matmul(h, state, out=part)
+        gate, content = np.add(projected[:2, t], part[:2], out=part[:2]), new[t]
+        np.exp(gate, out=gate)
+        gate += 1
+        keep, reset = np.reciprocal(gate, out=projected[:2, t])
+        inner[t] = part[2]
+        np.multiply(part[2], reset, out=content)
+        content += projected[2, t]
+        np.tanh(content, out=content)
+        h = np.subtract(h, content, out=after[t])
+        h *= keep
+        h += content
+    return after, new, inner
+
+
+def gradients(w: Weights, seen: np.ndarray, target: np.ndarray, h: np.ndarray,
+              g: Weights | None = None) -> tuple[Weights, np.ndarray, float]:
     """Gradients of the mean loss over one window (rows are steps, columns
     lanes; a target of -1 doesn't count), the last state, and the loss.  Where a
-    text starts, the state does too, and no gradient goes back beyond it."""
+    text starts, the state does too, and no gradient goes back beyond it.
+    ``g`` is a place for the gradients; those without use stay as they are."""
     steps, lanes = seen.shape
-    within = (seen != len(w["words"]) - 1)[:, :, None]
-    vectors = w["words"][seen]
-    projected = vectors @ w["in"] + w["in_bias"]
-    before, states, trail = [], [], []
-    for t in range(steps):
-        before.append(h * within[t])
-        h, *gates = step(w, projected[t], before[t])
-        states.append(h)
-        trail.append(gates)
-    g = {k: np.zeros_like(v) for k, v in w.items()}
-    flat, wanted = np.concatenate(states), target.reshape(-1)
-    counted = np.flatnonzero(wanted >= 0)
-    counted = counted[np.argsort(wanted[counted] // CLASS_WORDS, kind="stable")]
-    hidden, wanted = flat[counted], wanted[counted]
-    n = max(len(counted), 1)
-    probability, scale = _softmax(hidden @ w["class"] + w["class_bias"])
-    own = wanted // CLASS_WORDS
-    loss = -np.log(np.maximum(probability[np.arange(len(own)), own], 1e-30)).sum()
-    probability[np.arange(len(own)), own] -= 1
-    g["class"], g["class_bias"] = hidden.T @ probability / n, probability.sum(0) / n
-    back = probability @ w["class"].T
-    # Rows lie in order of their classes; those of the last one have no words.
-    cuts = np.searchsorted(own, np.arange(len(w["word"]) + 1))
-    classes = [(c, a, b) for c, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
-    inside = np.empty((cuts[-1], CLASS_WORDS), hidden.dtype)
-    for c, a, b in classes:
-        np.matmul(hidden[a:b], w["word"][c], out=inside[a:b])
-    inside, _ = _softmax(inside + w["word_bias"][own[:cuts[-1]]])
-    at = (np.arange(len(inside)), wanted[:cuts[-1]] % CLASS_WORDS)
-    loss -= np.log(np.maximum(inside[at], 1e-30)).sum()
-    inside[at] -= 1
-    for c, a, b in classes:
-        back[a:b] += inside[a:b] @ w["word"][c].T
-        g["word"][c] = hidden[a:b].T @ inside[a:b] / n
-        g["word_bias"][c] = inside[a:b].sum(0) / n
-    outer = np.zeros_like(flat)
-    outer[counted] = back / n
-    outer = outer.reshape(steps, lanes, HIDDEN)
-    later = np.zeros((lanes, HIDDEN), "float32")
-    into = np.zeros_like(projected)
+    flat, wanted = seen.reshape(-1), target.reshape(-1)
+    starts = seen == len(w["words"]) - 1
+    vectors = w["words"][flat]
+    projected = vectors @ _gates(w["in"])
+    projected += _gates(w["in_bias"])
+    gates = projected.reshape(3, steps, lanes, HIDDEN)
+    after, new, inner = _read(w, gates, starts, h)
+    before = np.concatenate([h[None], after[:-1]])
+    before[starts] = 0
+    if g is None:
+        g = {k: np.zeros_like(v) for k, v in w.items()}
+
+    rows = np.argsort(wanted, kind="stable")
+    rows = rows[np.searchsorted(wanted[rows], 0):]
+    own, place = wanted[rows] // CLASS_WORDS, wanted[rows] % CLASS_WORDS
+    first, k, few, end = _by_class(own, len(w["word"]))
+    hidden, at, n = _states(after, rows), np.arange(len(rows)), max(len(rows), 1)
+    loss, slopes = 0.0, []
+    for logits, column in ((hidden @ w["class"], own),
+                           (_within(w, hidden, first, k, few, end), place[:end])):
+        share, total = _exp(logits)
+        share *= (1 / (n * total))[:, None]
+        hit = share[at[:len(share)], column]
+        loss -= float(np.log(np.maximum(hit * n, 1e-30)).sum())
+        share[at[:len(share)], column] = hit - 1 / n
+        slopes.append(share)
+    outer, inside = slopes
+    np.dot(hidden.T, outer, out=g["class"])
+    back, own_back = outer @ w["class"][:-1].T, np.empty((end, HIDDEN), hidden.dtype)
+    words = w["word"][:, :-1].transpose(0, 2, 1)
+    for c, a, b in first:
+        np.dot(inside[a:b], words[c], out=own_back[a:b])
+        np.dot(hidden[a:b].T, inside[a:b], out=g["word"][c])
+    if len(few):
+        a, classes = end - len(few), len(words) - k
+        part = _placed(inside[a:], few, classes)
+        own_back[a:] = (part @ words[k:]).reshape(-1, HIDDEN)[few]
+        np.matmul(_placed(hidden[a:end], few, classes).transpose(0, 2, 1), part, out=g["word"][k:])
+    back[:end] += own_back
+    slope = np.zeros((steps * lanes, HIDDEN), hidden.dtype)
+    slope[rows] = back
+    slope = slope.reshape(steps, lanes, HIDDEN)
+
+    # What a slope of the state after a step is multiplied with to give those of
+    # the two gates and of the content.
+    keep, reset, _ = gates
+    into = np.empty_like(gates)
+    by_keep, by_reset, by_content = into
+    np.subtract(1, keep, out=by_content)
+    np.multiply(by_content, keep, out=by_keep)
+    by_keep *= before - new
+    new *= new
+    by_content *= np.subtract(1, new, out=new)
+    recurrent = into.copy()
+    recurrent[2] *= reset
+    np.multiply(recurrent[2], inner, out=by_reset)
+    by_reset *= 1 - reset
+    recurrent[1] = by_reset
+    heads = lambda x: np.ascontiguousarray(x.reshape(-1, 3, HIDDEN).transpose(1, 2, 0))
+    state, fresh = heads(w["state"]), starts.any(1).tolist()
+    later = np.zeros((lanes, HIDDEN), hidden.dtype)
     for t in reversed(range(steps)):
-        keep, reset, new, inner = trail[t]
-        d = later + outer[t]
-        d_new = d * (1 - keep) * (1 - new * new)
-        d_keep = d * (before[t] - new) * keep * (1 - keep)
-        d_reset = d_new * inner * reset * (1 - reset)
-        into[t] = np.concatenate([d_keep, d_reset, d_new], 1)
-        recurrent = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-        g["state"] += before[t].T @ recurrent
-        later = (d * keep + recurrent @ w["state"].T) * within[t]
-    g["in"] = vectors.reshape(-1, INPUT).T @ into.reshape(-1, 3 * HIDDEN)
-    g["in_bias"] = into.sum((0, 1))
-    np.add.at(g["words"], seen.reshape(-1), (into @ w["in"].T).reshape(-1, INPUT))
-    return g, h, float(loss) / n
+        d, part = slope[t], recurrent[:, t]
+        d += later
+        part *= d
+        later = d * keep[t]
+        for x in part @ state:
+            later += x
+        if fresh[t]:
+            later[starts[t]] = 0
+    into *= slope
+    into, recurrent = (x.reshape(3, -1, HIDDEN) for x in (into, recurrent))
+    for name, x, y in (("state", before.reshape(-1, HIDDEN), recurrent), ("in", vectors, into),
+                       ("in_bias", np.ones((len(flat), 1), into.dtype), into)):
+        g[name].reshape(-1, 3, HIDDEN)[:] = (x.T @ y).transpose(1, 0, 2)
+    # Words that occur more than once are added up first.
+    order = np.argsort(flat, kind="stable")
+    met = flat[order]
+    cuts = np.flatnonzero(np.append(True, met[1:] != met[:-1]))
+    g["words"][met[cuts]] = np.add.reduceat((into @ heads(w["in"])).sum(0)[order], cuts)
+    return g, after[-1], loss / n
 
 
 def _lanes(texts: list[np.ndarray], lanes: int) -> list[list[int]]:
@@ -169,40 +265,52 @@ def fit(w: Weights, texts: list[np.ndarray], passes: int = 1, batch: int = 64,
     follow each other with their state to the end of each text."""
     flat = np.concatenate([x.reshape(-1) for x in w.values()])
     cuts = np.cumsum([x.size for x in w.values()])[:-1]
-    w = {k: x.reshape(v.shape) for (k, v), x in zip(w.items(), np.split(flat, cuts))}  # views
-    mean, square, step_by = (np.zeros_like(flat) for _ in range(3))
+    slope, mean, square = (np.zeros_like(flat) for _ in range(3))
+    w, g = ({k: x.reshape(v.shape) for (k, v), x in zip(w.items(), np.split(y, cuts))}
+            for y in (flat, slope))  # views
+    blocks = [[x[a:a + _BLOCK] for x in (flat, slope, mean, square)]
+              for a in range(0, len(flat), _BLOCK)]
     turn, start = 0, np.array([len(w["words"]) - 1], "int32")
     rng = np.random.default_rng(0)
     held = [rng.permutation(own) for own in _lanes(texts, batch)]
     targets = [np.concatenate([texts[i] for i in own]) for own in held]
     inputs = [np.concatenate([x for i in own for x in (start, texts[i][:-1])]) for own in held]
+    size = np.array([len(x) for x in targets])
     for _ in range(passes):
         h = np.zeros((len(held), HIDDEN), "float32")
         for t in range(0, len(targets[0]) if held else 0, WINDOW):
-            active = sum(len(x) > t for x in targets)  # the longest lanes come first
-            seen = np.full((WINDOW, active), start[0], "int32")
-            target = np.full((WINDOW, active), -1, "int32")
-            for k in range(active):
-                own = targets[k][t:t + WINDOW]
-                target[:len(own), k], seen[:len(own), k] = own, inputs[k][t:t + WINDOW]
-            g, h, _ = gradients(w, seen, target, h[:active])
+            active = int(np.searchsorted(-size, -t))  # the longest lanes come first
+            at = t % (_LAID * WINDOW)
+            if not at:
+                laid = np.full((2, _LAID * WINDOW, active), -1, "int32")
+                laid[0] = start[0]
+                for k in range(active):
+                    for x, rows in zip(laid, (inputs[k], targets[k])):
+                        own = rows[t:t + _LAID * WINDOW]
+                        x[:len(own), k] = own
+            seen, target = laid[:, at:at + WINDOW, :active]
+            slope.fill(_TINY)
+            _, h, _ = gradients(w, seen, target, h[:active], g)
             turn += 1
-            slope = np.concatenate([g[k].reshape(-1) for k in w])
-            # Adam, on gradients of bounded length
-            slope *= min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
-            mean *= 0.9
-            mean += np.multiply(slope, 0.1, out=step_by)
-            square *= 0.99
-            slope *= slope
-            square += np.multiply(slope, 0.01, out=slope)
-            np.sqrt(square, out=step_by)
-            step_by += 1e-6
-            np.divide(mean, step_by, out=step_by)
             # A step is as long as its share of words, so the ends of long texts,
             # which few lanes reach, don't outweigh all others.
-            step_by *= rate * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn) * (
-                (target >= 0).sum() / (WINDOW * len(held)))
-            flat -= step_by
+            length = rate * (1 - 0.99 ** turn) ** 0.5 / (1 - 0.9 ** turn) * (
+                int((target >= 0).sum()) / (WINDOW * len(held)))
+            bound = min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
+            # Adam, on gradients of bounded length; the sums lack their constant
+            # factors 0.1 and 0.01, which cancel out.
+            for weights, x, first, second in blocks:
+                x *= bound
+                first *= 0.9
+                first += x
+                second *= 0.99
+                x *= x
+                second += x
+                np.sqrt(second, out=x)
+                x += 1e-5
+                np.divide(first, x, out=x)
+                x *= length
+                weights -= x
     return w
 
 
@@ -225,18 +333,14 @@ def score(w: Weights, texts: list[np.ndarray], lanes: int = 512) -> np.ndarray:
             tokens[at:at + n, lane], text[at:at + n, lane] = texts[i], i
             seen[at + 1:at + n, lane] = texts[i][:-1]
             at += n
-    table = w["words"] @ w["in"] + w["in_bias"]
+    table = w["words"] @ _gates(w["in"]) + _gates(w["in_bias"])
     h, out = np.zeros((len(size), HIDDEN), "float32"), np.zeros(len(texts))
     for t in range(0, len(tokens), SCORED_STEPS):
-        states, rows = [], []
-        for s in range(t, min(t + SCORED_STEPS, len(tokens))):
-            active = int(np.searchsorted(-size, -s))  # lanes longer than s
-            now = seen[s, :active]
-            h = h[:active] * (now != len(w["words"]) - 1)[:, None]
-            h = step(w, table[now], h)[0]
-            states.append(h)
-            rows.append(active)
-        own = np.concatenate([text[t + k, :n] for k, n in enumerate(rows)])
-        wanted = np.concatenate([tokens[t + k, :n] for k, n in enumerate(rows)])
-        out += np.bincount(own, log_probability(w, np.concatenate(states), wanted), len(texts))
+        active = int(np.searchsorted(-size, -t))  # lanes longer than t
+        now = slice(t, t + SCORED_STEPS), slice(active)
+        after = _read(w, table[:, seen[now]], seen[now] == len(w["words"]) - 1, h[:active])[0]
+        h, own, wanted = after[-1], text[now].reshape(-1), tokens[now].reshape(-1)
+        rows = np.argsort(wanted, kind="stable")
+        rows = rows[own[rows] >= 0]
+        out += np.bincount(own[rows], _log_probability(w, after, rows, wanted[rows]), len(texts))
     return out / np.log(10)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -68,6 +69,43 @@ class WordHashes(dict):
 WORDS = WordHashes()
 
 
+class NumberedWords(dict):
+    """Numbers for words, A-Z as a-z, in the order a task meets them, so that what is
+    known of a word has to be looked up once only.  ``end`` is the hash of a text's end."""
+
+    def __init__(self, end: int):
+        super().__init__()
+        self.end, self.hashes = int(end), array("Q")
+
+    def __missing__(self, word: bytes | int) -> int:
+        if isinstance(word, int):
+            value = word
+        else:
+            value = xxh64_intdigest(word) if word else self.end
+            if len(word) > 64:  # only its hash is kept
+                return self[value]
+        self.hashes.append(value)
+        self[word] = len(self.hashes) - 1
+        return len(self.hashes) - 1
+
+    def clear(self) -> None:
+        super().clear()
+        self.hashes = array("Q")
+
+    def after(self, n: int) -> np.ndarray:
+        """The hashes of all words but the first ``n``."""
+        return np.array(self.hashes[n:], "uint64")
+
+    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of all texts, each with its end, and where texts end."""
+        out = []
+        for text in texts:
+            words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+            words.append(b"")
+            out.append(np.fromiter(map(self.__getitem__, words), "int32", len(words)))
+        return np.concatenate([np.zeros(0, "int32"), *out]), np.cumsum([len(x) for x in out], dtype="int64")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A fixed scrambling of 64-bit numbers."""
     x = (x ^ (x >> _SHIFT)) * _ODD

@@ -13,6 +13,7 @@ import pytest
 
 from sieve.llm import language_model, recurrent, toxicity
 from sieve.llm.quality import Rule, learn_rules, text_statistics, verdict
+from sieve.llm.words import NumberedWords
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,36 @@ def test_gradients_of_the_network():
         assert math.isclose((loss[0] - loss[1]) / 2e-5, g[name][at], rel_tol=1e-3, abs_tol=1e-6)
 
 
+def test_gradients_of_classes_with_many_and_few_rows():
+    rng = np.random.default_rng(2)
+    w = {k: v.astype("float64") for k, v in
+         recurrent.start_weights(rng.integers(1, 50, 256).astype(float), 30).items()}
+    w["class"], w["word"], w["in_bias"] = (rng.standard_normal(w[k].shape) * 0.3
+                                           for k in ("class", "word", "in_bias"))
+    target = np.where(rng.random((6, 12)) < 0.6, rng.integers(64, 128, (6, 12)), rng.integers(128, 257, (6, 12)))
+    seen, h = rng.integers(0, 258, (6, 12)), np.zeros((12, recurrent.HIDDEN))
+    kept = {k: v.copy() for k, v in w.items()}
+    g = recurrent.gradients(w, seen, target, h)[0]
+    assert all((w[k] == kept[k]).all() for k in w)
+    for name, at in (*(("word", (c, 5, 7)) for c in range(4)), *(("word", (c, -1, 9)) for c in range(4)),
+                     *(("in_bias", k) for k in (3, 40, 70)), ("class", (-1, 2))):
+        loss = []
+        for step in (1e-5, -1e-5):
+            w[name][at] = kept[name][at] + step
+            loss.append(recurrent.gradients(w, seen, target, h)[2])
+        w[name][at] = kept[name][at]
+        assert math.isclose((loss[0] - loss[1]) / 2e-5, g[name][at], rel_tol=1e-3, abs_tol=1e-6)
+
+
+def test_a_task_looks_every_word_up_once():
+    met = NumberedWords(language_model.END)
+    texts = ["One two ONE", None, "x" * 100 + " two " + "X" * 100]
+    numbers, ends = met.of(texts)
+    assert numbers.tolist() == [0, 1, 0, 2, 2, 3, 1, 3, 2] and ends.tolist() == [4, 5, 9]
+    assert (met.after(0)[numbers] == np.concatenate([language_model.tokens(x) for x in texts])).all()
+    assert len(met.after(3)) == 1
+
+
 def test_scores_don_t_depend_on_neighbours_or_windows():
     rng = np.random.default_rng(1)
     w = recurrent.start_weights(rng.integers(1, 50, 128).astype(float), 30)
