@@ -49,7 +49,7 @@ def test_a_run_writes_only_changed_institutions(spark, data_dir, scratch_dir):
     root, out = f"{scratch_dir}/tables", f"{scratch_dir}/history"
     os.mkdir(root)
     for name in ("building_registry", "submissions", "approvals", "buildings"):
-        shutil.copy(f"{data_dir}/sf0.01/{name}.parquet", root)
+        shutil.copyfile(f"{data_dir}/sf0.01/{name}.parquet", f"{root}/{name}.parquet")
     stored = lambda: {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{out}/institution=*/*.parquet")}
     assert run_history(spark, root, out) > 1
     before = stored()

@@ -60,6 +60,7 @@ def test_a_second_run_checks_nothing_until_something_changes(spark, data_dir, sc
     tables.submissions.where(F.col("pk") != pk).coalesce(1).write.parquet(f"{scratch_dir}/fewer")
     late = f"{scratch_dir}/late"
     shutil.copytree(f"{data_dir}/sf0.001", late)
+    os.chmod(late, 0o755)  # the given tables may be read-only
     os.remove(f"{late}/submissions.parquet")
     shutil.copytree(f"{scratch_dir}/fewer", f"{late}/submissions.parquet")
     grown = f"{scratch_dir}/grown"
